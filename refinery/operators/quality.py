@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 from refinery.functions.names import qcol
 
 
+# Shares are summed as exact decimals, so a sum that lands on a threshold gives the same verdict
+# whatever order the rows are added in.
+EXACT_SHARE = "decimal(20,4)"
+
+
 def _listed(c, labels: Sequence[int]):
     return c.isin(*labels)
 
@@ -34,7 +39,7 @@ def histogram_checks(
     Exact copies (equal ``copy_keys``) count once. Per extract: ``buckets`` (distinct listed
     buckets present), ``repeated_buckets`` (listed buckets on more than one row),
     ``unlisted_rows`` (bucket null or not listed), ``votes_sum`` and ``pct_sum`` (sums of
-    present values, null if none) and ``ok`` (no repeats, no unlisted rows, shares add up).
+    present values, null if none; shares summed exactly to four decimals) and ``ok`` (no repeats, no unlisted rows, shares add up).
     """
     keys = list(extract_keys)
     present = cells.filter(F.greatest(*[qcol(k).isNull() for k in keys]) == F.lit(False))
@@ -44,7 +49,7 @@ def histogram_checks(
     per_bucket = distinct_rows.groupBy(*[qcol(k) for k in keys], qcol(bucket)).agg(
         F.count(F.lit(1)).alias("__rows"),
         F.sum(qcol(count)).alias("__votes"),
-        F.sum(F.when(~F.isnan(qcol(share)), qcol(share))).alias("__pct"),
+        F.sum(F.when(~F.isnan(qcol(share)), qcol(share)).cast(EXACT_SHARE)).alias("__pct"),
     )
     listed = _listed(qcol(bucket), labels)
     report = per_bucket.groupBy(*[qcol(k) for k in keys]).agg(
@@ -52,14 +57,14 @@ def histogram_checks(
         F.count_if(listed & (F.col("__rows") > 1)).cast("int").alias("repeated_buckets"),
         F.sum(F.when(~listed | qcol(bucket).isNull(), F.col("__rows")).otherwise(F.lit(0))).cast("long").alias("unlisted_rows"),
         F.sum("__votes").cast("long").alias("votes_sum"),
-        F.sum("__pct").alias("pct_sum"),
+        F.sum("__pct").alias("__pct_exact"),
     )
     ok = (
         (F.col("repeated_buckets") == 0)
         & (F.col("unlisted_rows") == 0)
-        & F.coalesce(F.col("pct_sum").between(share_low, share_high), F.lit(False))
+        & F.coalesce(F.col("__pct_exact").between(share_low, share_high), F.lit(False))
     )
-    return report.withColumn("ok", ok)
+    return report.withColumn("ok", ok).withColumn("pct_sum", F.col("__pct_exact").cast("double")).drop("__pct_exact")
 
 
 def total_mismatches(df: DataFrame, key: str, parts: Sequence[str], total: str) -> DataFrame:

@@ -1,3 +1,340 @@
-"""SQL stating what the jobs return, for DuckDB over the raw extracts registered as views."""
+"""SQL stating what the jobs return, for DuckDB over the raw extracts registered as views.
 
-QUERIES: dict[str, str] = {}
+Each constant is one self-contained query over the views ``anime_titles``, ``title_stats``,
+``title_scores`` and ``extract_files``, written independently of the Spark code (window
+functions and plain aggregates instead of the jobs' skew-safe aggregates), so that comparing
+the two checks the jobs. ``QUERIES`` maps job names to them. Output types are cast to the
+jobs' Spark types.
+"""
+
+from __future__ import annotations
+
+from refinery.functions.tokens import MISSING_TOKENS
+
+_TOKENS = "(" + ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS) + ")"
+_ISO = r"^(\d{4}-\d{2}-\d{2})(?:[ T]\d{2}:\d{2}:\d{2}(?:Z|[+-]\d{2}:\d{2})?)?$"
+
+
+def _date(col: str) -> str:
+    return f"TRY_CAST(regexp_extract({col}, '{_ISO}', 1) AS DATE)"
+
+
+def _text(col: str) -> str:
+    return f"CASE WHEN {col} IN {_TOKENS} THEN NULL ELSE {col} END"
+
+
+def _num(col: str) -> str:
+    return f"CASE WHEN isnan({col}) THEN NULL ELSE {col} END"
+
+
+_LABELS = range(1, 11)
+
+# Cleaned titles, every delivered row, with the delivery position kept as rn (1 = last).
+TITLES_ROWS = f"""
+SELECT id AS anime_id, {_text('title')} AS anime_title, {_text('status')} AS status,
+       {_text('rating')} AS rating, {_num('score')} AS score, favorites,
+       CASE airing WHEN 't' THEN true WHEN 'f' THEN false END AS airing,
+       {_date('aired_from')} AS aired_from, {_date('aired_to')} AS aired_to, {_date('load_date')} AS load_date,
+       row_number() OVER (PARTITION BY id ORDER BY src_file DESC, src_line DESC) AS rn
+FROM anime_titles"""
+TITLES_CLEAN = f"""
+SELECT anime_id, anime_title, status, rating, score, favorites, airing, aired_from, aired_to, load_date
+FROM ({TITLES_ROWS}) WHERE rn = 1"""
+TITLES_ALL = f"""
+SELECT anime_id, anime_title, status, rating, score, favorites, airing, aired_from, aired_to, load_date
+FROM ({TITLES_ROWS})"""
+
+STATS_ROWS = f"""
+SELECT anime_id, watching, completed, on_hold, dropped, plan_to_watch, total, {_date('load_date')} AS load_date,
+       row_number() OVER (PARTITION BY anime_id ORDER BY src_file DESC, src_line DESC) AS rn
+FROM title_stats"""
+STATS_CLEAN = f"""
+SELECT anime_id, watching, completed, on_hold, dropped, plan_to_watch, total, load_date
+FROM ({STATS_ROWS}) WHERE rn = 1"""
+
+SCORES_ROWS = f"""
+SELECT anime_id, score, votes, {_num('percentage')} AS percentage, {_date('load_date')} AS load_date,
+       row_number() OVER (PARTITION BY anime_id, score ORDER BY src_file DESC, src_line DESC) AS rn
+FROM title_scores"""
+SCORES_CLEAN = f"""
+SELECT anime_id, score, votes, percentage, load_date FROM ({SCORES_ROWS}) WHERE rn = 1"""
+SCORES_ALL = f"""
+SELECT anime_id, score, votes, percentage, load_date FROM ({SCORES_ROWS})"""
+
+
+def _votes(cells: str, value: str) -> str:
+    buckets = ", ".join(f'avg(CASE WHEN score = {k} THEN {value} END)::DOUBLE AS "{k}"' for k in _LABELS)
+    return f"""
+SELECT anime_id, DATE '2022-06-27' AS load_date, {buckets}
+FROM ({cells})
+WHERE anime_id IS NOT NULL AND score IS NOT NULL AND {value} IS NOT NULL AND NOT isnan({value})
+GROUP BY anime_id"""
+
+
+VOTES_RAW = _votes(SCORES_CLEAN, "votes")
+VOTES_PCT = _votes(SCORES_CLEAN, "percentage")
+
+_WIDE_COLUMNS = (
+    "t.anime_id, t.load_date, t.anime_title, t.status, t.rating, t.score, t.favorites, t.airing, "
+    "t.aired_from, t.aired_to, s.watching, s.completed, s.on_hold, s.dropped, s.plan_to_watch, s.total, "
+    + ", ".join(f'v."{k}"' for k in _LABELS)
+)
+
+
+def _wide(titles: str, votes: str, stats: str) -> str:
+    return f"""
+SELECT {_WIDE_COLUMNS}
+FROM ({titles}) t JOIN ({votes}) v ON t.anime_id = v.anime_id JOIN ({stats}) s ON t.anime_id = s.anime_id"""
+
+
+WIDE_RAW = _wide(TITLES_CLEAN, VOTES_RAW, STATS_CLEAN)
+WIDE_PCT = _wide(TITLES_CLEAN, VOTES_PCT, STATS_CLEAN)
+
+
+def _pad(expr: str) -> str:
+    return f"rpad({expr}, 9, ' ')"
+
+
+def _attributes(d: str) -> str:
+    return f"""
+  day({d})::INT AS day_of_month, month({d})::INT AS month_num, quarter({d})::INT AS quarter,
+  year({d})::INT AS _year, {_pad(f"strftime({d}, '%B')")} AS month_name, {_pad(f"strftime({d}, '%A')")} AS day_of_week,
+  dayofyear({d})::INT AS day_of_year, week({d})::INT AS week_of_year,
+  (date_diff('day', date_trunc('quarter', {d})::DATE, {d}) + 1)::INT AS day_of_quarter,
+  {_pad(f"strftime(date_trunc('month', {d})::DATE, '%A')")} AS month_start_day,
+  {_pad(f"strftime(last_day({d}), '%A')")} AS month_end_day,
+  day(last_day({d}))::INT AS last_day_of_month,
+  dayofyear(make_date(year({d}), 12, 31))::INT AS total_days_in_year"""
+
+
+def _series(start: str, days: int) -> str:
+    return f"SELECT (2 + range)::INT AS day_key, (DATE '{start}' + range::INT) AS _date FROM range({days})"
+
+
+_SENTINEL = (
+    "SELECT 1::INT AS day_key, DATE '1000-12-31' AS _date, "
+    + ", ".join(f"NULL::{t} AS {n}" for n, t in [
+        ("day_of_month", "INT"), ("month_num", "INT"), ("quarter", "INT"), ("_year", "INT"),
+        ("month_name", "VARCHAR"), ("day_of_week", "VARCHAR"), ("day_of_year", "INT"), ("week_of_year", "INT"),
+        ("day_of_quarter", "INT"), ("month_start_day", "VARCHAR"), ("month_end_day", "VARCHAR"),
+        ("last_day_of_month", "INT"), ("total_days_in_year", "INT"),
+    ])
+)
+
+
+def _dim_day(start: str, days: int) -> str:
+    return f"{_SENTINEL} UNION ALL SELECT day_key, _date, {_attributes('_date')} FROM ({_series(start, days)})"
+
+
+DIM_DAY = _dim_day("1970-01-01", 29221)
+
+AIR_DATES = f"""
+SELECT aired_from AS _date FROM ({TITLES_CLEAN}) WHERE aired_from IS NOT NULL
+UNION SELECT aired_to FROM ({TITLES_CLEAN}) WHERE aired_to IS NOT NULL"""
+
+
+def _bad(column: str, reason: str, condition: str) -> str:
+    return (
+        f"SELECT src_file, src_line, '{column}' AS column_name, id, '{reason}' AS reason, {column} AS raw_value "
+        f"FROM (SELECT DISTINCT src_file, src_line, id, airing, aired_from, aired_to, load_date FROM anime_titles) "
+        f"WHERE {column} IS NOT NULL AND {column} NOT IN {_TOKENS} AND {condition}"
+    )
+
+
+QUARANTINE = " UNION ALL ".join(
+    [_bad(c, "bad_date", f"{_date(c)} IS NULL") for c in ("aired_from", "aired_to", "load_date")]
+    + [_bad("airing", "bad_flag", "airing NOT IN ('t', 'f')")]
+)
+
+
+def _backfill(partition: str, columns: str) -> str:
+    pct = _num("percentage")
+    return f"""
+SELECT {columns},
+       coalesce({pct}, first_value({pct} IGNORE NULLS) OVER (
+           {partition} ORDER BY src_file, src_line ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)) AS percentage
+FROM title_scores"""
+
+
+def _dedupe(direction: str) -> str:
+    return f"""
+SELECT anime_id, score, votes, percentage, load_date, src_file, src_line FROM (
+  SELECT *, row_number() OVER (PARTITION BY anime_id, score ORDER BY src_file {direction}, src_line {direction}) AS rn
+  FROM title_scores) WHERE rn = 1"""
+
+
+_HEADERS = {
+    "titles": "id,title,status,rating,score,favorites,airing,aired_from,aired_to,load_date",
+    "stats": "anime_id,watching,completed,on_hold,dropped,plan_to_watch,total,load_date",
+    "scores": "anime_id,score,votes,percentage,load_date",
+}
+_EXPECTED = "CASE kind " + " ".join(
+    f"WHEN '{k}' THEN string_split('{v}', ',')" for k, v in _HEADERS.items()
+) + " ELSE []::VARCHAR[] END"
+
+_COUNTS_DEDUPED = f"""
+SELECT 'all_anime' AS table_name, count(*) AS row_count FROM ({TITLES_CLEAN})
+UNION ALL SELECT 'stats', count(*) FROM ({STATS_CLEAN})
+UNION ALL SELECT 'scores', count(*) FROM ({SCORES_CLEAN})
+UNION ALL SELECT 'anime_votes_raw', count(*) FROM ({VOTES_RAW})
+UNION ALL SELECT 'anime_votes_pct', count(*) FROM ({VOTES_PCT})
+UNION ALL SELECT 'anime_stats_and_scores_raw', count(*) FROM ({WIDE_RAW})
+UNION ALL SELECT 'anime_stats_and_scores_pct', count(*) FROM ({WIDE_PCT})
+UNION ALL SELECT 'dim_day', 29222"""
+
+_SHIPPED_STATS = (
+    "SELECT anime_id, watching, completed, on_hold, dropped, plan_to_watch, total, "
+    f"{_date('load_date')} AS load_date FROM title_stats"
+)
+_COUNTS_AS_SHIPPED = f"""
+SELECT 'all_anime' AS table_name, count(*) AS row_count FROM anime_titles
+UNION ALL SELECT 'stats', count(*) FROM title_stats
+UNION ALL SELECT 'scores', count(*) FROM title_scores
+UNION ALL SELECT 'anime_votes_raw', count(*) FROM ({_votes(SCORES_ALL, 'votes')})
+UNION ALL SELECT 'anime_votes_pct', count(*) FROM ({_votes(SCORES_ALL, 'percentage')})
+UNION ALL SELECT 'anime_stats_and_scores_raw', count(*) FROM ({_wide(TITLES_ALL, _votes(SCORES_ALL, 'votes'), _SHIPPED_STATS)})
+UNION ALL SELECT 'anime_stats_and_scores_pct', count(*) FROM ({_wide(TITLES_ALL, _votes(SCORES_ALL, 'percentage'), _SHIPPED_STATS)})
+UNION ALL SELECT 'dim_day', 29222"""
+
+_SEVEN_COUNTS = f"SELECT table_name, true AS written, row_count FROM ({_COUNTS_DEDUPED}) WHERE table_name <> 'dim_day'"
+
+QUERIES: dict[str, str] = {
+    "load_all_anime": TITLES_CLEAN,
+    "upsert_titles": TITLES_CLEAN,
+    "load_stats": STATS_CLEAN,
+    "upsert_stats": STATS_CLEAN,
+    "load_scores": SCORES_CLEAN,
+    "upsert_scores": SCORES_CLEAN,
+    "build_votes_raw": VOTES_RAW,
+    "build_votes_pct": VOTES_PCT,
+    "build_wide_raw": WIDE_RAW,
+    "incremental_wide_refresh": WIDE_RAW,
+    "build_wide_pct": WIDE_PCT,
+    "null_token_normalize": f"""
+SELECT id, {_text('title')} AS title, {_text('status')} AS status, {_text('rating')} AS rating,
+       {_num('score')} AS score, favorites, {_text('airing')} AS airing, {_text('aired_from')} AS aired_from,
+       {_text('aired_to')} AS aired_to, {_text('load_date')} AS load_date, {_text('src_file')} AS src_file, src_line
+FROM anime_titles""",
+    "rename_columns": """
+SELECT id AS anime_id, title AS anime_title, status AS rating, rating AS status, score, favorites, airing,
+       aired_from, aired_to, load_date, src_file, src_line FROM anime_titles""",
+    "map_values": """
+SELECT id, src_file, src_line, airing AS airing_raw, CASE airing WHEN 't' THEN true WHEN 'f' THEN false END AS airing
+FROM anime_titles""",
+    "normalize_dates": f"""
+SELECT id, src_file, src_line, {_date('aired_from')} AS aired_from, {_date('aired_to')} AS aired_to,
+       {_date('load_date')} AS load_date FROM anime_titles""",
+    "clean_table": f"""
+SELECT anime_id AS title_id, watching, completed, on_hold, dropped, plan_to_watch, total, load_date
+FROM ({STATS_CLEAN})""",
+    "quarantine_bad_rows": QUARANTINE,
+    "project_columns": f"SELECT anime_id, load_date, anime_title, score FROM ({TITLES_CLEAN})",
+    "stamp_load_date": "SELECT DISTINCT anime_id, DATE '2022-06-27' AS load_date FROM title_scores WHERE anime_id IS NOT NULL",
+    "dedupe_keep_last": _dedupe("DESC"),
+    "dedupe_keep_first": _dedupe("ASC"),
+    "dedupe_drop_repeated": """
+SELECT anime_id, score, votes, percentage, load_date, src_file, src_line FROM (
+  SELECT *, count(*) OVER (PARTITION BY anime_id, score) AS n FROM title_scores) WHERE n = 1""",
+    "pivot_mean": f"""
+SELECT anime_id, {", ".join(f'avg(CASE WHEN score = {k} THEN percentage END)::DOUBLE AS "{k}"' for k in _LABELS)}
+FROM title_scores
+WHERE anime_id IS NOT NULL AND score IS NOT NULL AND percentage IS NOT NULL AND NOT isnan(percentage)
+GROUP BY anime_id""",
+    "join_column_precedence": f"""
+SELECT t.anime_id, t.load_date, t.anime_title, s.total
+FROM ({TITLES_CLEAN}) t JOIN ({STATS_CLEAN}) s ON t.anime_id = s.anime_id""",
+    "join_dropouts": f"""
+SELECT anime_id, bool_or(src = 1) AS in_titles, bool_or(src = 2) AS in_stats, bool_or(src = 3) AS in_votes
+FROM (SELECT anime_id, 1 AS src FROM ({TITLES_CLEAN}) UNION ALL SELECT anime_id, 2 FROM ({STATS_CLEAN})
+      UNION ALL SELECT anime_id, 3 FROM ({VOTES_RAW}))
+WHERE anime_id IS NOT NULL GROUP BY anime_id
+HAVING NOT (bool_or(src = 1) AND bool_or(src = 2) AND bool_or(src = 3))""",
+    "join_three_fanout": """
+SELECT a.anime_id, a.n AS titles_rows, b.n AS stats_rows, c.n AS scores_rows, (a.n * b.n * c.n)::BIGINT AS joined_rows
+FROM (SELECT id AS anime_id, count(*) AS n FROM anime_titles WHERE id IS NOT NULL GROUP BY 1) a
+JOIN (SELECT anime_id, count(*) AS n FROM title_stats WHERE anime_id IS NOT NULL GROUP BY 1) b ON a.anime_id = b.anime_id
+JOIN (SELECT anime_id, count(*) AS n FROM title_scores WHERE anime_id IS NOT NULL GROUP BY 1) c ON a.anime_id = c.anime_id""",
+    "backfill_by_key": _backfill("PARTITION BY anime_id", "anime_id, src_file, src_line, score"),
+    "backfill_global": _backfill("", "src_file, src_line, anime_id"),
+    "date_series": _series("1970-01-01", 29221),
+    "date_attributes": f"SELECT _date, {_attributes('_date')} FROM ({AIR_DATES})",
+    "day_of_quarter": f"""
+SELECT DISTINCT aired_from AS _date, quarter(aired_from)::INT AS quarter,
+       (date_diff('day', date_trunc('quarter', aired_from)::DATE, aired_from) + 1)::INT AS day_of_quarter
+FROM ({TITLES_CLEAN}) WHERE aired_from IS NOT NULL""",
+    "month_boundaries": f"""
+SELECT DISTINCT aired_to AS _date, {_pad("strftime(date_trunc('month', aired_to)::DATE, '%A')")} AS month_start_day,
+       {_pad("strftime(last_day(aired_to), '%A')")} AS month_end_day, day(last_day(aired_to))::INT AS last_day_of_month
+FROM ({TITLES_CLEAN}) WHERE aired_to IS NOT NULL""",
+    "calendar_sentinel": _SENTINEL,
+    "calendar_custom_range": _dim_day("2023-11-15", 482),
+    "build_dim_day": DIM_DAY,
+    "truncate_reload_dim_day": DIM_DAY,
+    "sorted_date_layout": f"SELECT day_key, _date FROM ({DIM_DAY})",
+    "titles_by_air_quarter": f"""
+SELECT year(aired_from)::INT AS _year, quarter(aired_from)::INT AS quarter, count(DISTINCT anime_id) AS titles,
+       count(DISTINCT CASE WHEN airing THEN anime_id END) AS airing_now, avg(score) AS mean_score
+FROM ({TITLES_CLEAN}) WHERE aired_from BETWEEN DATE '1970-01-01' AND DATE '2050-01-01'
+GROUP BY 1, 2""",
+    "validate_histograms": """
+WITH d AS (SELECT DISTINCT * FROM title_scores WHERE anime_id IS NOT NULL),
+b AS (SELECT anime_id, src_file, load_date, score, count(*) AS n, sum(votes) AS v,
+             sum(CAST(CASE WHEN NOT isnan(percentage) THEN percentage END AS DECIMAL(20,4))) AS p
+      FROM d GROUP BY anime_id, src_file, load_date, score),
+e AS (SELECT anime_id, src_file, load_date,
+             (count(*) FILTER (WHERE score BETWEEN 1 AND 10))::INT AS buckets,
+             (count(*) FILTER (WHERE score BETWEEN 1 AND 10 AND n > 1))::INT AS repeated_buckets,
+             coalesce(sum(n) FILTER (WHERE score IS NULL OR score NOT BETWEEN 1 AND 10), 0)::BIGINT AS unlisted_rows,
+             sum(v)::BIGINT AS votes_sum, sum(p) AS pct_exact
+      FROM b GROUP BY anime_id, src_file, load_date)
+SELECT anime_id, src_file, load_date, buckets, repeated_buckets, unlisted_rows, votes_sum, pct_exact::DOUBLE AS pct_sum,
+       (repeated_buckets = 0 AND unlisted_rows = 0 AND coalesce(pct_exact BETWEEN 99.5 AND 100.5, false)) AS ok FROM e""",
+    "validate_stats_totals": f"""
+SELECT anime_id, total, counter_sum, (total - counter_sum)::BIGINT AS mismatch FROM (
+  SELECT anime_id, total, (watching + completed + on_hold + dropped + plan_to_watch)::BIGINT AS counter_sum
+  FROM ({STATS_CLEAN}))
+WHERE total IS NULL OR counter_sum IS NULL OR total <> counter_sum""",
+    "duplicate_key_report": """
+SELECT table_name, key_text, count(*) AS rows, count(DISTINCT (src_file, src_line)) AS distinct_rows FROM (
+  SELECT 'anime_titles' AS table_name, coalesce(CAST(id AS VARCHAR), 'null') AS key_text, src_file, src_line FROM anime_titles
+  UNION ALL SELECT 'title_stats', coalesce(CAST(anime_id AS VARCHAR), 'null'), src_file, src_line FROM title_stats
+  UNION ALL SELECT 'title_scores', coalesce(CAST(anime_id AS VARCHAR), 'null') || '|' || coalesce(CAST(score AS VARCHAR), 'null'),
+                   src_file, src_line FROM title_scores)
+GROUP BY table_name, key_text HAVING count(*) > 1""",
+    "unlisted_score_report": """
+SELECT score, count(*) AS rows, count(DISTINCT anime_id) AS titles, sum(votes)::BIGINT AS votes
+FROM title_scores WHERE score IS NULL OR score NOT BETWEEN 1 AND 10 GROUP BY score""",
+    "late_extract_report": f"""
+SELECT id, rows, d AS last_date, newest AS newest_date, src_file AS last_file FROM (
+  SELECT id, src_file, {_date('load_date')} AS d,
+         row_number() OVER (PARTITION BY id ORDER BY src_file DESC, src_line DESC) AS rn,
+         count(*) OVER (PARTITION BY id) AS rows,
+         max({_date('load_date')}) OVER (PARTITION BY id) AS newest
+  FROM anime_titles)
+WHERE rn = 1 AND (d IS NULL OR d < newest)""",
+    "schema_drift_check": f"""
+SELECT file_name, kind, names = expected AS header_ok,
+       list_filter(expected, lambda x: NOT list_contains(names, x)) AS missing,
+       list_filter(names, lambda x: NOT list_contains(expected, x)) AS extra
+FROM (SELECT file_name, kind, {_EXPECTED} AS expected,
+             string_split(regexp_replace(split_part(body, chr(10), 1), '\\r$', ''), ',') AS names
+      FROM extract_files)""",
+    "vote_weighted_mean": f"""
+SELECT anime_id, votes_total, CASE WHEN votes_total <> 0 THEN weighted / votes_total END AS vote_mean, score,
+       CASE WHEN votes_total <> 0 THEN weighted / votes_total END - score AS score_gap
+FROM (SELECT v.anime_id,
+             CASE WHEN {" OR ".join(f'v."{k}" IS NOT NULL' for k in _LABELS)}
+                  THEN {" + ".join(f'coalesce(v."{k}", 0)' for k in _LABELS)} END AS votes_total,
+             ({" + ".join(f'{k} * coalesce(v."{k}", 0)' for k in _LABELS)})::DOUBLE AS weighted, t.score
+      FROM ({VOTES_RAW}) v LEFT JOIN ({TITLES_CLEAN}) t ON v.anime_id = t.anime_id)""",
+    "titles_by_status_rating": f"""
+SELECT status, rating, count(*) AS titles, sum(favorites)::BIGINT AS favorites, avg(score) AS mean_score
+FROM ({TITLES_CLEAN}) GROUP BY status, rating""",
+    "run_sql_steps": f"""
+SELECT load_date, count(*) AS titles, sum(total)::BIGINT AS users FROM ({STATS_CLEAN}) GROUP BY load_date""",
+    "full_refresh": _COUNTS_DEDUPED,
+    "full_refresh_as_shipped": _COUNTS_AS_SHIPPED,
+    "load_tables_concurrently": _SEVEN_COUNTS,
+    "refresh_rerun": f"""
+SELECT table_name, row_count AS rows_first, row_count AS rows_second, true AS same_rows FROM ({_COUNTS_DEDUPED})""",
+}
