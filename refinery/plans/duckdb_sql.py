@@ -330,6 +330,13 @@ FROM (SELECT v.anime_id,
     "titles_by_status_rating": f"""
 SELECT status, rating, count(*) AS titles, sum(favorites)::BIGINT AS favorites, avg(score) AS mean_score
 FROM ({TITLES_CLEAN}) GROUP BY status, rating""",
+    "title_score_drift": f"""
+SELECT anime_id, count(*) AS extracts,
+       first(score ORDER BY src_file, src_line) AS first_score,
+       last(score ORDER BY src_file, src_line) AS last_score,
+       min(score) AS min_score, max(score) AS max_score, max(score) - min(score) AS score_range
+FROM (SELECT DISTINCT id AS anime_id, src_file, src_line, {_num('score')} AS score FROM anime_titles)
+GROUP BY anime_id HAVING count(*) > 1""",
     "run_sql_steps": f"""
 SELECT load_date, count(*) AS titles, sum(total)::BIGINT AS users FROM ({STATS_CLEAN}) GROUP BY load_date""",
     "full_refresh": _COUNTS_DEDUPED,

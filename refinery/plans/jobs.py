@@ -668,3 +668,26 @@ def run_sql_steps(spark: SparkSession, data_dir: str) -> DataFrame:
         f"SELECT load_date, titles, users FROM {schema}.stats_by_day",
     ]
     return run_steps(spark, steps)
+
+
+def title_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each re-extracted title's score moved across its delivered rows.
+
+    Over every delivered titles row (tokens and NaN as null, copies counted once): per title
+    with more than one distinct delivered row, ``extracts`` (distinct rows), ``first_score`` and
+    ``last_score`` (of the first and last delivered row, by delivery file and position),
+    ``min_score``, ``max_score`` and ``score_range`` (max minus min over present scores).
+    """
+    rows = normalize_missing(_titles(spark, data_dir), exclude=ORDER).select(
+        F.col("id").alias("anime_id"), "score", *ORDER
+    )
+    positions = rows.groupBy("anime_id", *ORDER).agg(F.first("score").alias("score"))
+    ordered = F.struct(*[F.col(c) for c in ORDER], F.col("score"))
+    out = positions.groupBy("anime_id").agg(
+        F.count(F.lit(1)).alias("extracts"),
+        F.min(ordered)["score"].alias("first_score"),
+        F.max(ordered)["score"].alias("last_score"),
+        F.min("score").alias("min_score"),
+        F.max("score").alias("max_score"),
+    )
+    return out.filter(F.col("extracts") > 1).withColumn("score_range", F.col("max_score") - F.col("min_score"))
