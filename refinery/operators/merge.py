@@ -1,20 +1,22 @@
 """Key merges into stored tables, and applying delivery files one after another.
 
-Plain Parquet tables have no in-place update, so each merge writes a new version of the table
-(``<root>/v=<n>``) from the previous version and the batch: stored rows whose key the batch
-does not carry, plus the batch's rows. A version is complete once its write commits; readers
-take the highest complete version, and re-applying a batch rewrites the same version, so a
-replay after a failure leaves no trace.
+Plain Parquet has no in-place update, so a keyed table that receives merges is kept as a
+change log (merge on read): every batch writes only the rows it changes, and reading takes the
+newest row per key with the same map-side-reduced aggregate as deduplication. ``merge_by_key``
+is the equivalent one-shot merge of two frames.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from refinery.functions.names import qcol
+from refinery.operators.dedupe import keep_last
 from refinery.operators.joins import join_null_safe
 
 
@@ -27,25 +29,63 @@ def merge_by_key(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) ->
     return kept.unionByName(updates.select(*[qcol(c) for c in stored.columns]))
 
 
-class VersionedTable:
-    """A Parquet table stored as numbered full versions under one folder."""
+class ChangeLog:
+    """A keyed table stored as an append-only log: each version holds only the rows one batch changed.
 
-    def __init__(self, spark: SparkSession, root: str, schema):
+    ``write`` stores a batch's upserted rows and deleted keys as version ``n`` and then records
+    ``n`` in a commit log. ``read`` returns, per key, the row of the newest committed version
+    that holds the key, leaving out deleted keys; it can be restricted to some keys first, so a
+    batch that touches few keys reads and writes little. Rewriting a version (a replay after a
+    failure) replaces it, and an uncommitted, partly written version is never read.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema, keys: Sequence[str]):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
-
-    def path(self, version: int) -> str:
-        return f"{self.root}/v={version:08d}"
-
-    def read(self, version: int | None) -> DataFrame:
-        if version is None:
+        self.keys = list(keys)
+        self.columns = [f.name for f in schema.fields]
+
+    def _version_path(self, version: int) -> str:
+        return f"{self.root}/v={version:012d}"
+
+    def committed(self, before: int | None = None) -> int | None:
+        try:
+            log = self.spark.read.schema("version long").parquet(f"{self.root}/_commits")
+        except AnalysisException:
+            return None
+        if before is not None:
+            log = log.filter(F.col("version") < before)
+        return log.agg(F.max("version")).first()[0]
+
+    def write(self, upserts: DataFrame, deleted_keys: DataFrame | None, version: int) -> None:
+        rows = upserts.select(*[qcol(c) for c in self.columns]).withColumn("__deleted", F.lit(False))
+        if deleted_keys is not None:
+            gone = deleted_keys.select(*[qcol(k) for k in self.keys]).select(
+                *[qcol(c) if c in self.keys else F.lit(None).cast(self.schema[c].dataType).alias(c)
+                  for c in self.columns]
+            ).withColumn("__deleted", F.lit(True))
+            rows = rows.unionByName(gone)
+        rows.withColumn("__version", F.lit(version).cast("long")).write.mode("overwrite").parquet(
+            self._version_path(version)
+        )
+        self.spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(f"{self.root}/_commits")
+
+    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The table as of the newest committed version (below ``before``), optionally only the
+        keys in ``only`` (a frame of key columns; nulls match nulls)."""
+        newest = self.committed(before)
+        if newest is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path(version))
-
-    def write(self, df: DataFrame, version: int) -> DataFrame:
-        df.write.mode("overwrite").parquet(self.path(version))
-        return self.read(version)
+        log_schema = T.StructType(self.schema.fields + [T.StructField("__deleted", T.BooleanType()),
+                                                        T.StructField("__version", T.LongType())])
+        log = self.spark.read.schema(log_schema).parquet(f"{self.root}/v=*").select(
+            *[qcol(f.name) for f in log_schema.fields]
+        ).filter(F.col("__version") <= F.lit(newest))
+        if only is not None:
+            log = join_null_safe(log, only.distinct(), only.columns, "left_semi")
+        latest = keep_last(log, self.keys, ["__version"])
+        return latest.filter(~F.col("__deleted")).select(*[qcol(c) for c in self.columns])
 
 
 def apply_deliveries(
@@ -59,15 +99,15 @@ def apply_deliveries(
 ) -> DataFrame:
     """Merge each delivery file's rows, in file-name order, into an initially empty stored table.
 
-    ``prepare`` cleans one batch and keeps its last row per key. The list of file names is the
-    only thing brought to the driver; the rows stay distributed. Returns the final version.
+    ``prepare`` cleans one batch and keeps its last row per key. Each file adds one version to a
+    :class:`ChangeLog` holding only that file's rows, so a merge costs the size of the delivery,
+    not of the table. The list of file names is the only thing brought to the driver.
+    Returns the table after the last file.
     """
     if files is None:
         files = [r[0] for r in deliveries.select(file_column).distinct().orderBy(file_column).collect()]
     schema = prepare(deliveries.limit(0)).schema
-    table = VersionedTable(spark, root, schema)
-    current = table.read(None)
+    table = ChangeLog(spark, root, schema, keys)
     for version, name in enumerate(files, start=1):
-        batch = prepare(deliveries.filter(F.col(file_column) == F.lit(name)))
-        current = table.write(merge_by_key(current, batch, keys), version)
-    return current
+        table.write(prepare(deliveries.filter(F.col(file_column) == F.lit(name))), None, version)
+    return table.read()

@@ -136,10 +136,18 @@ def build_tables(extracts: Mapping[str, DataFrame], cat: Catalogue, dedupe: bool
     return assemble_tables(titles, stats, scores, cat)
 
 
-def assemble_tables(titles: DataFrame, stats: DataFrame, scores: DataFrame, cat: Catalogue) -> dict[str, DataFrame]:
-    """Derive the histogram and wide tables from the three cleaned tables."""
+def assemble_tables(
+    titles: DataFrame, stats: DataFrame, scores: DataFrame, cat: Catalogue, keep=None
+) -> dict[str, DataFrame]:
+    """Derive the histogram and wide tables from the three cleaned tables.
+
+    ``keep``, when given, is applied to each histogram table before the wide tables use it
+    (for example ``DataFrame.checkpoint``), so each pivot is computed once, not twice.
+    """
     votes_raw = votes_table(scores, cat.votes_raw)
     votes_pct = votes_table(scores, cat.votes_pct)
+    if keep is not None:
+        votes_raw, votes_pct = keep(votes_raw), keep(votes_pct)
     return {
         cat.titles.tablename or "all_anime": titles,
         cat.stats.tablename or "stats": stats,

@@ -182,18 +182,18 @@ UNION ALL SELECT 'anime_stats_and_scores_raw', count(*) FROM ({WIDE_RAW})
 UNION ALL SELECT 'anime_stats_and_scores_pct', count(*) FROM ({WIDE_PCT})
 UNION ALL SELECT 'dim_day', 29222"""
 
-_SHIPPED_STATS = (
+_STATS_ALL = (
     "SELECT anime_id, watching, completed, on_hold, dropped, plan_to_watch, total, "
     f"{_date('load_date')} AS load_date FROM title_stats"
 )
-_COUNTS_AS_SHIPPED = f"""
+_COUNTS_ALL_ROWS = f"""
 SELECT 'all_anime' AS table_name, count(*) AS row_count FROM anime_titles
 UNION ALL SELECT 'stats', count(*) FROM title_stats
 UNION ALL SELECT 'scores', count(*) FROM title_scores
 UNION ALL SELECT 'anime_votes_raw', count(*) FROM ({_votes(SCORES_ALL, 'votes')})
 UNION ALL SELECT 'anime_votes_pct', count(*) FROM ({_votes(SCORES_ALL, 'percentage')})
-UNION ALL SELECT 'anime_stats_and_scores_raw', count(*) FROM ({_wide(TITLES_ALL, _votes(SCORES_ALL, 'votes'), _SHIPPED_STATS)})
-UNION ALL SELECT 'anime_stats_and_scores_pct', count(*) FROM ({_wide(TITLES_ALL, _votes(SCORES_ALL, 'percentage'), _SHIPPED_STATS)})
+UNION ALL SELECT 'anime_stats_and_scores_raw', count(*) FROM ({_wide(TITLES_ALL, _votes(SCORES_ALL, 'votes'), _STATS_ALL)})
+UNION ALL SELECT 'anime_stats_and_scores_pct', count(*) FROM ({_wide(TITLES_ALL, _votes(SCORES_ALL, 'percentage'), _STATS_ALL)})
 UNION ALL SELECT 'dim_day', 29222"""
 
 _SEVEN_COUNTS = f"SELECT table_name, true AS written, row_count FROM ({_COUNTS_DEDUPED}) WHERE table_name <> 'dim_day'"
@@ -340,7 +340,7 @@ GROUP BY anime_id HAVING count(*) > 1""",
     "run_sql_steps": f"""
 SELECT load_date, count(*) AS titles, sum(total)::BIGINT AS users FROM ({STATS_CLEAN}) GROUP BY load_date""",
     "full_refresh": _COUNTS_DEDUPED,
-    "full_refresh_as_shipped": _COUNTS_AS_SHIPPED,
+    "full_refresh_keep_repeats": _COUNTS_ALL_ROWS,
     "load_tables_concurrently": _SEVEN_COUNTS,
     "refresh_rerun": f"""
 SELECT table_name, row_count AS rows_first, row_count AS rows_second, true AS same_rows FROM ({_COUNTS_DEDUPED})""",

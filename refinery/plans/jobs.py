@@ -48,7 +48,7 @@ from refinery.operators.clean import (
 )
 from refinery.operators.dedupe import drop_repeated, keep_first, keep_last
 from refinery.operators.joins import join_fanout, join_with_precedence, key_presence
-from refinery.operators.merge import apply_deliveries, merge_by_key, VersionedTable
+from refinery.operators.merge import ChangeLog, apply_deliveries
 from refinery.operators.quality import (
     duplicate_keys,
     header_drift,
@@ -535,9 +535,11 @@ def upsert_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_wide_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep ``anime_stats_and_scores_raw`` current, recomputing only the titles each delivery touches.
 
-    Delivery files of all three extracts are applied in file-name order. Each is merged into its
-    cleaned table; then the wide rows of the ids it carries are rebuilt from the stored tables
-    and merged into the stored wide table (an id no longer in all three loses its row).
+    Delivery files of all three extracts are applied in file-name order. Each file's cleaned rows
+    are merged into its kind's stored table; then the wide rows of the ids it carries are rebuilt
+    from the stored tables (read for those ids only) and merged into the stored wide table, with
+    ids no longer present in all three marked deleted. Every stored table is a change log, so a
+    file writes only the rows it touches.
     """
     cat = load_catalogue()
     raws = read_extracts(spark, data_dir)
@@ -553,35 +555,31 @@ def incremental_wide_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         .distinct().orderBy("src_file", "kind").collect()
     )
     root = fresh_dir(spark, "incremental")
-    tables = {}
-    for kind, (clean, _, _) in kinds.items():
-        schema = clean(raws[kind].limit(0), cat).schema
-        tables[kind] = VersionedTable(spark, f"{root}/{kind}", schema)
+    tables = {
+        kind: ChangeLog(spark, f"{root}/{kind}", clean(raws[kind].limit(0), cat).schema, keys)
+        for kind, (clean, keys, _) in kinds.items()
+    }
+    empty = {kind: clean(raws[kind].limit(0), cat) for kind, (clean, _, _) in kinds.items()}
     wide_schema = wide_table(
-        clean_titles(raws["anime_titles"].limit(0), cat),
-        votes_table(clean_scores(raws["title_scores"].limit(0), cat), cat.votes_raw),
-        clean_stats(raws["title_stats"].limit(0), cat),
-        cat.wide,
+        empty["anime_titles"], votes_table(empty["title_scores"], cat.votes_raw), empty["title_stats"], cat.wide
     ).schema
-    wide = VersionedTable(spark, f"{root}/wide", wide_schema)
-    current = {k: t.read(None) for k, t in tables.items()}
-    current_wide = wide.read(None)
+    wide = ChangeLog(spark, f"{root}/wide", wide_schema, ["anime_id"])
     for version, row in enumerate(files, start=1):
         kind, name = row["kind"], row["src_file"]
-        clean, keys, id_col = kinds[kind]
+        clean, _, id_col = kinds[kind]
         batch_raw = raws[kind].filter(F.col("src_file") == F.lit(name))
-        batch = clean(batch_raw, cat)
-        current[kind] = tables[kind].write(merge_by_key(current[kind], batch, keys), version)
+        tables[kind].write(clean(batch_raw, cat), None, version)
         touched = batch_raw.select(F.col(id_col).alias("anime_id")).filter(F.col("anime_id").isNotNull()).distinct()
+        touched = touched.checkpoint(eager=True)
         fresh = wide_table(
-            current["anime_titles"].join(touched, "anime_id", "left_semi"),
-            votes_table(current["title_scores"].join(touched, "anime_id", "left_semi"), cat.votes_raw),
-            current["title_stats"].join(touched, "anime_id", "left_semi"),
+            tables["anime_titles"].read(only=touched),
+            votes_table(tables["title_scores"].read(only=touched), cat.votes_raw),
+            tables["title_stats"].read(only=touched),
             cat.wide,
-        )
-        untouched = current_wide.join(touched, "anime_id", "left_anti")
-        current_wide = wide.write(untouched.unionByName(fresh), version)
-    return current_wide
+        ).checkpoint(eager=True)
+        gone = touched.join(fresh.select("anime_id"), "anime_id", "left_anti")
+        wide.write(fresh, gone, version)
+    return wide.read()
 
 
 # ---------------------------------------------------------------- refresh and catalog
@@ -598,7 +596,7 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return _refresh(spark, data_dir)[0]
 
 
-def full_refresh_as_shipped(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_refresh_keep_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full refresh with deduplication off: repeats are stored, averaged and multiplied."""
     return _refresh(spark, data_dir, dedupe=False)[0]
 

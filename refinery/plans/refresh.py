@@ -5,7 +5,8 @@ Steps, in order:
 1. Clean the three extracts and checkpoint the cleaned tables to the session's checkpoint
    folder. This reads every input, so a missing or unreadable one fails the job here, before
    anything published is touched; it also cuts lineage, so a lost executor later re-reads the
-   checkpoint instead of re-cleaning, and the seven writes share one clean.
+   checkpoint instead of re-cleaning, and the seven writes share one clean. The two histogram
+   pivots (one row per title) are checkpointed too, so the wide tables reuse them.
 2. Resolve every table plan (a misspelt column fails here too).
 3. Reset the target schema: drop it with its tables and data, recreate it empty.
 4. Reload the calendar into its own, kept schema (created if absent, rows replaced, date order).
@@ -89,7 +90,7 @@ def full_refresh(
     titles = clean_titles(extracts["anime_titles"], cat, dedupe).checkpoint(eager=True)
     stats = clean_stats(extracts["title_stats"], cat, dedupe).checkpoint(eager=True)
     scores = clean_scores(extracts["title_scores"], cat, dedupe).checkpoint(eager=True)
-    tables = assemble_tables(titles, stats, scores, cat)
+    tables = assemble_tables(titles, stats, scores, cat, keep=lambda df: df.checkpoint(eager=True))
     resolve_plans(tables)
 
     reset_schema(spark, schema, schema_location(root, schema))

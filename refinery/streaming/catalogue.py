@@ -27,7 +27,8 @@ from refinery.plans.catalogue import (
     votes_table,
 )
 from refinery.sources.extracts import SCORES_SCHEMA, TITLES_SCHEMA
-from refinery.streaming.keep_last import CommittedTable, read_stream, start_dedup_append, start_keep_last
+from refinery.operators.merge import ChangeLog
+from refinery.streaming.keep_last import read_stream, start_dedup_append, start_keep_last
 
 SCORE_KEYS = ("anime_id", "score")
 TITLE_KEYS = ("anime_id",)
@@ -53,7 +54,7 @@ def scores_table(spark: SparkSession, root: str) -> DataFrame:
     """The stored ``scores`` table as of the last committed micro-batch."""
     schema = clean_scores(spark.createDataFrame([], SCORES_SCHEMA), load_catalogue(), dedupe=False,
                           keep_order_columns=True).schema
-    return CommittedTable(spark, _paths(root, "scores")[0], schema).read().select(*SCORES_COLUMNS)
+    return ChangeLog(spark, _paths(root, "scores")[0], schema, SCORE_KEYS).read().select(*SCORES_COLUMNS)
 
 
 def start_titles(spark: SparkSession, landing: str, root: str, max_files: int = 1, available_now: bool = True) -> StreamingQuery:
@@ -67,7 +68,7 @@ def titles_table(spark: SparkSession, root: str) -> DataFrame:
     """The stored ``all_anime`` table as of the last committed micro-batch."""
     schema = clean_titles(spark.createDataFrame([], TITLES_SCHEMA), load_catalogue(), dedupe=False,
                           keep_order_columns=True).schema
-    return CommittedTable(spark, _paths(root, "all_anime")[0], schema).read().select(*TITLE_COLUMNS)
+    return ChangeLog(spark, _paths(root, "all_anime")[0], schema, TITLE_KEYS).read().select(*TITLE_COLUMNS)
 
 
 def _votes_schema(spark: SparkSession):
@@ -83,13 +84,13 @@ def start_votes(spark: SparkSession, landing: str, root: str, max_files: int = 1
     """
     cat = load_catalogue()
     votes_root = _paths(root, "anime_votes_raw")[0]
-    votes = CommittedTable(spark, votes_root, _votes_schema(spark))
+    votes = ChangeLog(spark, votes_root, _votes_schema(spark), TITLE_KEYS)
 
-    def rebuild(changed: DataFrame, cells: DataFrame, batch_id: int) -> None:
+    def rebuild(changed: DataFrame, cells: ChangeLog, batch_id: int) -> None:
         touched = changed.select("anime_id").filter(F.col("anime_id").isNotNull()).distinct()
-        fresh = votes_table(cells.join(touched, "anime_id", "left_semi"), cat.votes_raw)
-        kept = votes.read(before=batch_id).join(touched, "anime_id", "left_anti")
-        votes.commit(kept.unionByName(fresh), batch_id)
+        fresh = votes_table(cells.read(only=touched), cat.votes_raw).checkpoint(eager=True)
+        gone = touched.join(fresh.select("anime_id"), "anime_id", "left_anti")
+        votes.write(fresh, gone, batch_id)
 
     cleaned = _clean_scores_stream(spark, landing, max_files)
     table, checkpoint = _paths(root, "scores")
@@ -99,7 +100,7 @@ def start_votes(spark: SparkSession, landing: str, root: str, max_files: int = 1
 
 def votes_table_stored(spark: SparkSession, root: str) -> DataFrame:
     """The stored vote-count histogram table as of the last committed micro-batch."""
-    return CommittedTable(spark, _paths(root, "anime_votes_raw")[0], _votes_schema(spark)).read()
+    return ChangeLog(spark, _paths(root, "anime_votes_raw")[0], _votes_schema(spark), TITLE_KEYS).read()
 
 
 def start_quarantine(spark: SparkSession, landing: str, root: str, max_files: int = 1, available_now: bool = True) -> StreamingQuery:

@@ -7,65 +7,25 @@ Each job is one Structured Streaming query:
    in the query's checkpoint, so a file that arrives after a later-named one never overrides
    it, and a restart resumes where the checkpoint left off. In update mode each micro-batch
    emits only the keys whose winning row changed.
-3. ``foreachBatch`` merges those rows into the stored table. The table is written as numbered
-   full versions (one per micro-batch, named by batch id) plus a commit log; readers take the
-   newest committed version. A batch replayed after a failure rewrites the same version from
-   the same previous one, so it leaves no trace.
-
-Rewriting the whole stored table per micro-batch keeps each merge a plain Spark job with no
-table-format dependency; its cost grows with the table, so deliveries should be batched into
-micro-batches of useful size (``max_files_per_trigger``).
+3. ``foreachBatch`` writes those rows to the stored table, a change log
+   (``refinery.operators.merge.ChangeLog``): each micro-batch adds one version, named by its
+   batch id, holding only the changed rows, and a commit log marks it complete. Readers take
+   the newest committed row per key. A batch replayed after a failure rewrites the same
+   version with the same rows, so it leaves no trace, and a partly written version is never
+   read. A micro-batch therefore costs the size of what changed, not of the table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from refinery.functions.names import qcol
-from refinery.operators.merge import merge_by_key
-
-COMMITS = "_commits"
-
-
-class CommittedTable:
-    """A Parquet table stored as one full version per micro-batch, plus a commit log."""
-
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-
-    def _version_path(self, batch_id: int) -> str:
-        return f"{self.root}/v={batch_id:012d}"
-
-    def latest_version(self, before: int | None = None) -> int | None:
-        try:
-            log = self.spark.read.schema("batch_id long").parquet(f"{self.root}/{COMMITS}")
-        except AnalysisException:
-            return None
-        if before is not None:
-            log = log.filter(F.col("batch_id") < before)
-        return log.agg(F.max("batch_id")).first()[0]
-
-    def read(self, before: int | None = None) -> DataFrame:
-        version = self.latest_version(before)
-        if version is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._version_path(version))
-
-    def commit(self, df: DataFrame, batch_id: int) -> None:
-        df.select(*[qcol(f.name) for f in self.schema.fields]).write.mode("overwrite").parquet(
-            self._version_path(batch_id)
-        )
-        self.spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(
-            f"{self.root}/{COMMITS}"
-        )
+from refinery.operators.merge import ChangeLog
 
 
 def latest_rows(stream: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -85,25 +45,24 @@ def start_keep_last(
     order: Sequence[str],
     table_root: str,
     checkpoint: str,
-    on_merged: Callable[[DataFrame, DataFrame, int], None] | None = None,
+    on_merged: Callable[[DataFrame, ChangeLog, int], None] | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the keep-last query: ``stream`` rows (cleaned, with ``order`` columns) into a stored table.
 
-    The stored table keeps the ``order`` columns, which decide later merges. ``on_merged``,
-    when given, is called with the changed rows, the new table and the batch id after each
-    merge, inside the same micro-batch, so derived tables stay consistent with it.
+    The stored table keeps the ``order`` columns. ``on_merged``, when given, is called with the
+    changed rows, the stored table and the batch id after each merge, inside the same
+    micro-batch, so derived tables stay consistent with it.
     """
     spark = stream.sparkSession
     columns = list(stream.columns)
-    table = CommittedTable(spark, table_root, stream.schema)
+    table = ChangeLog(spark, table_root, stream.schema, keys)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        changed = _unpack(batch, columns)
-        merged = merge_by_key(table.read(before=batch_id), changed, keys)
-        table.commit(merged, batch_id)
+        changed = _unpack(batch, columns).checkpoint(eager=True)
+        table.write(changed, None, batch_id)
         if on_merged is not None:
-            on_merged(changed, table.read(before=batch_id + 1), batch_id)
+            on_merged(changed, table, batch_id)
 
     writer = (
         latest_rows(stream, keys, order)

@@ -55,9 +55,10 @@ def test_records_fields_and_numbering(spark, tmp_path):
     assert types == {"a": "bigint", "b": "string", "c": "bigint"}
 
 
-# The reference job's three small inputs: a repeated key, quoting, a missing token, an unmapped
-# flag, a long row and a short row; stats missing one title with an orphan; a sparse histogram
-# with a repeated cell, an all-missing cell, an unlisted score and a missing key.
+# A small delivery of the three kinds, made up for the test: titles with a repeated key, quoting,
+# a missing token, an unmapped flag, a long row and a short row; stats missing one title and
+# holding an orphan; a sparse histogram with a repeated cell, an all-missing cell, an unlisted
+# score and a missing key.
 TITLES = '''id,title,status,rating,score,favorites,airing,aired_from,aired_to,load_date
 1,Old Title,Currently Airing,G - All Ages,8.1,10,t,2020-04-03T00:00:00+00:00,,2022-06-25 08:00:00
 2,"Comma, ""Quoted""",Finished Airing,PG - Children,7.5,4,f,1998-04-03T00:00:00+00:00,1999-04-24T00:00:00+00:00,2022-06-26 23:59:59

@@ -234,8 +234,8 @@ def test_clean_table_runs_steps_in_order_and_is_idempotent(spark):
     assert once.columns == ["anime_id", "airing", "load_date"]
     assert rows(once) == [(1, False, D(2022, 6, 2)), (2, None, None)]
     assert rows(clean_table(once, {"rename": {"id": "anime_id"}, "datecols": ["load_date"], "dupe-index": ["anime_id"]})) == rows(once)
-    shipped = clean_table(df, spec, dedupe=False)
-    assert shipped.count() == 3
+    every_row = clean_table(df, spec, dedupe=False)
+    assert every_row.count() == 3
 
 
 def test_project_columns_names_the_missing_column(spark):
