@@ -49,14 +49,30 @@ class ChangeLog:
     def _version_path(self, version: int) -> str:
         return f"{self.root}/v={version:012d}"
 
-    def committed(self, before: int | None = None) -> int | None:
+    def _commits(self, before: int | None) -> DataFrame | None:
         try:
-            log = self.spark.read.schema("version long").parquet(f"{self.root}/_commits")
+            log = self.spark.read.schema("version long, base boolean").parquet(f"{self.root}/_commits")
         except AnalysisException:
             return None
-        if before is not None:
-            log = log.filter(F.col("version") < before)
-        return log.agg(F.max("version")).first()[0]
+        return log if before is None else log.filter(F.col("version") < before)
+
+    def committed(self, before: int | None = None) -> int | None:
+        """The newest committed version (below ``before``), or None."""
+        log = self._commits(before)
+        return None if log is None else log.agg(F.max("version")).first()[0]
+
+    def _span(self, before: int | None) -> tuple[int | None, int | None]:
+        """(newest committed version, newest committed base version at or below it)."""
+        log = self._commits(before)
+        if log is None:
+            return None, None
+        row = log.agg(F.max("version"), F.max(F.when(F.col("base"), F.col("version")))).first()
+        return row[0], row[1]
+
+    def _commit(self, version: int, base: bool) -> None:
+        self.spark.createDataFrame([(version, base)], "version long, base boolean").write.mode("append").parquet(
+            f"{self.root}/_commits"
+        )
 
     def write(self, upserts: DataFrame, deleted_keys: DataFrame | None, version: int) -> None:
         rows = upserts.select(*[qcol(c) for c in self.columns]).withColumn("__deleted", F.lit(False))
@@ -69,19 +85,35 @@ class ChangeLog:
         rows.withColumn("__version", F.lit(version).cast("long")).write.mode("overwrite").parquet(
             self._version_path(version)
         )
-        self.spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(f"{self.root}/_commits")
+        self._commit(version, base=False)
+
+    def compact(self, version: int) -> None:
+        """Write the whole current table as base version ``version``; later reads start there.
+
+        Older versions are left in place (a reader that started before still sees them) but no
+        longer read, so a read costs the table's size plus the changes since the last base.
+        """
+        current = self.read()
+        current.withColumn("__deleted", F.lit(False)).withColumn("__version", F.lit(version).cast("long")).write.mode(
+            "overwrite"
+        ).parquet(self._version_path(version))
+        self._commit(version, base=True)
 
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The table as of the newest committed version (below ``before``), optionally only the
         keys in ``only`` (a frame of key columns; nulls match nulls)."""
-        newest = self.committed(before)
+        newest, base = self._span(before)
         if newest is None:
             return self.spark.createDataFrame([], self.schema)
+        # Only committed versions from the newest base on; the commit log has one row per
+        # version, so it is broadcast.
+        versions = self._commits(before).filter(F.col("version") >= F.lit(base if base is not None else -1))
+        versions = versions.select(F.col("version").alias("__version")).distinct()
         log_schema = T.StructType(self.schema.fields + [T.StructField("__deleted", T.BooleanType()),
                                                         T.StructField("__version", T.LongType())])
         log = self.spark.read.schema(log_schema).parquet(f"{self.root}/v=*").select(
             *[qcol(f.name) for f in log_schema.fields]
-        ).filter(F.col("__version") <= F.lit(newest))
+        ).join(F.broadcast(versions), "__version", "left_semi")
         if only is not None:
             log = join_null_safe(log, only.distinct(), only.columns, "left_semi")
         latest = keep_last(log, self.keys, ["__version"])
@@ -96,18 +128,24 @@ def apply_deliveries(
     keys: Sequence[str],
     root: str,
     files: Sequence[str] | None = None,
+    compact_every: int = 8,
 ) -> DataFrame:
     """Merge each delivery file's rows, in file-name order, into an initially empty stored table.
 
     ``prepare`` cleans one batch and keeps its last row per key. Each file adds one version to a
     :class:`ChangeLog` holding only that file's rows, so a merge costs the size of the delivery,
-    not of the table. The list of file names is the only thing brought to the driver.
-    Returns the table after the last file.
+    not of the table; every ``compact_every`` files the log is compacted. The list of file
+    names is the only thing brought to the driver. Returns the table after the last file.
     """
     if files is None:
         files = [r[0] for r in deliveries.select(file_column).distinct().orderBy(file_column).collect()]
     schema = prepare(deliveries.limit(0)).schema
     table = ChangeLog(spark, root, schema, keys)
-    for version, name in enumerate(files, start=1):
+    version = 0
+    for count, name in enumerate(files, start=1):
+        version += 1
         table.write(prepare(deliveries.filter(F.col(file_column) == F.lit(name))), None, version)
+        if compact_every and count % compact_every == 0:
+            version += 1
+            table.compact(version)
     return table.read()

@@ -86,11 +86,11 @@ def start_votes(spark: SparkSession, landing: str, root: str, max_files: int = 1
     votes_root = _paths(root, "anime_votes_raw")[0]
     votes = ChangeLog(spark, votes_root, _votes_schema(spark), TITLE_KEYS)
 
-    def rebuild(changed: DataFrame, cells: ChangeLog, batch_id: int) -> None:
+    def rebuild(changed: DataFrame, cells: ChangeLog, version: int) -> None:
         touched = changed.select("anime_id").filter(F.col("anime_id").isNotNull()).distinct()
         fresh = votes_table(cells.read(only=touched), cat.votes_raw).checkpoint(eager=True)
         gone = touched.join(fresh.select("anime_id"), "anime_id", "left_anti")
-        votes.write(fresh, gone, batch_id)
+        votes.write(fresh, gone, version)
 
     cleaned = _clean_scores_stream(spark, landing, max_files)
     table, checkpoint = _paths(root, "scores")

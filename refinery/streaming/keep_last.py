@@ -47,12 +47,14 @@ def start_keep_last(
     checkpoint: str,
     on_merged: Callable[[DataFrame, ChangeLog, int], None] | None = None,
     available_now: bool = True,
+    compact_every: int = 16,
 ) -> StreamingQuery:
     """Start the keep-last query: ``stream`` rows (cleaned, with ``order`` columns) into a stored table.
 
     The stored table keeps the ``order`` columns. ``on_merged``, when given, is called with the
-    changed rows, the stored table and the batch id after each merge, inside the same
-    micro-batch, so derived tables stay consistent with it.
+    changed rows, the stored table and the log version after each merge, inside the same
+    micro-batch, so derived tables stay consistent with it. Batch ``n`` writes log version
+    ``2n``; every ``compact_every`` batches the log is compacted into version ``2n + 1``.
     """
     spark = stream.sparkSession
     columns = list(stream.columns)
@@ -60,9 +62,11 @@ def start_keep_last(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         changed = _unpack(batch, columns).checkpoint(eager=True)
-        table.write(changed, None, batch_id)
+        table.write(changed, None, 2 * batch_id)
         if on_merged is not None:
-            on_merged(changed, table, batch_id)
+            on_merged(changed, table, 2 * batch_id)
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            table.compact(2 * batch_id + 1)
 
     writer = (
         latest_rows(stream, keys, order)
