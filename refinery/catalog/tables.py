@@ -1,8 +1,8 @@
 """Publishing to the Spark catalog.
 
 Order matters: an overwriting write replaces a table's definition and with it any description,
-so tables are loaded first, then described, then analyzed. Descriptions are bound as SQL
-parameters, so quotes and apostrophes are stored as written with no escaping.
+so tables are loaded first, then described, then analyzed. Descriptions are passed as escaped
+SQL string literals, so quotes, apostrophes and backslashes are stored as written.
 """
 
 from __future__ import annotations
@@ -151,10 +151,22 @@ def describe_columns(spark: SparkSession, table: str) -> dict[str, str]:
     return {c.name: c.description for c in spark.catalog.listColumns(table) if c.description}
 
 
-def analyze_columns(spark: SparkSession, tables: Sequence[str]) -> None:
-    """Compute and store table and column statistics for each table."""
-    for table in tables:
-        spark.sql(f"ANALYZE TABLE {quote_name(table)} COMPUTE STATISTICS FOR ALL COLUMNS")
+def run_together(tasks: Sequence, max_workers: int = 8) -> list:
+    """Run independent Spark actions side by side (one driver thread each) and return their results.
+
+    Spark schedules the jobs together; the first error is raised after all have ended.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(max_workers, len(tasks)))) as pool:
+        futures = [pool.submit(task) for task in tasks]
+    return [f.result() for f in futures]
+
+
+def analyze_columns(spark: SparkSession, tables: Sequence[str], max_workers: int = 6) -> None:
+    """Compute and store table and column statistics for each table, all tables at once."""
+    run_together(
+        [lambda t=t: spark.sql(f"ANALYZE TABLE {quote_name(t)} COMPUTE STATISTICS FOR ALL COLUMNS") for t in tables],
+        max_workers,
+    )
 
 
 _ROWS = re.compile(r"(\d+) rows")

@@ -31,6 +31,7 @@ from refinery.catalog.tables import (
     ensure_schema,
     load_tables,
     reset_schema,
+    run_together,
     truncate_reload,
 )
 from refinery.operators.calendar import DEFAULT_END, DEFAULT_START, DIM_DAY_SCHEMA, dim_day
@@ -87,9 +88,11 @@ def full_refresh(
     """
     cat = catalogue or load_catalogue()
     work_root(spark)
-    titles = clean_titles(extracts["anime_titles"], cat, dedupe).checkpoint(eager=True)
-    stats = clean_stats(extracts["title_stats"], cat, dedupe).checkpoint(eager=True)
-    scores = clean_scores(extracts["title_scores"], cat, dedupe).checkpoint(eager=True)
+    titles, stats, scores = run_together([
+        lambda: clean_titles(extracts["anime_titles"], cat, dedupe).checkpoint(eager=True),
+        lambda: clean_stats(extracts["title_stats"], cat, dedupe).checkpoint(eager=True),
+        lambda: clean_scores(extracts["title_scores"], cat, dedupe).checkpoint(eager=True),
+    ])
     tables = assemble_tables(titles, stats, scores, cat, keep=lambda df: df.checkpoint(eager=True))
     resolve_plans(tables)
 
