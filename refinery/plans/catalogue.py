@@ -87,12 +87,44 @@ def load_catalogue(path_or_text: str | None = None) -> Catalogue:
     return Catalogue.from_mapping(load_yaml(str(path_or_text or SPEC_PATH)))
 
 
-def clean_extract(raw: DataFrame, spec: CleanSpec, columns, dedupe: bool = True, keep_order_columns: bool = False) -> DataFrame:
+def _narrowed(raw: DataFrame, spec: CleanSpec, wanted) -> tuple[DataFrame, CleanSpec]:
+    """Keep only the raw columns behind ``wanted`` output columns, plus keys and delivery order.
+
+    The deduplication struct then carries only those columns, and the scan reads only them.
+    """
+    back = {new: old for old, new in spec.rename.items()}
+    needed = {back.get(c, c) for c in [*wanted, *spec.dupe_index]} | set(ORDER)
+    narrowed = raw.select(*[c for c in raw.columns if c in needed])
+    present = {spec.rename.get(c, c) for c in narrowed.columns}
+    reduced = CleanSpec(
+        rename={k: v for k, v in spec.rename.items() if k in narrowed.columns},
+        conversion={k: v for k, v in spec.conversion.items() if k in present},
+        datecols=tuple(c for c in spec.datecols if c in present),
+        dupe_index=spec.dupe_index,
+        keep=spec.keep,
+        schema=spec.schema,
+        tablename=spec.tablename,
+    )
+    return narrowed, reduced
+
+
+def clean_extract(
+    raw: DataFrame,
+    spec: CleanSpec,
+    columns,
+    dedupe: bool = True,
+    keep_order_columns: bool = False,
+    only=None,
+) -> DataFrame:
     """Null missing tokens and NaN, apply the spec's clean, and keep ``columns`` in order.
 
     The delivery-order columns are left untouched by the token rule; they decide which row is
-    last and are dropped unless ``keep_order_columns`` is set.
+    last and are dropped unless ``keep_order_columns`` is set. ``only`` narrows the output to
+    some of ``columns`` (in that order), reading and deduplicating just what they need.
     """
+    if only is not None:
+        raw, spec = _narrowed(raw, spec, only)
+        columns = [c for c in only]
     order = [c for c in ORDER if c in raw.columns]
     normalized = normalize_missing(raw, exclude=order)
     cleaned = clean_table(normalized, spec, ORDER, dedupe=dedupe, keep_order_columns=keep_order_columns)
@@ -100,19 +132,19 @@ def clean_extract(raw: DataFrame, spec: CleanSpec, columns, dedupe: bool = True,
     return project_columns(cleaned, [*columns, *extra])
 
 
-def clean_titles(raw: DataFrame, cat: Catalogue, dedupe: bool = True, keep_order_columns: bool = False) -> DataFrame:
+def clean_titles(raw: DataFrame, cat: Catalogue, dedupe: bool = True, keep_order_columns: bool = False, only=None) -> DataFrame:
     """``all_anime``: tokens nulled, renamed, airing decoded, dates normalised, last row per title."""
-    return clean_extract(raw, cat.titles, TITLE_COLUMNS, dedupe, keep_order_columns)
+    return clean_extract(raw, cat.titles, TITLE_COLUMNS, dedupe, keep_order_columns, only)
 
 
-def clean_stats(raw: DataFrame, cat: Catalogue, dedupe: bool = True, keep_order_columns: bool = False) -> DataFrame:
+def clean_stats(raw: DataFrame, cat: Catalogue, dedupe: bool = True, keep_order_columns: bool = False, only=None) -> DataFrame:
     """``stats``: load date as a date, last delivered row per title; counters as delivered."""
-    return clean_extract(raw, cat.stats, STATS_COLUMNS, dedupe, keep_order_columns)
+    return clean_extract(raw, cat.stats, STATS_COLUMNS, dedupe, keep_order_columns, only)
 
 
-def clean_scores(raw: DataFrame, cat: Catalogue, dedupe: bool = True, keep_order_columns: bool = False) -> DataFrame:
+def clean_scores(raw: DataFrame, cat: Catalogue, dedupe: bool = True, keep_order_columns: bool = False, only=None) -> DataFrame:
     """``scores``: load date as a date, NaN share as null, last delivered cell per title and score."""
-    return clean_extract(raw, cat.scores, SCORES_COLUMNS, dedupe, keep_order_columns)
+    return clean_extract(raw, cat.scores, SCORES_COLUMNS, dedupe, keep_order_columns, only)
 
 
 def votes_table(scores: DataFrame, spec: PivotSpec) -> DataFrame:

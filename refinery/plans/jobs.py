@@ -204,7 +204,8 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned titles projected to a listed subset of columns, in the listed order."""
-    return project(_clean_titles(spark, data_dir), ["anime_id", "load_date", "anime_title", "score"])
+    listed = ["anime_id", "load_date", "anime_title", "score"]
+    return project(_clean_titles(spark, data_dir, only=listed), listed)
 
 
 def stamp_load_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,7 +276,11 @@ def build_wide_pct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_column_precedence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles joined with stats where both carry ``load_date``: the titles' value wins."""
-    joined = join_with_precedence([_clean_titles(spark, data_dir), _clean_stats(spark, data_dir)], ["anime_id"])
+    joined = join_with_precedence(
+        [_clean_titles(spark, data_dir, only=["anime_id", "load_date", "anime_title"]),
+         _clean_stats(spark, data_dir, only=["anime_id", "load_date", "total"])],
+        ["anime_id"],
+    )
     return joined.select("anime_id", "load_date", "anime_title", "total")
 
 
@@ -284,8 +289,8 @@ def join_dropouts(spark: SparkSession, data_dir: str) -> DataFrame:
     cat = load_catalogue()
     presence = key_presence(
         {
-            "in_titles": _clean_titles(spark, data_dir),
-            "in_stats": _clean_stats(spark, data_dir),
+            "in_titles": _clean_titles(spark, data_dir, only=["anime_id"]),
+            "in_stats": _clean_stats(spark, data_dir, only=["anime_id"]),
             "in_votes": votes_table(_clean_scores(spark, data_dir), cat.votes_raw),
         },
         "anime_id",
@@ -322,7 +327,7 @@ def backfill_global(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- calendar
 
 def _calendar_titles(spark, data_dir):
-    return _clean_titles(spark, data_dir)
+    return _clean_titles(spark, data_dir, only=["anime_id", "aired_from", "aired_to"])
 
 
 def date_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -334,19 +339,19 @@ def date_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar attributes of every distinct air date the cleaned titles carry."""
-    dates = _air_dates(_clean_titles(spark, data_dir)).distinct()
+    dates = _air_dates(_calendar_titles(spark, data_dir)).distinct()
     return with_date_attributes(dates, "_date")
 
 
 def day_of_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarter and day of quarter of every distinct start-of-airing date."""
-    dates = _air_dates(_clean_titles(spark, data_dir), ["aired_from"]).distinct()
+    dates = _air_dates(_calendar_titles(spark, data_dir), ["aired_from"]).distinct()
     return with_date_attributes(dates, "_date").select("_date", "quarter", "day_of_quarter")
 
 
 def month_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekday names of the month's first and last day, and its length, for every end-of-airing date."""
-    dates = _air_dates(_clean_titles(spark, data_dir), ["aired_to"]).distinct()
+    dates = _air_dates(_calendar_titles(spark, data_dir), ["aired_to"]).distinct()
     return with_date_attributes(dates, "_date").select(
         "_date", "month_start_day", "month_end_day", "last_day_of_month"
     )
@@ -413,7 +418,7 @@ def titles_by_air_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     The calendar holds one row per day of a fixed range (29,222 rows), a size bound that does
     not grow with the data, so it is broadcast and the titles are never shuffled for the join.
     """
-    titles = _clean_titles(spark, data_dir)
+    titles = _clean_titles(spark, data_dir, only=["anime_id", "aired_from", "airing", "score"])
     calendar = dim_day(spark).select("_date", "_year", "quarter")
     joined = titles.join(F.broadcast(calendar), titles["aired_from"] == calendar["_date"], "inner")
     return joined.groupBy("_year", "quarter").agg(
@@ -482,12 +487,14 @@ def vote_weighted_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each title's published score next to the mean its vote histogram implies."""
     cat = load_catalogue()
     votes = votes_table(_clean_scores(spark, data_dir), cat.votes_raw)
-    return score_against_histogram(votes, _clean_titles(spark, data_dir), SCORE_LABELS, "anime_id", "score")
+    titles = _clean_titles(spark, data_dir, only=["anime_id", "score"])
+    return score_against_histogram(votes, titles, SCORE_LABELS, "anime_id", "score")
 
 
 def titles_by_status_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles, favourites and mean score per stored status and rating."""
-    out = group_summary(_clean_titles(spark, data_dir), ["status", "rating"], "titles", ["favorites"], ["score"])
+    titles = _clean_titles(spark, data_dir, only=["anime_id", "status", "rating", "favorites", "score"])
+    out = group_summary(titles, ["status", "rating"], "titles", ["favorites"], ["score"])
     return out.select("status", "rating", "titles", "favorites", "mean_score")
 
 
@@ -501,7 +508,7 @@ def approx_distinct_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and 90th percentile of title scores per audience rating, estimated."""
-    titles = _clean_titles(spark, data_dir).filter(F.col("score").isNotNull())
+    titles = _clean_titles(spark, data_dir, only=["anime_id", "rating", "score"]).filter(F.col("score").isNotNull())
     return approx_quantiles_by(titles, "rating", "score", [0.5, 0.9]).withColumnRenamed("rows", "titles")
 
 
