@@ -55,6 +55,16 @@ def ensure_schema(spark: SparkSession, schema: str, location: str) -> None:
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quote_name(schema)} LOCATION {_literal(location)}")
 
 
+def write_sorted(df: DataFrame, path: str, column: str, files: int = 8) -> None:
+    """Write ``df`` as Parquet range-partitioned and sorted on ``column``.
+
+    Every file then holds a contiguous, non-decreasing run of ``column`` and no two files'
+    ranges overlap, so Parquet min/max statistics let a lookup of one value skip all files but
+    the one holding it.
+    """
+    df.repartitionByRange(files, column).sortWithinPartitions(column).write.parquet(path)
+
+
 def replace_table(df: DataFrame, name: str) -> None:
     """Replace table ``name`` (definition and rows) with ``df``."""
     df.write.mode("overwrite").format("parquet").saveAsTable(name)

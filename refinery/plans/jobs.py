@@ -20,6 +20,7 @@ from refinery.catalog.tables import (
     run_sql_steps as run_steps,
     table_descriptions,
     truncate_reload,
+    write_sorted,
 )
 from refinery.functions.dates import iso_date
 from refinery.operators.analytics import (
@@ -406,7 +407,7 @@ def truncate_reload_dim_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def sorted_date_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar stored in date order, read back as (day_key, _date)."""
     path = fresh_dir(spark, "calendar")
-    dim_day(spark).repartitionByRange(8, "_date").sortWithinPartitions("_date").write.parquet(path)
+    write_sorted(dim_day(spark), path, "_date")
     stored = spark.read.schema(DIM_DAY_SCHEMA).parquet(path)
     _require_coverage(stored, _calendar_titles(spark, data_dir), DEFAULT_START, DEFAULT_END)
     return stored.select("day_key", "_date")

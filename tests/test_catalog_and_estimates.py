@@ -108,3 +108,20 @@ def test_approximate_quantiles_within_one_percent_of_rank(spark, odd):
             target = math.ceil(p * n)
             ranks = [i + 1 for i, s in enumerate(scores) if s == value]
             assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * n)
+
+
+def test_sorted_layout_gives_disjoint_sorted_files(spark):
+    from refinery.catalog.tables import write_sorted
+
+    path = fresh_dir(spark, "sorted")
+    write_sorted(dim_day(spark), path, "_date", files=6)
+    rows = spark.read.parquet(path).select(F.input_file_name().alias("f"), "_date").collect()
+    by_file = {}
+    for r in rows:
+        by_file.setdefault(r.f, []).append(r._date)
+    assert len(by_file) > 1 and sum(len(v) for v in by_file.values()) == 29222
+    ranges = sorted((min(v), max(v)) for v in by_file.values())
+    for dates in by_file.values():
+        assert dates == sorted(dates)
+    for (_, hi), (lo, _) in zip(ranges, ranges[1:]):
+        assert hi < lo
