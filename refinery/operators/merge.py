@@ -120,6 +120,23 @@ class ChangeLog:
         return latest.filter(~F.col("__deleted")).select(*[qcol(c) for c in self.columns])
 
 
+def stage_by_file(df: DataFrame, file_column: str, path: str) -> Callable[[str], DataFrame]:
+    """Write ``df`` once, partitioned by ``file_column``; return a reader of one file's rows.
+
+    Each later read prunes to that file's partition, so applying N delivery files costs one
+    pass over the extract plus the files themselves, not N passes over the whole extract.
+    """
+    spark = df.sparkSession
+    df.repartition(qcol(file_column)).write.partitionBy(file_column).parquet(path)
+    columns = df.columns
+
+    def rows_of(name: str) -> DataFrame:
+        staged = spark.read.schema(df.schema).parquet(path)
+        return staged.filter(qcol(file_column) == F.lit(name)).select(*[qcol(c) for c in columns])
+
+    return rows_of
+
+
 def apply_deliveries(
     spark: SparkSession,
     deliveries: DataFrame,
@@ -141,10 +158,11 @@ def apply_deliveries(
         files = [r[0] for r in deliveries.select(file_column).distinct().orderBy(file_column).collect()]
     schema = prepare(deliveries.limit(0)).schema
     table = ChangeLog(spark, root, schema, keys)
+    rows_of = stage_by_file(deliveries, file_column, f"{root}/_deliveries")
     version = 0
     for count, name in enumerate(files, start=1):
         version += 1
-        table.write(prepare(deliveries.filter(F.col(file_column) == F.lit(name))), None, version)
+        table.write(prepare(rows_of(name)), None, version)
         if compact_every and count % compact_every == 0:
             version += 1
             table.compact(version)

@@ -49,7 +49,7 @@ from refinery.operators.clean import (
 )
 from refinery.operators.dedupe import drop_repeated, keep_first, keep_last
 from refinery.operators.joins import join_fanout, join_with_precedence, key_presence
-from refinery.operators.merge import ChangeLog, apply_deliveries
+from refinery.operators.merge import ChangeLog, apply_deliveries, stage_by_file
 from refinery.operators.quality import (
     duplicate_keys,
     header_drift,
@@ -572,10 +572,11 @@ def incremental_wide_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         empty["anime_titles"], votes_table(empty["title_scores"], cat.votes_raw), empty["title_stats"], cat.wide
     ).schema
     wide = ChangeLog(spark, f"{root}/wide", wide_schema, ["anime_id"])
+    rows_of = {kind: stage_by_file(raws[kind], "src_file", f"{root}/_deliveries/{kind}") for kind in kinds}
     for version, row in enumerate(files, start=1):
         kind, name = row["kind"], row["src_file"]
         clean, _, id_col = kinds[kind]
-        batch_raw = raws[kind].filter(F.col("src_file") == F.lit(name))
+        batch_raw = rows_of[kind](name)
         tables[kind].write(clean(batch_raw, cat), None, version)
         touched = batch_raw.select(F.col(id_col).alias("anime_id")).filter(F.col("anime_id").isNotNull()).distinct()
         touched = touched.checkpoint(eager=True)
