@@ -674,7 +674,10 @@ def run_sql_steps(spark: SparkSession, data_dir: str) -> DataFrame:
         f"SELECT load_date, count(*) AS titles, sum(total) AS users FROM {view} GROUP BY load_date",
         f"SELECT load_date, titles, users FROM {schema}.stats_by_day",
     ]
-    return run_steps(spark, steps)
+    try:
+        return run_steps(spark, steps)
+    finally:
+        spark.catalog.dropTempView(view)
 
 
 def title_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,8 +50,8 @@ def test_reset_drops_only_the_target_schema(spark, smallest):
     replace_table(spark.range(3), f"{target}.stale")
     replace_table(spark.range(4), f"{other}.kept")
     reset_schema(spark, target, f"{root}/{target}.db")
-    assert [t.name for t in spark.catalog.listTables(target)] == []
-    assert [t.name for t in spark.catalog.listTables(other)] == ["kept"]
+    assert [t.name for t in spark.catalog.listTables(target) if not t.isTemporary] == []
+    assert [t.name for t in spark.catalog.listTables(other) if not t.isTemporary] == ["kept"]
     replace_table(spark.range(2), f"{target}.stale")
     assert spark.table(f"{target}.stale").count() == 2
 
