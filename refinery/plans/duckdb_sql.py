@@ -337,6 +337,15 @@ SELECT anime_id, count(*) AS extracts,
        min(score) AS min_score, max(score) AS max_score, max(score) - min(score) AS score_range
 FROM (SELECT DISTINCT id AS anime_id, src_file, src_line, {_num('score')} AS score FROM anime_titles)
 GROUP BY anime_id HAVING count(*) > 1""",
+    "stats_state_shares": f"""
+SELECT anime_id, total, {", ".join(f"CASE WHEN total IS NOT NULL AND total <> 0 THEN 100.0::DOUBLE * {s} / total END AS {s}_pct" for s in ("watching", "completed", "on_hold", "dropped", "plan_to_watch"))}
+FROM ({STATS_CLEAN})""",
+    "score_extract_timeline": f"""
+SELECT anime_id, {_date('load_date')} AS extract_date, sum(votes)::BIGINT AS votes_total,
+       CASE WHEN sum(votes) <> 0 THEN sum(score * votes)::DOUBLE / sum(votes) END AS vote_mean
+FROM (SELECT DISTINCT anime_id, src_file, src_line, score, votes, load_date FROM title_scores
+      WHERE anime_id IS NOT NULL AND score BETWEEN 1 AND 10 AND votes IS NOT NULL)
+GROUP BY anime_id, extract_date""",
     "run_sql_steps": f"""
 SELECT load_date, count(*) AS titles, sum(total)::BIGINT AS users FROM ({STATS_CLEAN}) GROUP BY load_date""",
     "full_refresh": _COUNTS_DEDUPED,

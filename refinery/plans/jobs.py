@@ -701,3 +701,39 @@ def title_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("score").alias("max_score"),
     )
     return out.filter(F.col("extracts") > 1).withColumn("score_range", F.col("max_score") - F.col("min_score"))
+
+
+def stats_state_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each list state's share of a title's stored total, in percent, from the cleaned stats.
+
+    One row per title of ``stats``: ``total`` and ``<state>_pct`` for the five list states,
+    null when the total is null or zero. Shares need not add up to 100, since totals are
+    stored as delivered.
+    """
+    stats = _clean_stats(spark, data_dir)
+    usable = F.col("total").isNotNull() & (F.col("total") != 0)
+    shares = [F.when(usable, F.lit(100.0) * F.col(s) / F.col("total")).alias(f"{s}_pct") for s in LIST_STATES]
+    return stats.select("anime_id", "total", *shares)
+
+
+def score_extract_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per title and extract day, its histogram's vote total and vote-weighted mean score.
+
+    Over delivered histogram cells (copies counted once) with a title id, a listed score (1 to
+    10) and a vote count, grouped by title and the extract's date (``load_date`` read as a date):
+    ``votes_total`` and ``vote_mean`` (sum of score times votes over votes_total; null when
+    zero), to follow how a title's reception moves between extracts.
+    """
+    cells = _scores(spark, data_dir).filter(
+        F.col("anime_id").isNotNull() & F.col("score").isin(*SCORE_LABELS) & F.col("votes").isNotNull()
+    )
+    distinct = cells.groupBy("anime_id", *ORDER).agg(
+        F.first("score").alias("score"), F.first("votes").alias("votes"), F.first("load_date").alias("load_date")
+    )
+    daily = distinct.groupBy("anime_id", iso_date(F.col("load_date")).alias("extract_date")).agg(
+        F.sum("votes").alias("votes_total"), F.sum(F.col("score") * F.col("votes")).alias("__weighted")
+    )
+    return daily.select(
+        "anime_id", "extract_date", "votes_total",
+        F.when(F.col("votes_total") != 0, F.col("__weighted") / F.col("votes_total")).alias("vote_mean"),
+    )

@@ -15,6 +15,7 @@ LAZY_JOBS = [
     "titles_by_air_quarter", "validate_histograms", "validate_stats_totals", "duplicate_key_report",
     "unlisted_score_report", "late_extract_report", "schema_drift_check", "vote_weighted_mean",
     "titles_by_status_rating", "approx_distinct_titles", "approx_score_quantiles", "title_score_drift",
+    "stats_state_shares", "score_extract_timeline",
 ]
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 # The global back-fill carries values across segments in one window over the segments table,
