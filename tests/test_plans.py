@@ -36,3 +36,36 @@ def test_plan_stays_in_the_jvm_and_partitioned(spark, smallest, name):
     assert not any(node in text for node in PYTHON_NODES), name
     if name not in SINGLE_PARTITION_ALLOWED:
         assert "SinglePartition" not in text, name
+
+
+@pytest.mark.parametrize("name, partial", [
+    ("dedupe_keep_last", "partial_max"),
+    ("dedupe_keep_first", "partial_min"),
+    ("dedupe_drop_repeated", "partial_count"),
+    ("pivot_mean", "partial_avg"),
+    ("join_three_fanout", "partial_count"),
+])
+def test_hot_keys_are_reduced_before_the_shuffle(spark, smallest, name, partial):
+    text = plan_text(getattr(jobs, name)(spark, smallest))
+    physical = text.split("== Physical Plan ==")[-1]
+    assert partial in physical, name
+    first_partial = physical.index(partial)
+    assert "Exchange" in physical[first_partial:], name
+
+
+def test_keep_last_with_a_key_holding_a_third_of_rows(spark):
+    from pyspark.sql import functions as F
+
+    from refinery.operators.dedupe import keep_last
+
+    df = spark.range(30000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(7777)).otherwise(F.col("id")).alias("k"),
+        (F.col("id") % 5).cast("string").alias("src_file"),
+        F.col("id").alias("src_line"),
+    )
+    out = {r.k: (r.src_file, r.src_line) for r in keep_last(df, ["k"], ["src_file", "src_line"]).collect()}
+    want = {}
+    for i in range(30000):
+        k = 7777 if i % 3 == 0 else i
+        want[k] = max(want.get(k, ("", -1)), (str(i % 5), i))
+    assert out == want
