@@ -45,34 +45,43 @@ class ChangeLog:
         self.schema = schema
         self.keys = list(keys)
         self.columns = [f.name for f in schema.fields]
+        self._known: list[tuple[int, bool]] | None = None
 
     def _version_path(self, version: int) -> str:
         return f"{self.root}/v={version:012d}"
 
-    def _commits(self, before: int | None) -> DataFrame | None:
-        try:
-            log = self.spark.read.schema("version long, base boolean").parquet(f"{self.root}/_commits")
-        except AnalysisException:
-            return None
-        return log if before is None else log.filter(F.col("version") < before)
+    def _commits(self) -> list[tuple[int, bool]]:
+        """Committed (version, is_base) pairs: read from storage once, then kept up to date here.
+
+        The log has one small row per committed batch; a new instance (a restart) starts from
+        what storage holds.
+        """
+        if self._known is None:
+            try:
+                rows = self.spark.read.schema("version long, base boolean").parquet(f"{self.root}/_commits").collect()
+            except AnalysisException:
+                rows = []
+            self._known = [(r["version"], bool(r["base"])) for r in rows]
+        return self._known
+
+    def _span(self, before: int | None) -> tuple[list[int], int | None]:
+        """Committed versions (below ``before``) from the newest base on, and that base."""
+        log = [(v, b) for v, b in self._commits() if before is None or v < before]
+        bases = [v for v, b in log if b]
+        base = max(bases) if bases else None
+        return sorted({v for v, _ in log if base is None or v >= base}), base
 
     def committed(self, before: int | None = None) -> int | None:
         """The newest committed version (below ``before``), or None."""
-        log = self._commits(before)
-        return None if log is None else log.agg(F.max("version")).first()[0]
-
-    def _span(self, before: int | None) -> tuple[int | None, int | None]:
-        """(newest committed version, newest committed base version at or below it)."""
-        log = self._commits(before)
-        if log is None:
-            return None, None
-        row = log.agg(F.max("version"), F.max(F.when(F.col("base"), F.col("version")))).first()
-        return row[0], row[1]
+        versions, _ = self._span(before)
+        return versions[-1] if versions else None
 
     def _commit(self, version: int, base: bool) -> None:
-        self.spark.createDataFrame([(version, base)], "version long, base boolean").write.mode("append").parquet(
-            f"{self.root}/_commits"
+        marker = self.spark.range(1).select(
+            F.lit(version).cast("long").alias("version"), F.lit(base).cast("boolean").alias("base")
         )
+        marker.write.mode("append").parquet(f"{self.root}/_commits")
+        self._commits().append((version, base))
 
     def write(self, upserts: DataFrame, deleted_keys: DataFrame | None, version: int) -> None:
         rows = upserts.select(*[qcol(c) for c in self.columns]).withColumn("__deleted", F.lit(False))
@@ -102,18 +111,15 @@ class ChangeLog:
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The table as of the newest committed version (below ``before``), optionally only the
         keys in ``only`` (a frame of key columns; nulls match nulls)."""
-        newest, base = self._span(before)
-        if newest is None:
+        wanted, _ = self._span(before)
+        if not wanted:
             return self.spark.createDataFrame([], self.schema)
-        # Only committed versions from the newest base on; the commit log has one row per
-        # version, so it is broadcast.
-        versions = self._commits(before).filter(F.col("version") >= F.lit(base if base is not None else -1))
-        versions = versions.select(F.col("version").alias("__version")).distinct()
+        # Only committed versions from the newest base on; the filter reaches the Parquet scan.
         log_schema = T.StructType(self.schema.fields + [T.StructField("__deleted", T.BooleanType()),
                                                         T.StructField("__version", T.LongType())])
         log = self.spark.read.schema(log_schema).parquet(f"{self.root}/v=*").select(
             *[qcol(f.name) for f in log_schema.fields]
-        ).join(F.broadcast(versions), "__version", "left_semi")
+        ).filter(F.col("__version").isin(wanted))
         if only is not None:
             log = join_null_safe(log, only.distinct(), only.columns, "left_semi")
         latest = keep_last(log, self.keys, ["__version"])
