@@ -46,10 +46,12 @@ def _extreme_row(df: DataFrame, keys: Sequence[str], order: Sequence[str], pick)
     else:
         by = F.struct(*[qcol(c) for c in order])
         best = (F.max_by if pick is F.max else F.min_by)(_row_struct(df, order), by)
+    # Keys come from the grouping, not the struct, so the result stays hash-partitioned on them
+    # and a later join or aggregate on the same keys needs no further shuffle.
     return (
         df.groupBy(*[qcol(k) for k in keys])
         .agg(best.alias("__row"))
-        .select(*[F.col("__row")[c].alias(c) for c in df.columns])
+        .select(*[qcol(c) if c in keys else F.col("__row")[c].alias(c) for c in df.columns])
     )
 
 
@@ -69,7 +71,7 @@ def drop_repeated(df: DataFrame, keys: Sequence[str]) -> DataFrame:
         df.groupBy(*[qcol(k) for k in keys])
         .agg(F.count(F.lit(1)).alias("__n"), F.first(F.struct(*[qcol(c) for c in df.columns])).alias("__row"))
         .filter(F.col("__n") == 1)
-        .select(*[F.col("__row")[c].alias(c) for c in df.columns])
+        .select(*[qcol(c) if c in keys else F.col("__row")[c].alias(c) for c in df.columns])
     )
 
 

@@ -69,3 +69,22 @@ def test_keep_last_with_a_key_holding_a_third_of_rows(spark):
         k = 7777 if i % 3 == 0 else i
         want[k] = max(want.get(k, ("", -1)), (str(i % 5), i))
     assert out == want
+
+
+def test_wide_joins_reuse_the_aggregates_partitioning(spark, smallest):
+    """Without broadcasts, as on large inputs, the wide table shuffles once per aggregate only:
+    the cleaned titles, the cleaned cells, the histogram pivot and the cleaned stats; the two
+    sort-merge joins on the title id add no exchange of their own."""
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            jobs._wide(spark, smallest, pct=False).explain()
+        text = buf.getvalue()
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    assert text.count("SortMergeJoin") == 2
+    assert text.count("Exchange hashpartitioning") == 4
