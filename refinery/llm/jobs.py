@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from refinery.llm.exact_duplicates import exact_duplicates
+from refinery.llm.mixing import planned_mixture
 from refinery.llm.near_duplicates import near_duplicates
+from refinery.llm.packing import packed_documents
 from refinery.llm.staging import read_table
+from refinery.llm.token_ids import tokenizer_file
 
 
 def find_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,3 +21,24 @@ def find_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its SimHash fingerprint and its group of near copies."""
     return near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many of its words the mixture of all sources takes."""
+    mixture = planned_mixture(read_table(spark, data_dir, "documents"))
+    return mixture.select(
+        "doc_id",
+        "mixture.size",
+        "mixture.source_size",
+        "mixture.target",
+        (F.col("mixture.size") * F.size("mixture.shards")).alias("taken"),
+        "mixture.shards",
+    )
+
+
+def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per piece of a document, its place in the packed sequences and a checksum of its ids."""
+    pieces = packed_documents(
+        read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json")
+    )
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
