@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.llm.exact_duplicates import exact_duplicates
+from refinery.llm.languages import trained_field, with_language
 from refinery.llm.mixing import planned_mixture
 from refinery.llm.near_duplicates import near_duplicates
 from refinery.llm.packing import packed_documents
@@ -42,3 +43,19 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json")
     )
     return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def _held_out(parts: int, remainder: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == remainder
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its language as predicted from three quarters of the labelled ones."""
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", _held_out(4, 2))
+    field = trained_field(docs.where("not held_out"))
+    return with_language(docs, field).select(
+        "doc_id",
+        "held_out",
+        F.col("language.language").alias("lang_pred"),
+        "language.score",
+    )

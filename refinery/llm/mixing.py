@@ -78,7 +78,10 @@ def planned_mixture(
     return found.join(
         drawn,
         F.col(f"doc.`{source_col}`").eqNullSafe(F.col("of_source")) & (F.col("b") == F.col("of_block")),
-    ).select("doc.*", F.struct("size", "source_size", "target", "shards").alias("mixture"))
+    ).select(
+        *(f"doc.`{name}`" for name in docs.columns if name != "mixture"),
+        F.struct("size", "source_size", "target", "shards").alias("mixture"),
+    )
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
@@ -88,9 +91,13 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     hash of the id. Takes the options of :func:`planned_mixture`.
     """
     options = {"seed": 17, "id_col": "doc_id"} | options
-    planned = planned_mixture(docs, **options)
-    taken = planned.select(
-        F.struct(*docs.columns).alias("doc"), F.posexplode("mixture.shards").alias("time", "shard")
+    id_col, text_col, source_col = (
+        options.get(name, default)
+        for name, default in (("id_col", "doc_id"), ("text_col", "text"), ("source_col", "source"))
+    )
+    rows = docs.select(F.struct(*docs.columns).alias("row"), *{id_col, text_col, source_col})
+    taken = planned_mixture(rows, **options).select(
+        F.col("row").alias("doc"), F.posexplode("mixture.shards").alias("time", "shard")
     )
     order = F.xxhash64(F.lit(options["seed"]), "shard", "time", F.col(f"doc.`{options['id_col']}`"))
     return (
