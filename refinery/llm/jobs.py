@@ -6,13 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.llm.exact_duplicates import exact_duplicates
+from refinery.llm.id_files import read_id_files, write_id_files
 from refinery.llm.languages import trained_field, with_language
 from refinery.llm.mixing import planned_mixture
 from refinery.llm.near_duplicates import near_duplicates
 from refinery.llm.packing import packed_documents
+from refinery.llm.personal_data import FORMS, personal_data, span_list
 from refinery.llm.staging import read_table
 from refinery.llm.token_ids import tokenizer_file
 
+from refinery.session import fresh_dir
+
 
 def find_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the equal document that stays."""
@@ -59,3 +63,25 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("language.language").alias("lang_pred"),
         "language.score",
     )
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the number of identifiers of each known form and the places of all found."""
+    found = personal_data(read_table(spark, data_dir, "documents"))
+    counts = [
+        F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{name}")
+        for kind, name in enumerate(FORMS)
+    ]
+    return found.select(
+        "doc_id",
+        *counts,
+        F.sha2(span_list("known"), 256).alias("base_sha256"),
+        span_list("spans").alias("spans"),
+    )
+
+
+def write_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its place among all token ids and their checksum, read back from the id files."""
+    path = fresh_dir(spark, "token-ids")
+    write_id_files(read_table(spark, data_dir, "documents"), path, tokenizer_file("word_bpe_49k.json"))
+    return read_id_files(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")

@@ -5,6 +5,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from refinery.llm.id_coder import ChecksumError, decode_blocks, encode_blocks
+from refinery.llm.id_files import read_id_files, write_id_files
 from refinery.llm.packing import packed_documents
 from refinery.llm.token_ids import WordEncoder, tokenizer_file
 
@@ -61,3 +63,37 @@ def test_packed_pieces_hold_every_id_once(made_documents):
 
 def test_packing_an_empty_table(made_documents):
     assert packed_documents(made_documents([]), tokenizer_file("byte_bpe_50k.json")).count() == 0
+
+
+def test_id_files_return_every_id(spark, made_documents, tmp_path):
+    rows = [(i * 7 % 12, text) for i, text in enumerate(ODD_TEXTS)] + [(5, "again"), (None, "x")]
+    path, whole = tokenizer_file("word_bpe_49k.json"), Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    write_id_files(made_documents(rows, extra=True), f"{tmp_path}/ids", path)
+    found = sorted(read_id_files(spark, f"{tmp_path}/ids").collect(), key=lambda r: r.start)
+    assert [r.doc_id for r in found] == sorted((r[0] for r in rows), key=lambda i: -1 if i is None else i)
+    expected = sorted((str(i), whole.encode(t or "", add_special_tokens=False).ids + [1]) for i, t in rows)
+    assert sorted((str(r.doc_id), np.frombuffer(r.ids, "<u4").tolist()) for r in found) == expected
+    assert [r.start for r in found] == np.cumsum([0] + [r.n_tokens for r in found])[:-1].tolist()
+
+
+def test_id_files_of_an_empty_table(spark, made_documents, tmp_path):
+    write_id_files(made_documents([]), f"{tmp_path}/none", tokenizer_file("word_bpe_49k.json"))
+    assert read_id_files(spark, f"{tmp_path}/none").count() == 0
+
+
+@pytest.mark.parametrize("count", [1, 4096, 4097, 30_000])
+def test_coded_blocks_round_trip(count):
+    rng = np.random.default_rng(count)
+    for ids in (rng.integers(0, 1 << 32, count), rng.zipf(1.4, count) % 49_408, np.zeros(count)):
+        assert (decode_blocks(encode_blocks(ids), count) == ids).all()
+
+
+def test_blocks_are_checked_and_stand_alone():
+    ids = np.random.default_rng(0).zipf(1.4, 9000) % 49_408
+    blocks = encode_blocks(ids)
+    assert (decode_blocks(blocks[1:2], 4096) == ids[4096:8192]).all()
+    assert sum(map(len, blocks)) < 1.5 * len(ids)
+    damaged = bytearray(blocks[1])
+    damaged[40] ^= 1
+    with pytest.raises(ChecksumError):
+        decode_blocks([blocks[0], bytes(damaged), blocks[2]], len(ids))
