@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from refinery.llm.exact_duplicates import exact_duplicates
 from refinery.llm.id_files import read_id_files, write_id_files
+from refinery.llm.inner_product_search import largest_products
 from refinery.llm.languages import trained_field, with_language
 from refinery.llm.mixing import planned_mixture
 from refinery.llm.near_duplicates import near_duplicates
@@ -85,3 +86,9 @@ def write_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     path = fresh_dir(spark, "token-ids")
     write_id_files(read_table(spark, data_dir, "documents"), path, tokenizer_file("word_bpe_49k.json"))
     return read_id_files(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the largest inner products."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return largest_products(vectors, F.col("vec_id") % 50 == 0)
