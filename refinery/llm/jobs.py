@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from refinery.llm.exact_duplicates import exact_duplicates
 from refinery.llm.id_files import read_id_files, write_id_files
 from refinery.llm.inner_product_search import largest_products
+from refinery.llm.language_model import scored_documents, trained_model, word_counts
 from refinery.llm.languages import trained_field, with_language
 from refinery.llm.mixing import planned_mixture
 from refinery.llm.near_duplicates import near_duplicates
 from refinery.llm.packing import packed_documents
 from refinery.llm.personal_data import FORMS, personal_data, span_list
-from refinery.llm.staging import read_table
+from refinery.llm.staging import read_table, staged
 from refinery.llm.token_ids import tokenizer_file
 
 from refinery.session import fresh_dir
@@ -92,3 +93,12 @@ def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the largest inner products."""
     vectors = read_table(spark, data_dir, "embeddings")
     return largest_products(vectors, F.col("vec_id") % 50 == 0)
+
+
+def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its log10 probability under a model that four fifths of the documents taught."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", _held_out(5, 1).alias("held_out"))
+    training = docs.where("not held_out")
+    counts = staged(word_counts(training), "word-counts")
+    scored = scored_documents(docs, counts, trained_model(training, counts))
+    return scored.select("doc_id", "held_out", "likelihood.*")
