@@ -91,7 +91,8 @@ class Vocabulary:
         self.rare_total = self.total - int(self.counts.sum())
         self.rare_scale = self.rare_total + 0.5 * (self.distinct - len(self.words) + 1)
         mass = np.bincount(self.classes, np.append(self.counts, self.rare_scale), self.rare_class + 1)
-        self.class_share = np.log(np.maximum(mass, 0.5) / mass.sum())
+        #: Classes without words keep next to no probability.
+        self.class_share = np.log(np.maximum(mass / mass.sum(), 1e-13))
         #: Log-probability within its class of each held word; rare words are added up elsewhere.
         self.within = np.append(np.log(self.counts / mass[self.classes[:-1]]), 0.0)
         self.bounds = np.searchsorted(self.classes[: self.outputs], np.arange(OUTPUT_CLASSES + 1))
@@ -267,23 +268,38 @@ def trained_model(
     """A model of the texts in ``docs``, whose :func:`word_counts` are ``counts``.
 
     The counts cover all texts. The network's weights are fitted to a bounded sample: the first
-    ``training_chars`` characters of ``training_texts`` texts, drawn by a hash of their ids.
+    ``training_chars`` characters of about ``training_texts`` texts, drawn by a hash of their ids.
     """
     size = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    frequent = counts.where("count > 1").orderBy(F.desc("count"), "word").limit(HELD_WORDS).collect()
+    frequent = counts.where(F.col("count") >= _least_count(counts)).collect()
+    frequent.sort(key=lambda row: (-row["count"], row.word))
     words = [bytes(row.word) for row in frequent]
     vocabulary = Vocabulary(words, np.array([row["count"] for row in frequent], np.float64), *size)
     model = RecurrentModel(vocabulary)
-    sample = docs.select(
-        F.col(id_col).alias("id"), F.substring(text_or_empty(text_col), 1, training_chars).alias("text")
+    share = training_texts / max(docs.count(), 1)
+    sample = (
+        docs.where(uniform(F.lit("model"), F.col(id_col)) < share)
+        .select(F.substring(text_or_empty(text_col), 1, training_chars).alias("text"))
+        .limit(2 * training_texts)
     )
-    sample = sample.orderBy(uniform(F.lit("model"), F.col("id")), "id").limit(training_texts)
     numbers = dict(zip(words, range(len(words))))
     texts = [words_of(row.text.encode()) for row in sample.collect()]
     model.fit([np.array([numbers.get(w, len(words)) for w in text]) for text in texts])
     return model
 
 
+def _least_count(counts: DataFrame) -> int:
+    """The count from which on words are held one by one: two, or what leaves few enough."""
+    held, least = 0, None
+    sizes = counts.where("count > 1").groupBy("count").agg(F.count("*").alias("words"))
+    for row in sizes.orderBy(F.desc("count")).toLocalIterator():
+        held += row.words
+        if held > HELD_WORDS:
+            break
+        least = row["count"]
+    return least or 1 << 62
+
+
 def scored_documents(
     docs: DataFrame, counts: DataFrame, model: RecurrentModel, text_col: str = "text"
 ) -> DataFrame:

@@ -199,7 +199,7 @@ def trained_field(
 ) -> LanguageField:
     """Fit a field to a bounded sample of labelled texts, all languages alike.
 
-    At most ``training_texts`` rows take part, each with ``training_chars`` characters at most.
+    About ``training_texts`` rows take part, each with ``training_chars`` characters at most.
     Rows without a text or a language teach nothing.
     """
     labelled = docs.select(
@@ -211,8 +211,8 @@ def trained_field(
     if not sizes:
         return LanguageField([], np.empty(0, np.uint64))
     size = F.create_map(*(F.lit(x) for pair in sizes.items() for x in pair))[F.col("language")]
-    sample = labelled.orderBy(uniform(F.lit("sample"), F.col("id")) * size, "id").limit(training_texts)
-    rows = sample.select("text", "language").collect()
+    chosen = uniform(F.lit("sample"), F.col("id")) * size < training_texts / len(sizes)
+    rows = labelled.where(chosen).select("text", "language").limit(2 * training_texts).collect()
     return LanguageField.trained([r.text.encode() for r in rows], [r.language for r in rows])
 
 
