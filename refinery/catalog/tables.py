@@ -171,12 +171,23 @@ def run_together(tasks: Sequence, max_workers: int = 8) -> list:
     return [f.result() for f in futures]
 
 
+DISTINCT_ERROR = "spark.sql.statistics.ndv.maxError"
+
+
 def analyze_columns(spark: SparkSession, tables: Sequence[str], max_workers: int = 6) -> None:
-    """Compute and store table and column statistics for each table, all tables at once."""
-    run_together(
-        [lambda t=t: spark.sql(f"ANALYZE TABLE {quote_name(t)} COMPUTE STATISTICS FOR ALL COLUMNS") for t in tables],
-        max_workers,
-    )
+    """Compute and store table and column statistics for each table, all tables at once.
+
+    Distinct counts are estimates with a standard error of one percent.
+    """
+    before = spark.conf.get(DISTINCT_ERROR)
+    spark.conf.set(DISTINCT_ERROR, "0.01")
+    try:
+        run_together(
+            [lambda t=t: spark.sql(f"ANALYZE TABLE {quote_name(t)} COMPUTE STATISTICS FOR ALL COLUMNS") for t in tables],
+            max_workers,
+        )
+    finally:
+        spark.conf.set(DISTINCT_ERROR, before)
 
 
 _ROWS = re.compile(r"(\d+) rows")

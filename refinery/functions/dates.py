@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # 'YYYY-MM-DD', alone or followed by a space or 'T', 'HH:MM:SS' and an optional offset or 'Z'.
-ISO_DATE_TEXT = r"^(\d{4}-\d{2}-\d{2})(?:[ T]\d{2}:\d{2}:\d{2}(?:Z|[+-]\d{2}:\d{2})?)?$"
+ISO_DATE_TEXT = r"^(\d{4}-\d{2}-\d{2})(?:[ T]\d{2}:\d{2}:\d{2}(?:Z|[+-]\d{2}:\d{2})?)?\z"
 
 # English names are padded with blanks to the longest name, 'September' and 'Wednesday'.
 NAME_WIDTH = 9

@@ -102,7 +102,8 @@ class ChangeLog:
         Older versions are left in place (a reader that started before still sees them) but no
         longer read, so a read costs the table's size plus the changes since the last base.
         """
-        current = self.read()
+        # A replay of this version must not read what it is about to replace.
+        current = self.read(before=version)
         current.withColumn("__deleted", F.lit(False)).withColumn("__version", F.lit(version).cast("long")).write.mode(
             "overwrite"
         ).parquet(self._version_path(version))

@@ -15,6 +15,7 @@ Every table is a lazy plan over the extracts; nothing runs until a caller writes
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping
 from dataclasses import dataclass
 from pathlib import Path
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame
 from refinery.operators.clean import normalize_missing, project_columns
 from refinery.operators.joins import join_with_precedence
 from refinery.operators.reshape import histogram_table
-from refinery.spec import CleanSpec, JoinSpec, PivotSpec, _check_keys, clean_table, load_yaml
+from refinery.spec import CleanSpec, check_keys, clean_table, load_yaml
 
 SPEC_PATH = Path(__file__).with_name("catalogue.yml")
 ORDER = ("src_file", "src_line")
@@ -43,48 +44,68 @@ TABLE_ORDER = (
     "all_anime", "stats", "scores", "anime_votes_raw", "anime_votes_pct",
     "anime_stats_and_scores_raw", "anime_stats_and_scores_pct",
 )
+#: What each of these tables is to a catalogue spec, in the same order.
+TABLE_ROLES = ("titles", "stats", "scores", "votes", "shares", "wide_votes", "wide_shares")
+KINDS = ("titles", "stats", "scores")
 CALENDAR_TABLE = "dim_day"
 
 
+@dataclass(frozen=True)
+class Histogram:
+    """One histogram table: the mean of ``value`` per title and score bucket."""
+
+    value: str
+    buckets: tuple[int, ...]
+    load_date: dt.date
+
+
 @dataclass(frozen=True)
 class Catalogue:
+    """What a refresh publishes: cleaning steps per extract, the histograms, and all names."""
+
+    schema: str
+    tables: Mapping[str, str]
     titles: CleanSpec
     stats: CleanSpec
     scores: CleanSpec
-    votes_raw: PivotSpec
-    votes_pct: PivotSpec
-    wide: JoinSpec
-    wide_raw_table: str
-    wide_pct_table: str
-    schema: str
-
-    @classmethod
-    def from_mapping(cls, m: Mapping[str, Any]) -> Catalogue:
-        _check_keys(
-            "catalogue",
-            m,
-            ("raw-data-loc", "all-anime", "anime-stats", "anime-scores", "anime-votes-raw", "anime-votes-pct",
-             "anime-stats-scores-raw", "anime-stats-scores-pct", "anime-stats-scores"),
-        )
-        for key in ("anime-stats-scores-raw", "anime-stats-scores-pct"):
-            _check_keys(key, m[key], ("schema", "tablename"))
-        titles = CleanSpec.from_mapping("all-anime", m["all-anime"])
-        return cls(
-            titles=titles,
-            stats=CleanSpec.from_mapping("anime-stats", m["anime-stats"]),
-            scores=CleanSpec.from_mapping("anime-scores", m["anime-scores"]),
-            votes_raw=PivotSpec.from_mapping("anime-votes-raw", m["anime-votes-raw"]),
-            votes_pct=PivotSpec.from_mapping("anime-votes-pct", m["anime-votes-pct"]),
-            wide=JoinSpec.from_mapping("anime-stats-scores", m["anime-stats-scores"]),
-            wide_raw_table=m["anime-stats-scores-raw"]["tablename"],
-            wide_pct_table=m["anime-stats-scores-pct"]["tablename"],
-            schema=titles.schema or "anime",
-        )
+    votes: Histogram
+    shares: Histogram
+    wide_columns: tuple[str, ...]
+    sources: Mapping[str, str]
+
+    def table_names(self) -> dict[str, str]:
+        """This catalogue's name for each table, keyed by the packaged catalogue's name."""
+        return dict(zip(TABLE_ORDER, (self.tables[role] for role in TABLE_ROLES), strict=True))
+
+
+def catalogue_from(spec: Mapping[str, Any]) -> Catalogue:
+    """Validate a spec of the form that ``catalogue.yml`` shows; fails on any unknown or missing key."""
+    required = ("schema", "tables", "buckets", "histogram_date", "clean")
+    check_keys("catalogue", spec, (*required, "sources", "wide_columns"))
+    check_keys("tables", spec["tables"], TABLE_ROLES)
+    check_keys("clean", spec["clean"], KINDS)
+    check_keys("buckets", spec["buckets"], ("lowest", "highest"))
+    check_keys("sources", spec.get("sources") or {}, KINDS)
+    missing = [r for r in TABLE_ROLES if r not in spec["tables"]] + [k for k in KINDS if k not in spec["clean"]]
+    if missing:
+        raise ValueError(f"the catalogue spec names no {', '.join(missing)}")
+    buckets = tuple(range(spec["buckets"]["lowest"], spec["buckets"]["highest"] + 1))
+    load_date = dt.date.fromisoformat(str(spec["histogram_date"]))
+    every = dict.fromkeys(("anime_id", "load_date", *TITLE_COLUMNS, *STATS_COLUMNS))
+    return Catalogue(
+        schema=spec["schema"],
+        tables=dict(spec["tables"]),
+        **{kind: CleanSpec.from_mapping(kind, spec["clean"][kind]) for kind in KINDS},
+        votes=Histogram("votes", buckets, load_date),
+        shares=Histogram("percentage", buckets, load_date),
+        wide_columns=(*(spec.get("wide_columns") or every), *map(str, buckets)),
+        sources=dict(spec.get("sources") or {}),
+    )
 
 
 def load_catalogue(path_or_text: str | None = None) -> Catalogue:
     """The catalogue spec from YAML (default: the packaged ``catalogue.yml``), validated."""
-    return Catalogue.from_mapping(load_yaml(str(path_or_text or SPEC_PATH)))
+    return catalogue_from(load_yaml(str(path_or_text or SPEC_PATH)))
 
 
 def _narrowed(raw: DataFrame, spec: CleanSpec, wanted) -> tuple[DataFrame, CleanSpec]:
@@ -98,12 +119,10 @@ def _narrowed(raw: DataFrame, spec: CleanSpec, wanted) -> tuple[DataFrame, Clean
     present = {spec.rename.get(c, c) for c in narrowed.columns}
     reduced = CleanSpec(
         rename={k: v for k, v in spec.rename.items() if k in narrowed.columns},
-        conversion={k: v for k, v in spec.conversion.items() if k in present},
+        values={k: v for k, v in spec.values.items() if k in present},
         datecols=tuple(c for c in spec.datecols if c in present),
         dupe_index=spec.dupe_index,
         keep=spec.keep,
-        schema=spec.schema,
-        tablename=spec.tablename,
     )
     return narrowed, reduced
 
@@ -147,17 +166,18 @@ def clean_scores(raw: DataFrame, cat: Catalogue, dedupe: bool = True, keep_order
     return clean_extract(raw, cat.scores, SCORES_COLUMNS, dedupe, keep_order_columns, only)
 
 
-def votes_table(scores: DataFrame, spec: PivotSpec) -> DataFrame:
-    """A histogram table: one row per title, mean ``spec.values`` per score label, stamped load date."""
+def votes_table(scores: DataFrame, histogram: Histogram) -> DataFrame:
+    """A histogram table: one row per title, a mean value per score bucket, stamped load date."""
+    buckets = histogram.buckets
     return histogram_table(
-        scores, spec.index, spec.pivot_on, spec.values, spec.labels, "load_date", spec.load_date, spec.columns
+        scores, "anime_id", "score", histogram.value, buckets, "load_date", histogram.load_date,
+        ("anime_id", "load_date", *buckets),
     )
 
 
-def wide_table(titles: DataFrame, votes: DataFrame, stats: DataFrame, spec: JoinSpec) -> DataFrame:
-    """Titles, a histogram table and list-status counts inner-joined on the key; titles' columns win."""
-    joined = join_with_precedence([titles, votes, stats], [spec.primarykey], "inner")
-    return project_columns(joined, spec.columns)
+def wide_table(titles: DataFrame, votes: DataFrame, stats: DataFrame, cat: Catalogue) -> DataFrame:
+    """Titles, a histogram table and list-status counts inner-joined on the title; titles' columns win."""
+    return project_columns(join_with_precedence([titles, votes, stats], ["anime_id"], "inner"), cat.wide_columns)
 
 
 def build_tables(extracts: Mapping[str, DataFrame], cat: Catalogue, dedupe: bool = True) -> dict[str, DataFrame]:
@@ -176,19 +196,19 @@ def assemble_tables(
     ``keep``, when given, is applied to each histogram table before the wide tables use it
     (for example ``DataFrame.checkpoint``), so each pivot is computed once, not twice.
     """
-    votes_raw = votes_table(scores, cat.votes_raw)
-    votes_pct = votes_table(scores, cat.votes_pct)
+    votes, shares = votes_table(scores, cat.votes), votes_table(scores, cat.shares)
     if keep is not None:
-        votes_raw, votes_pct = keep(votes_raw), keep(votes_pct)
-    return {
-        cat.titles.tablename or "all_anime": titles,
-        cat.stats.tablename or "stats": stats,
-        cat.scores.tablename or "scores": scores,
-        cat.votes_raw.tablename or "anime_votes_raw": votes_raw,
-        cat.votes_pct.tablename or "anime_votes_pct": votes_pct,
-        cat.wide_raw_table: wide_table(titles, votes_raw, stats, cat.wide),
-        cat.wide_pct_table: wide_table(titles, votes_pct, stats, cat.wide),
+        votes, shares = keep(votes), keep(shares)
+    by_role = {
+        "titles": titles,
+        "stats": stats,
+        "scores": scores,
+        "votes": votes,
+        "shares": shares,
+        "wide_votes": wide_table(titles, votes, stats, cat),
+        "wide_shares": wide_table(titles, shares, stats, cat),
     }
+    return {cat.tables[role]: table for role, table in by_role.items()}
 
 
 # Descriptions attached to the published tables after loading, in this library's own words.

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -117,11 +119,12 @@ def _clean_scores(spark, d, **kw):
     return clean_scores(_scores(spark, d), load_catalogue(), **kw)
 
 
-def _publish(spark: SparkSession, table: str, df: DataFrame) -> DataFrame:
-    """Replace ``table`` in a fresh schema with ``df`` and return the table read back."""
+def _publish(spark: SparkSession, table: str, df: DataFrame, beside: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    """Write ``df`` as ``table`` in a fresh schema, with any tables ``beside`` it, and read it back."""
     schema = unique_name("published")
     ensure_schema(spark, schema, schema_location(fresh_dir(spark, "warehouse"), schema))
-    replace_table(df, f"{schema}.{table}")
+    for name, content in {table: df, **(beside or {})}.items():
+        replace_table(content, f"{schema}.{name}")
     return spark.table(f"{schema}.{table}")
 
 
@@ -192,7 +195,7 @@ def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Present but undecodable dates and airing flags, written as a side table and read back."""
+    """Present but undecodable dates and airing flags, written beside the cleaned titles and read back."""
     bad = quarantine_values(
         _titles(spark, data_dir),
         DATE_TEXT_COLUMNS,
@@ -200,7 +203,7 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         row_keys=ORDER,
         carry=("id",),
     ).select("src_file", "src_line", "column_name", "id", "reason", "raw_value")
-    return _publish(spark, "all_anime_quarantine", bad)
+    return _publish(spark, "all_anime_quarantine", bad, {"all_anime": _clean_titles(spark, data_dir)})
 
 
 def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,7 +216,7 @@ def stamp_load_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each title with histogram cells, stamped with the spec's constant load date."""
     cat = load_catalogue()
     ids = _scores(spark, data_dir).select("anime_id").filter(F.col("anime_id").isNotNull()).distinct()
-    return stamp_constant(ids, "load_date", cat.votes_raw.load_date)
+    return stamp_constant(ids, "load_date", cat.votes.load_date)
 
 
 # ---------------------------------------------------------------- deduplication
@@ -248,21 +251,21 @@ def pivot_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_votes_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish ``anime_votes_raw``: mean vote counts per title and score, from cleaned cells."""
     cat = load_catalogue()
-    return _publish(spark, "anime_votes_raw", votes_table(_clean_scores(spark, data_dir), cat.votes_raw))
+    return _publish(spark, "anime_votes_raw", votes_table(_clean_scores(spark, data_dir), cat.votes))
 
 
 def build_votes_pct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish ``anime_votes_pct``: mean vote shares per title and score, from cleaned cells."""
     cat = load_catalogue()
-    return _publish(spark, "anime_votes_pct", votes_table(_clean_scores(spark, data_dir), cat.votes_pct))
+    return _publish(spark, "anime_votes_pct", votes_table(_clean_scores(spark, data_dir), cat.shares))
 
 
 def _wide(spark, data_dir, pct: bool) -> DataFrame:
     cat = load_catalogue()
     titles = _clean_titles(spark, data_dir)
     stats = _clean_stats(spark, data_dir)
-    votes = votes_table(_clean_scores(spark, data_dir), cat.votes_pct if pct else cat.votes_raw)
-    return wide_table(titles, votes, stats, cat.wide)
+    votes = votes_table(_clean_scores(spark, data_dir), cat.shares if pct else cat.votes)
+    return wide_table(titles, votes, stats, cat)
 
 
 def build_wide_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -292,7 +295,7 @@ def join_dropouts(spark: SparkSession, data_dir: str) -> DataFrame:
         {
             "in_titles": _clean_titles(spark, data_dir, only=["anime_id"]),
             "in_stats": _clean_stats(spark, data_dir, only=["anime_id"]),
-            "in_votes": votes_table(_clean_scores(spark, data_dir), cat.votes_raw),
+            "in_votes": votes_table(_clean_scores(spark, data_dir), cat.votes),
         },
         "anime_id",
     )
@@ -487,7 +490,7 @@ def schema_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def vote_weighted_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each title's published score next to the mean its vote histogram implies."""
     cat = load_catalogue()
-    votes = votes_table(_clean_scores(spark, data_dir), cat.votes_raw)
+    votes = votes_table(_clean_scores(spark, data_dir), cat.votes)
     titles = _clean_titles(spark, data_dir, only=["anime_id", "score"])
     return score_against_histogram(votes, titles, SCORE_LABELS, "anime_id", "score")
 
@@ -501,10 +504,9 @@ def titles_by_status_rating(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and an estimate of distinct titles per extract day of the histogram extract."""
-    cells = _scores(spark, data_dir).filter(F.col("anime_id").isNotNull()).withColumn(
-        "load_date", iso_date(F.col("load_date"))
-    )
-    return approx_distinct_by(cells, "load_date", "anime_id").withColumnRenamed("approx_distinct", "approx_titles")
+    cells = _scores(spark, data_dir).withColumn("load_date", iso_date(F.col("load_date")))
+    days = approx_distinct_by(cells, "load_date", "anime_id").withColumnRenamed("approx_distinct", "approx_titles")
+    return days.filter(F.col("approx_titles") > 0)
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -569,7 +571,7 @@ def incremental_wide_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     empty = {kind: clean(raws[kind].limit(0), cat) for kind, (clean, _, _) in kinds.items()}
     wide_schema = wide_table(
-        empty["anime_titles"], votes_table(empty["title_scores"], cat.votes_raw), empty["title_stats"], cat.wide
+        empty["anime_titles"], votes_table(empty["title_scores"], cat.votes), empty["title_stats"], cat
     ).schema
     wide = ChangeLog(spark, f"{root}/wide", wide_schema, ["anime_id"])
     rows_of = {kind: stage_by_file(raws[kind], "src_file", f"{root}/_deliveries/{kind}") for kind in kinds}
@@ -582,9 +584,9 @@ def incremental_wide_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         touched = touched.checkpoint(eager=True)
         fresh = wide_table(
             tables["anime_titles"].read(only=touched),
-            votes_table(tables["title_scores"].read(only=touched), cat.votes_raw),
+            votes_table(tables["title_scores"].read(only=touched), cat.votes),
             tables["title_stats"].read(only=touched),
-            cat.wide,
+            cat,
         ).checkpoint(eager=True)
         gone = touched.join(fresh.select("anime_id"), "anime_id", "left_anti")
         wide.write(fresh, gone, version)

@@ -2,11 +2,12 @@
 
 Steps, in order:
 
-1. Clean the three extracts and checkpoint the cleaned tables to the session's checkpoint
+1. Clean the three extracts and stage the cleaned tables as Parquet in the session's shared
    folder. This reads every input, so a missing or unreadable one fails the job here, before
    anything published is touched; it also cuts lineage, so a lost executor later re-reads the
-   checkpoint instead of re-cleaning, and the seven writes share one clean. The two histogram
-   pivots (one row per title) are checkpointed too, so the wide tables reuse them.
+   staged files instead of re-cleaning, and the seven writes share one clean. The two histogram
+   pivots (one row per title) are staged too, so the wide tables reuse them. The staged files are
+   removed once everything is published.
 2. Resolve every table plan (a misspelt column fails here too).
 3. Reset the target schema: drop it with its tables and data, recreate it empty.
 4. Reload the calendar into its own, kept schema (created if absent, rows replaced, date order).
@@ -39,6 +40,7 @@ from refinery.plans.catalogue import (
     ANALYZED_TABLES,
     CALENDAR_TABLE,
     COLUMN_DESCRIPTIONS,
+    KINDS,
     TABLE_DESCRIPTIONS,
     Catalogue,
     assemble_tables,
@@ -47,7 +49,8 @@ from refinery.plans.catalogue import (
     clean_titles,
     load_catalogue,
 )
-from refinery.session import work_root
+from refinery.plans.delivered_csv import csv_extracts
+from refinery.session import fresh_dir, remove_folder
 
 
 def schema_location(root: str, schema: str) -> str:
@@ -87,13 +90,19 @@ def full_refresh(
     and multiplied by the joins.
     """
     cat = catalogue or load_catalogue()
-    work_root(spark)
+    staging = fresh_dir(spark, "refresh")
+
+    def stage(name: str, df: DataFrame) -> DataFrame:
+        df.write.parquet(f"{staging}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{staging}/{name}")
+
     titles, stats, scores = run_together([
-        lambda: clean_titles(extracts["anime_titles"], cat, dedupe).checkpoint(eager=True),
-        lambda: clean_stats(extracts["title_stats"], cat, dedupe).checkpoint(eager=True),
-        lambda: clean_scores(extracts["title_scores"], cat, dedupe).checkpoint(eager=True),
+        lambda: stage("titles", clean_titles(extracts["anime_titles"], cat, dedupe)),
+        lambda: stage("stats", clean_stats(extracts["title_stats"], cat, dedupe)),
+        lambda: stage("scores", clean_scores(extracts["title_scores"], cat, dedupe)),
     ])
-    tables = assemble_tables(titles, stats, scores, cat, keep=lambda df: df.checkpoint(eager=True))
+    histograms = iter(("votes", "shares"))
+    tables = assemble_tables(titles, stats, scores, cat, keep=lambda df: stage(next(histograms), df))
     resolve_plans(tables)
 
     reset_schema(spark, schema, schema_location(root, schema))
@@ -101,16 +110,33 @@ def full_refresh(
     targets = {name: f"{schema}.{name}" for name in tables}
     load_tables(tables, targets, max_workers=max_workers)
 
+    published = {known: targets[name] for known, name in cat.table_names().items()} | {CALENDAR_TABLE: calendar}
     describe_tables(
         spark,
-        {targets[t]: text for t, text in TABLE_DESCRIPTIONS.items() if t in targets},
-        {targets[t]: cols for t, cols in COLUMN_DESCRIPTIONS.items() if t in targets},
+        {published[t]: text for t, text in TABLE_DESCRIPTIONS.items()},
+        {
+            published[t]: {c: text for c, text in columns.items() if c in spark.table(published[t]).columns}
+            for t, columns in COLUMN_DESCRIPTIONS.items()
+        },
     )
-    analyzed = [calendar if t == CALENDAR_TABLE else targets[t] for t in ANALYZED_TABLES]
-    analyze_columns(spark, analyzed)
+    analyze_columns(spark, [published[t] for t in ANALYZED_TABLES])
+    remove_folder(spark, staging)
     return table_counts(spark, {**targets, CALENDAR_TABLE: calendar})
 
 
+def refresh_from_spec(spark: SparkSession, spec: str, root: str, calendar_schema: str = "public") -> DataFrame:
+    """Run the refresh that a spec describes: its CSV sources, schema, tables, columns and dates.
+
+    ``spec`` is YAML text or the path of a YAML file. An unknown key or a missing source fails before
+    anything is written. Returns what :func:`full_refresh` returns.
+    """
+    cat = load_catalogue(spec)
+    missing = [kind for kind in KINDS if kind not in cat.sources]
+    if missing:
+        raise ValueError(f"the spec names no source for {', '.join(missing)}")
+    return full_refresh(spark, csv_extracts(spark, cat.sources), root, cat.schema, calendar_schema, cat)
+
+
 def resolve_plans(tables: Mapping[str, DataFrame]) -> None:
     """Analyze every plan now, so a wrong column or type fails before anything is written."""
     for name, df in tables.items():
@@ -135,11 +161,7 @@ def table_counts(spark: SparkSession, targets: Mapping[str, str]) -> DataFrame:
 def published_tables(schema: str, calendar_schema: str, cat: Catalogue | None = None) -> dict[str, str]:
     """Catalog names of the eight tables a refresh publishes, keyed by table name."""
     cat = cat or load_catalogue()
-    names = [
-        cat.titles.tablename, cat.stats.tablename, cat.scores.tablename, cat.votes_raw.tablename,
-        cat.votes_pct.tablename, cat.wide_raw_table, cat.wide_pct_table,
-    ]
-    out = {n: f"{schema}.{n}" for n in names}
+    out = {name: f"{schema}.{name}" for name in cat.table_names().values()}
     out[CALENDAR_TABLE] = f"{calendar_schema}.{CALENDAR_TABLE}"
     return out
 

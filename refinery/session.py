@@ -34,6 +34,12 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/refinery/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that :func:`fresh_dir` named in this run, on whichever file system it lies."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def unique_name(label: str) -> str:
     """A catalog identifier that no other run uses."""
     return f"{label}_{uuid.uuid4().hex[:10]}"

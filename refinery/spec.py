@@ -1,4 +1,4 @@
-"""Declarative job spec: which steps clean a table, how a histogram is pivoted, how tables join.
+"""Declarative cleaning steps of a table.
 
 A spec is a mapping, usually read from YAML. Unknown keys are rejected when the spec is
 validated, before any data is read, so a misspelt step can never be silently skipped.
@@ -6,7 +6,6 @@ validated, before any data is read, so a misspelt step can never be silently ski
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
@@ -17,11 +16,10 @@ from pyspark.sql import DataFrame
 from refinery.operators.clean import map_values, normalize_dates, rename_columns
 from refinery.operators.dedupe import KEEP_LAST, deduplicate
 
-CLEAN_STEPS = ("rename", "conversion", "datecols", "dupe-index")
-TABLE_KEYS = ("schema", "tablename")
+CLEAN_STEPS = ("rename", "values", "datecols", "dupe-index", "keep")
 
 
-def _check_keys(name: str, mapping: Mapping[str, Any], allowed: Sequence[str]) -> None:
+def check_keys(name: str, mapping: Mapping[str, Any], allowed: Sequence[str]) -> None:
     unknown = sorted(set(mapping) - set(allowed))
     if unknown:
         raise ValueError(f"spec {name!r} has unknown keys {unknown}; allowed: {sorted(allowed)}")
@@ -32,71 +30,23 @@ class CleanSpec:
     """Optional cleaning steps, applied in the fixed order rename, value map, dates, deduplication."""
 
     rename: Mapping[str, str] = field(default_factory=dict)
-    conversion: Mapping[str, Mapping[Any, Any]] = field(default_factory=dict)
+    values: Mapping[str, Mapping[Any, Any]] = field(default_factory=dict)
     datecols: tuple[str, ...] = ()
     dupe_index: tuple[str, ...] = ()
     keep: str = KEEP_LAST
-    schema: str | None = None
-    tablename: str | None = None
 
     @classmethod
     def from_mapping(cls, name: str, m: Mapping[str, Any]) -> CleanSpec:
-        _check_keys(name, m, (*CLEAN_STEPS, *TABLE_KEYS, "keep"))
+        check_keys(name, m, CLEAN_STEPS)
         return cls(
             rename=dict(m.get("rename") or {}),
-            conversion={k: dict(v) for k, v in (m.get("conversion") or {}).items()},
+            values={k: dict(v) for k, v in (m.get("values") or {}).items()},
             datecols=tuple(m.get("datecols") or ()),
             dupe_index=tuple(m.get("dupe-index") or ()),
             keep=m.get("keep", KEEP_LAST),
-            schema=m.get("schema"),
-            tablename=m.get("tablename"),
         )
 
 
-@dataclass(frozen=True)
-class PivotSpec:
-    """A histogram table: pivot ``values`` by ``pivot_on`` per ``index``, stamped with ``load_date``."""
-
-    index: str
-    pivot_on: str
-    values: str
-    load_date: dt.date
-    columns: tuple[Any, ...]
-    schema: str | None = None
-    tablename: str | None = None
-
-    @property
-    def labels(self) -> tuple[Any, ...]:
-        return tuple(c for c in self.columns if c not in (self.index, "load_date"))
-
-    @classmethod
-    def from_mapping(cls, name: str, m: Mapping[str, Any]) -> PivotSpec:
-        _check_keys(name, m, ("index", "pivot-on", "values", "load-date", "columns", *TABLE_KEYS))
-        load_date = m["load-date"]
-        if isinstance(load_date, str):
-            load_date = dt.date.fromisoformat(load_date)
-        return cls(
-            index=m["index"],
-            pivot_on=m["pivot-on"],
-            values=m["values"],
-            load_date=load_date,
-            columns=tuple(m["columns"]),
-            schema=m.get("schema"),
-            tablename=m.get("tablename"),
-        )
-
-
-@dataclass(frozen=True)
-class JoinSpec:
-    primarykey: str
-    columns: tuple[Any, ...]
-
-    @classmethod
-    def from_mapping(cls, name: str, m: Mapping[str, Any]) -> JoinSpec:
-        _check_keys(name, m, ("primarykey", "columns"))
-        return cls(primarykey=m["primarykey"], columns=tuple(m["columns"]))
-
-
 def load_yaml(text_or_path: str) -> dict[str, Any]:
     """Read a spec from YAML text or a file path (safe loader: data only)."""
     if "\n" not in text_or_path and text_or_path.endswith((".yml", ".yaml")):
@@ -116,8 +66,8 @@ def clean_table(
 
     Each step runs only when the spec names it, and later steps see the new names. A mapping
     spec is validated first, so an unknown key fails before any data is read. Deduplication
-    keeps the row that is last (or first) by the ``order`` columns; when those columns are
-    absent, as on already-cleaned output, ties are broken on the whole row, so cleaning a
+    keeps the row that is last (or first) by the ``order`` columns, which must be present. An
+    empty ``order``, as for already-cleaned output, breaks ties on the whole row, so cleaning a
     cleaned table changes nothing. With ``dedupe=False`` every row is kept. The ``order``
     columns are dropped from the result unless ``keep_order_columns`` is set.
     """
@@ -126,12 +76,14 @@ def clean_table(
     out = df
     if spec.rename:
         out = rename_columns(out, spec.rename)
-    if spec.conversion:
-        out = map_values(out, spec.conversion)
+    if spec.values:
+        out = map_values(out, spec.values)
     if spec.datecols:
         out = normalize_dates(out, spec.datecols)
     present_order = [c for c in order if c in out.columns]
     if spec.dupe_index and dedupe:
+        if len(present_order) < len(order):
+            raise ValueError(f"delivery order {list(order)} is missing; pass order=() to do without it")
         out = deduplicate(out, spec.dupe_index, present_order, spec.keep)
     if not keep_order_columns and present_order:
         out = out.drop(*present_order)

@@ -74,7 +74,7 @@ def titles_table(spark: SparkSession, root: str) -> DataFrame:
 def _votes_schema(spark: SparkSession):
     cat = load_catalogue()
     empty = clean_scores(spark.createDataFrame([], SCORES_SCHEMA), cat)
-    return votes_table(empty, cat.votes_raw).schema
+    return votes_table(empty, cat.votes).schema
 
 
 def start_votes(spark: SparkSession, landing: str, root: str, max_files: int = 1, available_now: bool = True) -> StreamingQuery:
@@ -88,7 +88,7 @@ def start_votes(spark: SparkSession, landing: str, root: str, max_files: int = 1
 
     def rebuild(changed: DataFrame, cells: ChangeLog, version: int) -> None:
         touched = changed.select("anime_id").filter(F.col("anime_id").isNotNull()).distinct()
-        fresh = votes_table(cells.read(only=touched), cat.votes_raw).checkpoint(eager=True)
+        fresh = votes_table(cells.read(only=touched), cat.votes).checkpoint(eager=True)
         gone = touched.join(fresh.select("anime_id"), "anime_id", "left_anti")
         votes.write(fresh, gone, version)
 

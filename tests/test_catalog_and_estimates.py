@@ -12,6 +12,8 @@ from refinery.catalog.tables import LoadError, describe_tables, load_tables, rep
 from refinery.functions.dates import iso_date
 from refinery.operators.calendar import DIM_DAY_SCHEMA, dim_day
 from refinery.plans import jobs
+from refinery.plans.catalogue import build_tables, load_catalogue
+from refinery.sources.extracts import read_extracts
 from refinery.session import fresh_dir, unique_name
 
 
@@ -83,9 +85,9 @@ def test_failed_writes_are_collected_and_named(spark):
 
 def test_approximate_distinct_titles_within_bounds(spark, odd):
     got = {r.load_date: (r.rows, r.approx_titles) for r in jobs.approx_distinct_titles(spark, odd).collect()}
-    cells = spark.read.parquet(f"{odd}/title_scores.parquet").filter(F.col("anime_id").isNotNull())
+    cells = spark.read.parquet(f"{odd}/title_scores.parquet")
     exact = cells.groupBy(iso_date(F.col("load_date")).alias("d")).agg(
-        F.count(F.lit(1)).alias("rows"), F.count_distinct("anime_id").alias("titles")).collect()
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("anime_id").alias("titles")).filter("titles > 0").collect()
     assert len(got) == len(exact)
     for r in exact:
         rows, estimate = got[r.d]
@@ -125,3 +127,13 @@ def test_sorted_layout_gives_disjoint_sorted_files(spark):
         assert dates == sorted(dates)
     for (_, hi), (lo, _) in zip(ranges, ranges[1:]):
         assert hi < lo
+
+
+def test_distinct_counts_of_every_column_are_close(spark, smallest):
+    found = jobs.analyze_columns(spark, smallest).collect()
+    tables = build_tables(read_extracts(spark, smallest), load_catalogue())
+    for name, table in tables.items():
+        counts = {r.column_name: r.distinct_count for r in found if r.table_name == name}
+        if counts:
+            exact = table.agg(*(F.count_distinct(f"`{c}`").alias(c) for c in table.columns)).first().asDict()
+            assert all(abs(counts[c] - n) <= max(1, 0.1 * n) for c, n in exact.items())

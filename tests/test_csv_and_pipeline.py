@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from refinery.plans.catalogue import build_tables, load_catalogue
+from refinery.plans.catalogue import SPEC_PATH, build_tables, load_catalogue
 from refinery.plans.delivered_csv import MissingSourceError, csv_extracts
 from refinery.sources.csv import decode_records, file_report, infer_types, read_csv_records
 
@@ -132,3 +132,34 @@ def test_missing_source_fails_naming_it(spark, delivered, tmp_path):
     sources = dict(delivered, stats=str(tmp_path / "nowhere"))
     with pytest.raises(MissingSourceError, match="stats"):
         csv_extracts(spark, sources)
+
+
+def test_long_quoted_fields_in_malformed_records(spark, tmp_path):
+    text = "long, " * 4000
+    path = write(str(tmp_path / "in"), "f.csv", f'a,b,c\n1,"{text}",3,4\n2,"{text}"\n3,x,y\n')
+    got = {r.a: (r.record_no, r.field_count, r.kept) for r in read_csv_records(spark, path, ["a", "b", "c"]).collect()}
+    assert got == {"1": (2, 4, False), "2": (3, 2, True), "3": (4, 3, True)}
+
+
+def test_records_of_a_split_file_keep_their_numbers(spark, tmp_path):
+    path = write(str(tmp_path / "in"), "f.csv", "a,b\n" + "".join(f"{i},x\n" for i in range(2, 20_000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        records = read_csv_records(spark, path, ["a", "b"], multi_line=False)
+        assert records.where("record_no = cast(a AS bigint)").count() == records.count() == 19_998
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_a_header_in_another_order_fails(spark, tmp_path):
+    path = write(str(tmp_path / "in"), "f.csv", "b,a\n1,2\n")
+    with pytest.raises(Exception, match="header"):
+        read_csv_records(spark, path, ["a", "b"]).collect()
+
+
+def test_unknown_and_missing_spec_keys_fail():
+    text = SPEC_PATH.read_text()
+    for broken in (text + "\nraw-data: x\n", text.replace("wide_votes:", "wide_vote:"), text.replace("  titles: all_anime\n", "")):
+        with pytest.raises(ValueError, match="unknown keys|names no"):
+            load_catalogue(broken)

@@ -228,12 +228,14 @@ def test_clean_spec_rejects_unknown_keys_before_reading():
 def test_clean_table_runs_steps_in_order_and_is_idempotent(spark):
     data = [(1, "t", "2022-06-01 10:00:00", "a", 1), (1, "f", "2022-06-02", "b", 1), (2, "x", "bad", "a", 2)]
     df = spark.createDataFrame(data, "id long, airing string, load_date string, src_file string, src_line long")
-    spec = {"rename": {"id": "anime_id"}, "conversion": {"airing": {"t": True, "f": False}},
+    spec = {"rename": {"id": "anime_id"}, "values": {"airing": {"t": True, "f": False}},
             "datecols": ["load_date"], "dupe-index": ["anime_id"]}
     once = clean_table(df, spec)
     assert once.columns == ["anime_id", "airing", "load_date"]
     assert rows(once) == [(1, False, D(2022, 6, 2)), (2, None, None)]
-    assert rows(clean_table(once, {"rename": {"id": "anime_id"}, "datecols": ["load_date"], "dupe-index": ["anime_id"]})) == rows(once)
+    assert rows(clean_table(once, {"rename": {"id": "anime_id"}, "datecols": ["load_date"], "dupe-index": ["anime_id"]}, order=())) == rows(once)
+    with pytest.raises(ValueError, match="delivery order"):
+        clean_table(once, {"dupe-index": ["anime_id"]})
     every_row = clean_table(df, spec, dedupe=False)
     assert every_row.count() == 3
 
