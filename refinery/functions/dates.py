@@ -22,6 +22,16 @@ def iso_date(c: Column) -> Column:
     return F.try_to_date(F.regexp_extract(c, ISO_DATE_TEXT, 1), "yyyy-MM-dd")
 
 
+def written_time(c: Column) -> Column:
+    """Date and time as written in an ISO date-time text, without its offset; midnight if it has no time.
+
+    Null where :func:`iso_date` is null.
+    """
+    clock = F.replace(F.substring(c, 1, 19), F.lit("T"), F.lit(" ")).try_cast("timestamp_ntz")
+    day = iso_date(c)
+    return F.when(day.isNotNull(), F.coalesce(clock, day.cast("timestamp_ntz")))
+
+
 def padded_name(c: Column, pattern: str, pad: bool = True) -> Column:
     name = F.date_format(c, pattern)
     return F.rpad(name, NAME_WIDTH, " ") if pad else name

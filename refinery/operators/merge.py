@@ -2,8 +2,7 @@
 
 Plain Parquet has no in-place update, so a keyed table that receives merges is kept as a
 change log (merge on read): every batch writes only the rows it changes, and reading takes the
-newest row per key with the same map-side-reduced aggregate as deduplication. ``merge_by_key``
-is the equivalent one-shot merge of two frames.
+newest row per key with the same map-side-reduced aggregate as deduplication.
 """
 
 from __future__ import annotations
@@ -20,13 +19,7 @@ from refinery.operators.dedupe import keep_last
 from refinery.operators.joins import join_null_safe
 
 
-def merge_by_key(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Stored rows whose key is not in ``updates``, plus every row of ``updates``; nulls match nulls.
-
-    ``updates`` must be unique per key. The result has the stored table's columns.
-    """
-    kept = join_null_safe(stored, updates.select(*[qcol(k) for k in keys]), keys, "left_anti")
-    return kept.unionByName(updates.select(*[qcol(c) for c in stored.columns]))
+LINES_PER_TASK = 1 << 17
 
 
 class ChangeLog:
@@ -127,14 +120,16 @@ class ChangeLog:
         return latest.filter(~F.col("__deleted")).select(*[qcol(c) for c in self.columns])
 
 
-def stage_by_file(df: DataFrame, file_column: str, path: str) -> Callable[[str], DataFrame]:
+def stage_by_file(df: DataFrame, file_column: str, line_column: str, path: str) -> Callable[[str], DataFrame]:
     """Write ``df`` once, partitioned by ``file_column``; return a reader of one file's rows.
 
+    A long file is written by several tasks, one for every ``LINES_PER_TASK`` lines.
+
     Each later read prunes to that file's partition, so applying N delivery files costs one
     pass over the extract plus the files themselves, not N passes over the whole extract.
     """
     spark = df.sparkSession
-    df.repartition(qcol(file_column)).write.partitionBy(file_column).parquet(path)
+    df.repartition(qcol(file_column), F.floor(qcol(line_column) / LINES_PER_TASK)).write.partitionBy(file_column).parquet(path)
     columns = df.columns
 
     def rows_of(name: str) -> DataFrame:
@@ -148,6 +143,7 @@ def apply_deliveries(
     spark: SparkSession,
     deliveries: DataFrame,
     file_column: str,
+    line_column: str,
     prepare: Callable[[DataFrame], DataFrame],
     keys: Sequence[str],
     root: str,
@@ -165,7 +161,7 @@ def apply_deliveries(
         files = [r[0] for r in deliveries.select(file_column).distinct().orderBy(file_column).collect()]
     schema = prepare(deliveries.limit(0)).schema
     table = ChangeLog(spark, root, schema, keys)
-    rows_of = stage_by_file(deliveries, file_column, f"{root}/_deliveries")
+    rows_of = stage_by_file(deliveries, file_column, line_column, f"{root}/_deliveries")
     version = 0
     for count, name in enumerate(files, start=1):
         version += 1

@@ -11,7 +11,7 @@ import datetime as dt
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -84,44 +84,46 @@ def backfill(
     takes the next present value later in ``order``; gaps after the last present value stay
     null. Rows equal on ``keys`` and ``order`` must be copies; they fill alike.
 
-    No window holds a whole group. Copies are first folded to one row per position (an
-    aggregate, reduced map-side). The last ordering column is then cut into segments of
-    ``segment_rows`` positions; each segment is filled on its own, each segment's first
-    present value is found with an aggregate, and a window over the small table of segments
-    carries the next segment's value back into trailing gaps. The filled positions are joined
-    back to every input row. One task sorts at most one segment.
+    No window holds a whole group. The last ordering column is cut into segments of
+    ``segment_rows`` positions. An aggregate finds each segment's first present value; windows over
+    these few rows, first within the leading ordering columns and then between them, find what each
+    segment takes from later ones. That value joins the segment as one more row at its end, so the
+    input is shuffled once and one task sorts at most one segment of it.
     """
     keys = list(keys)
-    order = list(order)
-    if not order:
-        raise ValueError("back-fill needs ordering columns")
-    position = [*keys, *order]
-    positions = (
-        df.select(*[qcol(c) for c in position], F.when(_present(df, column), qcol(column)).alias("__v"))
-        .groupBy(*[qcol(c) for c in position])
-        .agg(F.max("__v").alias("__v"))
-        .withColumn("__seg", F.floor(qcol(order[-1]) / F.lit(segment_rows)).cast("long"))
+    *leading, last = order
+    rows = df.select(
+        "*",
+        F.when(_present(df, column), qcol(column)).alias("__v"),
+        F.floor(qcol(last) / F.lit(segment_rows)).cast("long").alias("__seg"),
+        F.lit(False).alias("__carried"),
     )
-    seg_key = [*keys, *order[:-1], "__seg"]
-
-    inside = Window.partitionBy(*[qcol(c) for c in seg_key]).orderBy(
-        *[qcol(c).desc() for c in order]
-    ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = positions.withColumn("__local", F.last("__v", ignorenulls=True).over(inside))
-
-    segments = positions.groupBy(*[qcol(c) for c in seg_key]).agg(
-        F.min_by("__v", F.when(F.col("__v").isNotNull(), F.struct(*[qcol(c) for c in order]))).alias("__first")
+    segment = [*keys, *leading, "__seg"]
+    firsts = rows.groupBy(*map(qcol, segment)).agg(
+        F.min_by("__v", F.when(F.col("__v").isNotNull(), qcol(last))).alias("__first")
     )
-    # Segments sort like their rows: within the keys' group, by the leading ordering columns,
-    # then by segment number.
-    across = Window.partitionBy(*[qcol(c) for c in keys]).orderBy(
-        *[qcol(c).desc() for c in [*order[:-1], "__seg"]]
-    ).rowsBetween(Window.unboundedPreceding, -1)
-    carries = segments.withColumn("__carry", F.last("__first", ignorenulls=True).over(across)).drop("__first")
-
-    fills = join_null_safe(local, carries, seg_key, "left").select(
-        *[qcol(c) for c in position],
-        F.coalesce(F.col("__v"), F.col("__local"), F.col("__carry")).alias("__filled"),
+    carried = _next_present([*keys, *leading], ["__seg"], "__first").alias("__v")
+    carries = firsts.select(*map(qcol, segment), carried)
+    if leading:
+        first_of_part = F.min_by("__first", F.when(F.col("__first").isNotNull(), F.col("__seg")))
+        parts = firsts.groupBy(*map(qcol, [*keys, *leading])).agg(first_of_part.alias("__first"))
+        later = _next_present(keys, leading, "__first").alias("__later")
+        parts = parts.select(*map(qcol, [*keys, *leading]), later)
+        carries = join_null_safe(carries, parts, [*keys, *leading], "left").select(
+            *map(qcol, segment), F.coalesce("__v", "__later").alias("__v")
+        )
+    carries = carries.where("__v IS NOT NULL").withColumn("__carried", F.lit(True))
+    backward = Window.partitionBy(*map(qcol, segment)).orderBy(F.desc("__carried"), qcol(last).desc())
+    filled = F.last("__v", ignorenulls=True).over(backward.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (
+        rows.unionByName(carries, allowMissingColumns=True)
+        .withColumn("__filled", filled)
+        .where(~F.col("__carried"))
+        .select(*[F.col("__filled").alias(c) if c == column else qcol(c) for c in df.columns])
     )
-    out = join_null_safe(df, fills, position, "left")
-    return out.select(*[F.col("__filled").alias(c) if c == column else qcol(c) for c in df.columns])
+
+
+def _next_present(groups: Sequence[str], order: Sequence[str], column: str) -> Column:
+    """The first present value of ``column`` in the rows after this one."""
+    after = Window.partitionBy(*map(qcol, groups)).orderBy(*[qcol(c).desc() for c in order])
+    return F.last(column, ignorenulls=True).over(after.rowsBetween(Window.unboundedPreceding, -1))

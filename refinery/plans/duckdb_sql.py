@@ -196,6 +196,55 @@ UNION ALL SELECT 'anime_stats_and_scores_raw', count(*) FROM ({_wide(TITLES_ALL,
 UNION ALL SELECT 'anime_stats_and_scores_pct', count(*) FROM ({_wide(TITLES_ALL, _votes(SCORES_ALL, 'percentage'), _STATS_ALL)})
 UNION ALL SELECT 'dim_day', 29222"""
 
+_ATTRIBUTES = "anime_title, status, rating, score, favorites, airing, aired_from, aired_to"
+TITLE_HISTORY = f"""
+WITH days AS (
+  SELECT *, row({_ATTRIBUTES}) AS state FROM ({TITLES_ROWS}) WHERE load_date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY anime_id, load_date ORDER BY rn) = 1),
+compared AS (
+  SELECT *, lag(load_date) OVER w IS NULL OR state IS DISTINCT FROM lag(state) OVER w AS starts
+  FROM days WINDOW w AS (PARTITION BY anime_id ORDER BY load_date))
+SELECT anime_id, {_ATTRIBUTES}, load_date AS valid_from,
+       lead(load_date) OVER (PARTITION BY anime_id ORDER BY load_date) AS valid_to
+FROM compared WHERE starts"""
+
+
+def _timed(table: str, keys: str) -> str:
+    """Rows with the time written in them, the last delivered one for each of ``keys`` and time."""
+    return f"""
+SELECT *, TRY_CAST(replace(substr(load_date, 1, 19), 'T', ' ') AS TIMESTAMP) AS moment FROM {table}
+WHERE anime_id IS NOT NULL AND {_date('load_date')} IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY {keys}, moment ORDER BY src_file DESC, src_line DESC) = 1"""
+
+
+SCORE_STATS_AS_OF = f"""
+WITH h AS (SELECT anime_id, moment, (sum(votes) FILTER (WHERE score BETWEEN 1 AND 10))::BIGINT AS votes_total
+           FROM ({_timed('title_scores', 'anime_id, score')}) GROUP BY anime_id, moment),
+s AS ({_timed('title_stats', 'anime_id')})
+SELECT h.anime_id, h.moment AS scored_at, votes_total, s.moment AS counted_at, completed, total,
+       CASE WHEN total <> 0 THEN votes_total::DOUBLE / total END AS voter_share
+FROM h ASOF LEFT JOIN s ON h.anime_id = s.anime_id AND h.moment >= s.moment"""
+
+
+def _without_last_file(sql: str) -> str:
+    for table in ("anime_titles", "title_stats", "title_scores"):
+        earlier = f"(SELECT * FROM {table} WHERE src_file < (SELECT max(src_file) FROM {table} AS t))"
+        sql = sql.replace(f"FROM {table}", f"FROM {earlier}")
+    return sql
+
+
+_WIDE_NAMES = [c.split(".")[1].strip('"') for c in _WIDE_COLUMNS.split(", ")][1:]
+_DIFFERING = ", ".join(f"""CASE WHEN b."{c}" IS DISTINCT FROM a."{c}" THEN '{c}' END""" for c in _WIDE_NAMES)
+WIDE_CHANGES = f"""
+SELECT * FROM (
+  SELECT coalesce(a.anime_id, b.anime_id) AS anime_id,
+         CASE WHEN b.anime_id IS NULL THEN 'added' WHEN a.anime_id IS NULL THEN 'removed' ELSE 'changed' END AS change,
+         CASE WHEN a.anime_id IS NULL OR b.anime_id IS NULL THEN []::VARCHAR[]
+              ELSE list_filter([{_DIFFERING}], lambda x: x IS NOT NULL) END AS changed_columns,
+         {", ".join(f'a."{c}"' for c in _WIDE_NAMES)}
+  FROM ({_without_last_file(WIDE_RAW)}) b FULL JOIN ({WIDE_RAW}) a ON a.anime_id = b.anime_id)
+WHERE change <> 'changed' OR len(changed_columns) > 0"""
+
 _SEVEN_COUNTS = f"SELECT table_name, true AS written, row_count FROM ({_COUNTS_DEDUPED}) WHERE table_name <> 'dim_day'"
 
 QUERIES: dict[str, str] = {
@@ -348,6 +397,14 @@ FROM (SELECT DISTINCT anime_id, src_file, src_line, score, votes, load_date FROM
 GROUP BY anime_id, extract_date""",
     "run_sql_steps": f"""
 SELECT load_date, count(*) AS titles, sum(total)::BIGINT AS users FROM ({STATS_CLEAN}) GROUP BY load_date""",
+    "title_history": TITLE_HISTORY,
+    "score_stats_as_of": SCORE_STATS_AS_OF,
+    "wide_change_feed": WIDE_CHANGES,
+    "top_titles_by_air_quarter": f"""
+SELECT year(aired_from)::INT AS _year, quarter(aired_from)::INT AS quarter,
+       (rank() OVER (PARTITION BY year(aired_from), quarter(aired_from) ORDER BY score DESC))::INT AS rank,
+       anime_id, anime_title, score, favorites
+FROM ({TITLES_CLEAN}) WHERE aired_from IS NOT NULL AND score IS NOT NULL QUALIFY rank <= 10""",
     "full_refresh": _COUNTS_DEDUPED,
     "full_refresh_keep_repeats": _COUNTS_ALL_ROWS,
     "load_tables_concurrently": _SEVEN_COUNTS,

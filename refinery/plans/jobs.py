@@ -11,7 +11,7 @@ import datetime as dt
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from refinery.catalog.tables import (
@@ -24,7 +24,7 @@ from refinery.catalog.tables import (
     truncate_reload,
     write_sorted,
 )
-from refinery.functions.dates import iso_date
+from refinery.functions.dates import iso_date, written_time
 from refinery.operators.analytics import (
     approx_distinct_by,
     approx_quantiles_by,
@@ -50,8 +50,10 @@ from refinery.operators.clean import (
     rename_columns as rename,
 )
 from refinery.operators.dedupe import drop_repeated, keep_first, keep_last
+from refinery.operators.history import changed_rows, latest_before, versions
 from refinery.operators.joins import join_fanout, join_with_precedence, key_presence
 from refinery.operators.merge import ChangeLog, apply_deliveries, stage_by_file
+from refinery.operators.profiles import histogram_profiles
 from refinery.operators.quality import (
     duplicate_keys,
     header_drift,
@@ -524,7 +526,7 @@ def _upsert(spark, data_dir, extract, clean, keys):
     def prepare(batch):
         return clean(batch, cat)
 
-    return apply_deliveries(spark, raw, "src_file", prepare, keys, fresh_dir(spark, f"upsert-{extract}"))
+    return apply_deliveries(spark, raw, *ORDER, prepare, keys, fresh_dir(spark, f"upsert-{extract}"))
 
 
 def upsert_titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -574,7 +576,7 @@ def incremental_wide_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         empty["anime_titles"], votes_table(empty["title_scores"], cat.votes), empty["title_stats"], cat
     ).schema
     wide = ChangeLog(spark, f"{root}/wide", wide_schema, ["anime_id"])
-    rows_of = {kind: stage_by_file(raws[kind], "src_file", f"{root}/_deliveries/{kind}") for kind in kinds}
+    rows_of = {kind: stage_by_file(raws[kind], *ORDER, f"{root}/_deliveries/{kind}") for kind in kinds}
     for version, row in enumerate(files, start=1):
         kind, name = row["kind"], row["src_file"]
         clean, _, id_col = kinds[kind]
@@ -739,3 +741,57 @@ def score_extract_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
         "anime_id", "extract_date", "votes_total",
         F.when(F.col("votes_total") != 0, F.col("__weighted") / F.col("votes_total")).alias("vote_mean"),
     )
+
+
+# ---------------------------------------------------------------- history and profiles
+
+def title_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every version of each title with the dates for which it held.
+
+    A title delivered late with an earlier extract date changes its past, not its latest version.
+    """
+    rows = clean_titles(_titles(spark, data_dir), load_catalogue(), dedupe=False, keep_order_columns=True)
+    daily = keep_last(rows.where("load_date IS NOT NULL"), ["anime_id", "load_date"], ORDER).drop(*ORDER)
+    return _publish(spark, "title_history", versions(daily, "anime_id", "load_date"))
+
+
+def score_stats_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each score histogram with the list-status counts that its title had at that moment."""
+    at = written_time(F.col("load_date"))
+    cells = _scores(spark, data_dir).withColumn("scored_at", at).where("anime_id IS NOT NULL AND scored_at IS NOT NULL")
+    cells = keep_last(cells, ["anime_id", "scored_at", "score"], ORDER)
+    listed = F.when(F.col("score").isin(*SCORE_LABELS), F.col("votes"))
+    histograms = cells.groupBy("anime_id", "scored_at").agg(F.sum(listed).alias("votes_total"))
+    counts = _stats(spark, data_dir).withColumn("counted_at", at).where("anime_id IS NOT NULL AND counted_at IS NOT NULL")
+    counts = keep_last(counts, ["anime_id", "counted_at"], ORDER).select("anime_id", "counted_at", "completed", "total")
+    matched = latest_before(histograms, "scored_at", counts, "counted_at", "anime_id")
+    share = F.when(F.col("total") != 0, F.col("votes_total") / F.col("total"))
+    return matched.withColumn("voter_share", share)
+
+
+def wide_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the last delivery file of each extract changed in the wide vote-count table."""
+    cat, after = load_catalogue(), read_extracts(spark, data_dir)
+    newest = {name: raw.agg(F.max("src_file")).first()[0] for name, raw in after.items()}
+    before = {name: raw.where(F.col("src_file") < F.lit(newest[name])) for name, raw in after.items()}
+
+    def wide(extracts):
+        votes = votes_table(clean_scores(extracts["title_scores"], cat), cat.votes)
+        return wide_table(clean_titles(extracts["anime_titles"], cat), votes, clean_stats(extracts["title_stats"], cat), cat)
+
+    return changed_rows(wide(before), wide(after), "anime_id")
+
+
+def top_titles_by_air_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best-scored titles of every airing season; equal scores share a rank."""
+    titles = _clean_titles(spark, data_dir, only=["anime_id", "anime_title", "score", "favorites", "aired_from"])
+    season = [F.year("aired_from").alias("_year"), F.quarter("aired_from").alias("quarter")]
+    scored = titles.where("aired_from IS NOT NULL AND score IS NOT NULL").select(*season, *titles.columns)
+    best_first = Window.partitionBy("_year", "quarter").orderBy(F.desc("score"))
+    ranked = scored.withColumn("rank", F.rank().over(best_first)).where(F.col("rank") <= 10)
+    return ranked.select("_year", "quarter", "rank", "anime_id", "anime_title", "score", "favorites")
+
+
+def reception_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles grouped by the shape of their score histogram, around eight typical receptions."""
+    return histogram_profiles(build_votes_pct(spark, data_dir), SCORE_LABELS, "anime_id")

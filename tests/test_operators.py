@@ -276,5 +276,5 @@ def test_applying_deliveries_equals_one_keep_last(spark, compact_every):
     def prepare(batch):
         return keep_last(batch, ["k"], ["src_file", "src_line"])
 
-    merged = apply_deliveries(spark, df, "src_file", prepare, ["k"], fresh_dir(spark, "merge"), compact_every=compact_every)
+    merged = apply_deliveries(spark, df, "src_file", "src_line", prepare, ["k"], fresh_dir(spark, "merge"), compact_every=compact_every)
     assert rows(merged) == rows(keep_last(df, ["k"], ["src_file", "src_line"]))
