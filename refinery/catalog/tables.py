@@ -177,10 +177,11 @@ DISTINCT_ERROR = "spark.sql.statistics.ndv.maxError"
 def analyze_columns(spark: SparkSession, tables: Sequence[str], max_workers: int = 6) -> None:
     """Compute and store table and column statistics for each table, all tables at once.
 
-    Distinct counts are estimates with a standard error of one percent.
+    Distinct counts are estimates with a standard error below three percent. A smaller error would
+    make every column's sketch many times as large, and wide tables slow to analyze.
     """
     before = spark.conf.get(DISTINCT_ERROR)
-    spark.conf.set(DISTINCT_ERROR, "0.01")
+    spark.conf.set(DISTINCT_ERROR, "0.03")
     try:
         run_together(
             [lambda t=t: spark.sql(f"ANALYZE TABLE {quote_name(t)} COMPUTE STATISTICS FOR ALL COLUMNS") for t in tables],
