@@ -171,7 +171,9 @@ def run_together(tasks: Sequence, max_workers: int = 8) -> list:
     return [f.result() for f in futures]
 
 
-DISTINCT_ERROR = "spark.sql.statistics.ndv.maxError"
+#: Settings while statistics are computed: the error of distinct counts, and no generated code for a
+#: stage, as compiling it for the many sketches of a wide table takes longer than it saves.
+ANALYZE_SETTINGS = {"spark.sql.statistics.ndv.maxError": "0.03", "spark.sql.codegen.wholeStage": "false"}
 
 
 def analyze_columns(spark: SparkSession, tables: Sequence[str], max_workers: int = 6) -> None:
@@ -180,15 +182,17 @@ def analyze_columns(spark: SparkSession, tables: Sequence[str], max_workers: int
     Distinct counts are estimates with a standard error below three percent. A smaller error would
     make every column's sketch many times as large, and wide tables slow to analyze.
     """
-    before = spark.conf.get(DISTINCT_ERROR)
-    spark.conf.set(DISTINCT_ERROR, "0.03")
+    before = {name: spark.conf.get(name) for name in ANALYZE_SETTINGS}
+    for name, value in ANALYZE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         run_together(
             [lambda t=t: spark.sql(f"ANALYZE TABLE {quote_name(t)} COMPUTE STATISTICS FOR ALL COLUMNS") for t in tables],
             max_workers,
         )
     finally:
-        spark.conf.set(DISTINCT_ERROR, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 _ROWS = re.compile(r"(\d+) rows")
