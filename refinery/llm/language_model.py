@@ -4,10 +4,14 @@ The next word's probability is that of its class, times that of the word within
 gives the first for all classes, and the second for the most frequent words. Other words share their
 class's probability in proportion to their counts in the training texts. So the network stays small
 however many words the corpus has, and every word's count still comes from all training texts.
+
+All training texts also teach the network, in tasks that each learn from their own part of them. After
+every pass the tasks' weights are averaged, and the next pass starts from that average.
 """
 
 from __future__ import annotations
 
+import copy
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -18,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructField, StructType
 
-from refinery.llm.staging import staged, text_or_empty, uniform
+from refinery.llm.staging import staged, text_or_empty
 
 #: The end of a document, counted and predicted like a word. No word is empty.
 END = b""
@@ -28,6 +32,9 @@ OUTPUT_CLASSES, OTHER_CLASSES = 48, 16
 HIDDEN = 24
 #: Training: texts side by side, words per step back through time, passes and step size.
 LANES, WINDOW, PASSES, LEARNING_RATE = 128, 20, 3, 0.08
+#: Words that make a training task of their own worth its weights, and parts that weights travel in.
+TASK_WORDS, WEIGHT_PARTS = 1 << 20, 64
+LEARNED = ("inputs", "recurrent", "class_weights", "class_bias", "word_weights", "word_bias")
 #: Words scored together, and distinct words counted before they leave a task.
 WORDS_AT_ONCE, COUNTED_AT_ONCE = 1 << 20, 400_000
 SCORED = [
@@ -119,6 +126,23 @@ class RecurrentModel:
         self.class_bias = v.class_share.astype(np.float32)
         self.word_weights = random(v.outputs, HIDDEN) * 0.1
         self.word_bias = v.within[: v.outputs].astype(np.float32)
+        #: Squared gradients so far, which shrink each weight's steps.
+        self.squares = {name: np.full_like(getattr(self, name), 1e-4) for name in LEARNED}
+
+    def learned(self) -> np.ndarray:
+        """All weights and squared gradients in one row."""
+        arrays = [getattr(self, name) for name in LEARNED] + [self.squares[name] for name in LEARNED]
+        return np.concatenate([array.ravel() for array in arrays])
+
+    def with_learned(self, values: np.ndarray) -> RecurrentModel:
+        """A model of the same words with what :meth:`learned` gave; it shares no weights with this one."""
+        model = copy.copy(self)
+        shapes = [getattr(self, name).shape for name in LEARNED] * 2
+        ends = np.cumsum([np.prod(shape, dtype=int) for shape in shapes])
+        arrays = [part.reshape(shape).copy() for part, shape in zip(np.split(values, ends[:-1]), shapes)]
+        model.__dict__.update(zip(LEARNED, arrays))
+        model.squares = dict(zip(LEARNED, arrays[len(LEARNED) :]))
+        return model
 
     def step(self, state: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
         """The next state, and the gates that led to it."""
@@ -128,28 +152,27 @@ class RecurrentModel:
         new = np.tanh(given[:, 2 * HIDDEN :] + reset * carried[:, 2 * HIDDEN :])
         return new + keep * (state - new), keep, reset, new, carried[:, 2 * HIDDEN :]
 
-    def fit(self, texts: list[np.ndarray]) -> None:
-        """Learn from texts given as word numbers, laid end to end in parallel lanes."""
+    def fit(self, texts: list[np.ndarray], passes: int = PASSES) -> None:
+        """Learn from texts given as word numbers, laid end to end in parallel lanes.
+
+        What doesn't fill all lanes evenly follows in a lane of its own.
+        """
         stream = np.concatenate([np.array([self._end()]), *texts])
-        length = (len(stream) - 1) // LANES
-        if length < 1:
-            return
-        ins = stream[: LANES * length].reshape(LANES, length).T
-        outs = stream[1 : LANES * length + 1].reshape(LANES, length).T
-        squares: dict[str, np.ndarray] = {}
-        for _ in range(PASSES):
-            state = np.zeros((LANES, HIDDEN), np.float32)
-            for start in range(0, length, WINDOW):
-                window = slice(start, start + WINDOW)
-                state = self._learn(state, self.vocabulary.inputs[ins[window]], outs[window], squares)
+        even = (len(stream) - 1) // LANES * LANES
+        for _ in range(passes):
+            for lanes, first, last in ((LANES, 0, even), (1, even, len(stream) - 1)):
+                ins = stream[first:last].reshape(lanes, -1).T
+                outs = stream[first + 1 : last + 1].reshape(lanes, -1).T
+                state = np.zeros((lanes, HIDDEN), np.float32)
+                for start in range(0, len(ins), WINDOW):
+                    window = slice(start, start + WINDOW)
+                    state = self._learn(state, self.vocabulary.inputs[ins[window]], outs[window])
 
     def _end(self) -> int:
         words = self.vocabulary.words
         return words.index(END) if END in words else len(words)
 
-    def _learn(
-        self, first: np.ndarray, ins: np.ndarray, outs: np.ndarray, squares: dict[str, np.ndarray]
-    ) -> np.ndarray:
+    def _learn(self, first: np.ndarray, ins: np.ndarray, outs: np.ndarray) -> np.ndarray:
         states, gates = [first], []
         for now in ins:
             state, *rest = self.step(states[-1], now)
@@ -157,9 +180,9 @@ class RecurrentModel:
             gates.append(rest)
         hidden = np.concatenate(states[1:])
         changes, back = self._output_gradients(hidden, outs.ravel())
-        back = back.reshape(len(ins), LANES, HIDDEN)
+        back = back.reshape(len(ins), len(first), HIDDEN)
         recurrent, later = np.zeros_like(self.recurrent), np.zeros_like(first)
-        given = np.empty((len(ins), LANES, 3 * HIDDEN), np.float32)
+        given = np.empty((len(ins), len(first), 3 * HIDDEN), np.float32)
         for t in range(len(ins) - 1, -1, -1):
             keep, reset, new, carried = gates[t]
             error = back[t] + later
@@ -175,9 +198,8 @@ class RecurrentModel:
         np.add.at(inputs, at.ravel(), given.reshape(-1, 3 * HIDDEN))
         changes += [("recurrent", slice(None), recurrent), ("inputs", used, inputs)]
         for name, rows, gradient in changes:
-            array = getattr(self, name)
+            array, total = getattr(self, name), self.squares[name]
             gradient = np.clip(gradient / LANES, -1, 1)
-            total = squares.setdefault(name, np.full_like(array, 1e-4))
             total[rows] += gradient**2
             array[rows] -= LEARNING_RATE * gradient / np.sqrt(total[rows])
         return states[-1]
@@ -257,18 +279,10 @@ def _log_sum(scores: np.ndarray) -> np.ndarray:
     return np.log(np.exp(scores - most[:, None]).sum(axis=1)) + most
 
 
-def trained_model(
-    docs: DataFrame,
-    counts: DataFrame,
-    training_texts: int = 1500,
-    training_chars: int = 3000,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-) -> RecurrentModel:
+def trained_model(docs: DataFrame, counts: DataFrame, text_col: str = "text") -> RecurrentModel:
     """A model of the texts in ``docs``, whose :func:`word_counts` are ``counts``.
 
-    The counts cover all texts. The network's weights are fitted to a bounded sample: the first
-    ``training_chars`` characters of about ``training_texts`` texts, drawn by a hash of their ids.
+    Both the counts and the network's weights come from all words of all texts.
     """
     size = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     frequent = counts.where(F.col("count") >= _least_count(counts)).collect()
@@ -276,18 +290,48 @@ def trained_model(
     words = [bytes(row.word) for row in frequent]
     vocabulary = Vocabulary(words, np.array([row["count"] for row in frequent], np.float64), *size)
     model = RecurrentModel(vocabulary)
-    share = training_texts / max(docs.count(), 1)
-    sample = (
-        docs.where(uniform(F.lit("model"), F.col(id_col)) < share)
-        .select(F.substring(text_or_empty(text_col), 1, training_chars).alias("text"))
-        .limit(2 * training_texts)
-    )
-    numbers = dict(zip(words, range(len(words))))
-    texts = [words_of(row.text.encode()) for row in sample.collect()]
-    model.fit([np.array([numbers.get(w, len(words)) for w in text]) for text in texts])
+    texts = docs.select(text_or_empty(text_col).cast("binary")).coalesce(vocabulary.total // TASK_WORDS + 1)
+    for _ in range(PASSES):
+        model = _after_pass(model, texts)
     return model
 
 
+def _after_pass(model: RecurrentModel, texts: DataFrame) -> RecurrentModel:
+    """The average of what tasks learn from their texts, weighted by their numbers of words."""
+    shared = texts.sparkSession.sparkContext.broadcast(model)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value.with_learned(shared.value.learned())
+        numbers = dict(zip(model.vocabulary.words, range(len(model.vocabulary.words))))
+        size = 0
+        for batch in batches:
+            for _, group in _groups(batch.column(0)):
+                found = [np.array([numbers.get(w, len(numbers)) for w in text]) for text in group]
+                model.fit(found, passes=1)
+                size += sum(map(len, found))
+        if size:
+            parts = [part.tobytes() for part in np.array_split(model.learned(), WEIGHT_PARTS)]
+            yield pa.record_batch(
+                {
+                    "part": pa.array(range(WEIGHT_PARTS), pa.int32()),
+                    "size": pa.array([size] * WEIGHT_PARTS, pa.int64()),
+                    "weights": pa.array(parts, pa.binary()),
+                }
+            )
+
+    def average(rows: pa.Table) -> pa.Table:
+        sizes = rows["size"].to_numpy()
+        total = sum(n * np.frombuffer(w.as_py(), np.float32) for n, w in zip(sizes / sizes.sum(), rows["weights"]))
+        weights = pa.array([total.astype(np.float32).tobytes()], pa.binary())
+        return pa.table({"part": rows["part"].slice(0, 1), "weights": weights})
+
+    learned = texts.mapInArrow(learn, "part int, size long, weights binary")
+    parts = learned.groupBy("part").applyInArrow(average, "part int, weights binary").collect()
+    if not parts:
+        return model
+    return model.with_learned(np.frombuffer(b"".join(row.weights for row in sorted(parts)), np.float32))
+
+
 def _least_count(counts: DataFrame) -> int:
     """The count from which on words are held one by one: two, or what leaves few enough."""
     held, least = 0, None

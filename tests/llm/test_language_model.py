@@ -54,6 +54,14 @@ def test_odd_rows(made_documents, monkeypatch):
     assert scored(docs, made_documents([])).count() == 0
 
 
+def test_all_parts_of_all_texts_teach_the_network(made_documents, monkeypatch):
+    monkeypatch.setattr(language_model, "TASK_WORDS", 100_000)
+    late = "same " * 3000 + "left right up down " * 1000
+    training = made_documents([(i, late) for i in range(60)]).repartition(4)
+    found = scored(training, made_documents([(1, "left right up down " * 50)])).first()
+    assert found.score > found.base_score / 4
+
+
 def small_model():
     words = [b"w%d" % i for i in range(60)] + [END]
     return RecurrentModel(Vocabulary(words, np.arange(90.0, 29.0, -1), 4000, 100))
