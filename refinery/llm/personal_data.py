@@ -1,9 +1,9 @@
 """Personal identifiers in texts: exact forms first, then what stands where such forms stand.
 
 Identifiers of a known form are seeds. The word in front of a seed is a lexical pattern for its kind.
-Patterns and the number-like strings that follow them make a graph: a pattern is worth the part of
-its occurrences that an identifier follows, a string is worth its best pattern, and both are scored
-in turn. Strings behind patterns of high worth are identifiers too, though their form is unknown.
+Patterns and the strings like numbers or addresses that follow them make a graph: a pattern is worth
+the part of its occurrences that an identifier follows, a string is worth its best pattern, and both
+are scored in turn. Strings behind patterns of high worth are identifiers too, though their form is unknown.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from refinery.llm.staging import WHITE_SPACE, staged, text_or_empty
+from refinery.llm.staging import staged, text_or_empty
 
 #: Known forms by kind. Possessive repeats and the tests in front keep long runs from being read again
 #: and again; they match what the plain forms do.
@@ -27,6 +27,20 @@ FORMS = {
 #: What may be an identifier of unknown form: numbers with usual separators.
 NUMBER_LIKE = r"(?<![0-9A-Za-z])[+(]?[0-9][\x20().0-9-]*[0-9](?![0-9A-Za-z])"
 NUMBER_DIGITS = (7, 19)
+#: The same for addresses: a name, some sign for "at" and a host, whose dots may be written out.
+NAME_CHAR = r"[\p{L}\p{N}._%+-]"
+AT = r"(?:\x20?@\x20?|\x20?[(\[{<]\x20?(?:at|@)\x20?[)\]}>]\x20?|\x20at\x20)"
+DOT = r"(?:\.|\x20?[(\[{<]\x20?(?:dot|\.)\x20?[)\]}>]\x20?|\x20dot\x20)"
+ADDRESS_LIKE = (
+    rf"(?i)(?<!{NAME_CHAR})(?=[\p{{N}}._%+-]*+\p{{L}}){NAME_CHAR}++{AT}"
+    rf"[\p{{L}}\p{{N}}-]++(?:{DOT}[\p{{L}}\p{{N}}-]++)++"
+)
+#: Kinds of strings whose form is unknown. Only patterns of e-mail addresses tell of addresses.
+NUMBER, ADDRESS = -1, -2
+#: A pattern is a word with the signs behind it, or signs alone. White space, ``+`` and ``(`` may stand
+#: between it and an identifier, so patterns end there, whether a space follows them or not.
+LETTERS, SIGNS = r"[\p{L}\p{M}\p{N}]", r"[^\p{L}\p{M}\p{N}\s+(]"
+PATTERN_CHARS = 24
 #: Characters in front of a match that its pattern is read from.
 CONTEXT_CHARS = 60
 SPAN = "struct<kind:int,start:long,end:long,value:string,before:string>"
@@ -68,7 +82,7 @@ def _valid_span(kind: str, span: Column) -> Column:
 
 
 def _matches(text: Column, kind: int, form: str) -> Column:
-    """All matches with their places in characters and the last word in front of each."""
+    """All matches with their places in characters and the pattern in front of each."""
     values = F.regexp_extract_all(text, F.lit(form), F.lit(0))
     pairs = F.arrays_zip(values.alias("value"), F.split(text, form).alias("gap"))
     start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
@@ -76,13 +90,14 @@ def _matches(text: Column, kind: int, form: str) -> Column:
     def add(state: Column, pair: Column) -> Column:
         first = state["at"] + F.length(pair["gap"])
         end = first + F.length(pair["value"])
-        before = F.regexp_extract(F.right(pair["gap"], F.lit(CONTEXT_CHARS)), r"(\S+)\s*$", 1)
+        context = F.right(pair["gap"], F.lit(CONTEXT_CHARS))
+        before = F.regexp_extract(context, rf"({LETTERS}*+{SIGNS}*+)[\s+(]*+$", 1)
         span = F.struct(
             F.lit(kind).alias("kind"),
             first.alias("start"),
             end.alias("end"),
             pair["value"].alias("value"),
-            F.lower(before).alias("before"),
+            F.right(F.lower(before), F.lit(PATTERN_CHARS)).alias("before"),
         )
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
@@ -114,9 +129,10 @@ def personal_data(
         for k, (name, form) in enumerate(FORMS.items())
     }
     likely = F.filter(
-        _matches(text, -1, NUMBER_LIKE),
+        _matches(text, NUMBER, NUMBER_LIKE),
         lambda s: F.length(_digits(s["value"])).between(*NUMBER_DIGITS),
     )
+    likely = F.concat(likely, _matches(text, ADDRESS, ADDRESS_LIKE))
     found = docs.select(F.col(id_col).alias("id"), *(c.alias(n) for n, c in known.items()), likely.alias("likely"))
     found = staged(
         found.select(
@@ -138,9 +154,10 @@ def personal_data(
         others.join(
             _scored_patterns(docs.select(text.alias("text")), found, others, rounds, least_seeds)
             .where(F.col("score") >= least_score)
-            .groupBy("before")
+            .withColumn("form", F.explode(_forms_told()))
+            .groupBy("before", "form")
             .agg(F.max_by("kind", F.struct("score", -F.col("kind"))).alias("kind")),
-            F.col("span.before") == F.col("before"),
+            (F.col("span.before") == F.col("before")) & (F.col("span.kind") == F.col("form")),
         )
         .groupBy("row")
         .agg(F.collect_list(F.col("span").withField("kind", F.col("kind"))).alias("discovered"))
@@ -154,6 +171,12 @@ def personal_data(
     )
 
 
+def _forms_told() -> Column:
+    """The kinds of unknown strings that a pattern of some ``kind`` tells of."""
+    email = F.col("kind") == list(FORMS).index("email")
+    return F.when(email, F.array(F.lit(NUMBER), F.lit(ADDRESS))).otherwise(F.array(F.lit(NUMBER)))
+
+
 def _scored_patterns(
     texts: DataFrame, found: DataFrame, others: DataFrame, rounds: int, least_seeds: int
 ) -> DataFrame:
@@ -164,16 +187,33 @@ def _scored_patterns(
         .agg(F.count("*").alias("seeds"), F.approx_count_distinct("value").alias("different"))
         .where(F.col("different") >= least_seeds)
     )
-    words = (
-        texts.select(F.explode(F.split(F.lower("text"), WHITE_SPACE)).alias("before"))
-        .groupBy("before")
+    # Signs behind a word also count alone: right behind an identifier they are a pattern of their own.
+    places = F.concat(
+        *(
+            F.regexp_extract_all(F.lower("text"), F.lit(form), F.lit(0))
+            for form in (rf"{LETTERS}++{SIGNS}*+|{SIGNS}++", rf"(?<={LETTERS}){SIGNS}++")
+        )
+    )
+    occurrences = (
+        texts.select(F.explode(places).alias("before"))
+        .groupBy(F.right("before", F.lit(PATTERN_CHARS)).alias("before"))
         .agg(F.count("*").alias("occurrences"))
     )
-    patterns = staged(patterns.join(words, "before"), "patterns")
+    # Signs that begin an address hide the end of the pattern, which its seeds still show.
+    patterns = staged(
+        patterns.join(occurrences, "before", "left").withColumn(
+            "occurrences", F.greatest("occurrences", "seeds")
+        ),
+        "patterns",
+    )
     edges = staged(
-        others.groupBy(F.col("span.before").alias("before"), F.col("span.value").alias("value"))
+        others.groupBy(
+            F.col("span.before").alias("before"),
+            F.col("span.value").alias("value"),
+            F.col("span.kind").alias("form"),
+        )
         .count()
-        .join(patterns.select("kind", "before"), "before"),
+        .join(patterns.select("kind", "before", F.explode(_forms_told()).alias("form")), ["before", "form"]),
         "pattern-edges",
     )
     score = F.col("seeds") / (F.col("occurrences") + 1)

@@ -67,3 +67,23 @@ def test_surroundings_reveal_identifiers_of_unknown_form(made_documents):
     assert [(s.kind, s.value) for s in found[100].spans] == [(3, "555 0199 22")]
     assert found[101].spans == found[102].spans == []
     assert all(r.spans == r.known for i, r in found.items() if i < 100)
+
+
+def test_labels_written_against_their_values(made_documents):
+    rows = [(i, f'see <a href="tel:+1 555 010 {1000 + i}">us</a>, Fax:+1 555 020 {1000 + i}') for i in range(20)]
+    rows += [(100, "Tel:555 0199 22"), (101, "tel: 555 0199 23"), (102, "hotel:555 0199 24"), (103, "Fax:555 0199 25")]
+    rows += [(i, "fax:none fax: none") for i in range(200, 240)]
+    found = {r.doc_id: [(s.kind, s.value) for s in r.spans] for r in personal_data(made_documents(rows)).collect()}
+    assert found[100] == [(3, "555 0199 22")] and found[101] == [(3, "555 0199 23")]
+    assert found[102] == found[103] == []
+
+
+def test_surroundings_reveal_addresses_of_unknown_form(made_documents):
+    rows = [(i, f"mail: user{i}@site.example or phone: +1 555 010 {1000 + i}") for i in range(20)]
+    odd = ["anna (at) example.org", "anna.b [at] example [dot] org", "anna at mail dot example dot org"]
+    rows += [(100 + i, f"mail: {address}, thanks") for i, address in enumerate(odd)]
+    rows += [(200, "we looked at example.org"), (201, "phone: anna (at) example.org")]
+    rows += [(202, "a at " * 20_000 + "b" + " dot b" * 20_000)]
+    found = {r.doc_id: [(s.kind, s.value) for s in r.spans] for r in personal_data(made_documents(rows)).collect()}
+    assert [found[100 + i] for i in range(3)] == [[(0, address)] for address in odd]
+    assert found[200] == found[201] == found[202] == []
