@@ -2,12 +2,14 @@
 
 Every word gets a score for each language from its beginning, its ending, its letter trigrams and,
 if it is a frequent one, from itself. Learned transitions say how often a language goes on from one
-word to the next, so forward-backward labels words of mixed texts by their surroundings too.
+word to the next, so forward-backward labels words of mixed texts by their surroundings too. Where a
+script has no spaces between words, short pieces of its text stand for them.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,8 +21,9 @@ from refinery.llm.staging import text_or_empty, uniform
 
 UNDETERMINED = "und"
 MARKS = b".,;:!?()[]{}\"'|-_*#<>/\\=+0123456789"
-#: Leading bytes of a word that its trigrams come from.
+#: Bytes that a word has at most. Longer runs are cut into several words, between characters.
 WORD_BYTES = 20
+WORD = re.compile(rb"\S{1,%d}(?![\x80-\xbf])" % WORD_BYTES)
 FEATURE_BITS = 16
 LEXICON_WORDS = 5000
 #: Words of one stretch in the mixed texts made for training, and stretches per text.
@@ -33,6 +36,10 @@ WORDS_AT_ONCE, REMEMBERED = 1 << 20, 400_000
 FEATURES_AT_ONCE = 1 << 15
 
 
+def words_of(text: bytes) -> list[bytes]:
+    return WORD.findall(text.lower())
+
+
 class LanguageField:
     """The conditional random field: labels, feature weights, lexicon and transitions."""
 
@@ -43,18 +50,20 @@ class LanguageField:
 
     @classmethod
     def trained(cls, texts: list[bytes], languages: list[str], seed: int = 3) -> LanguageField:
-        """Fit to texts of one language each, cut up and joined into mixed ones."""
-        words = [text.lower().split() for text in texts]
+        """Fit to texts of one language each, cut up and joined into mixed ones.
+
+        A language without any word in ``texts`` is none of the labels.
+        """
+        words = [words_of(text) for text in texts]
         common = Counter(word.strip(MARKS) for text in words for word in text).most_common(LEXICON_WORDS)
         lexicon = np.unique(_word_hashes(_letters([word for word, n in common if n > 1 and word])))
-        field = cls(sorted(set(languages)), lexicon)
+        field = cls(sorted({language for text, language in zip(words, languages) if text}), lexicon)
         stretches = [
-            (text[i : i + STRETCH], field.labels.index(language))
-            for text, language in zip(words, languages)
-            for i in range(0, len(text) - STRETCH + 1, STRETCH)
+            (stretch, field.labels.index(language)) for stretch, language in _stretches(words, languages)
         ]
         order = np.random.default_rng(seed).permutation(len(stretches))
-        order = order[: len(order) // STRETCHES * STRETCHES]
+        # The last text is filled up with stretches of the first ones.
+        order = np.resize(order, -(-len(order) // STRETCHES) * STRETCHES)
         if len(order):
             types: dict[bytes, int] = {}
             ids = [[types.setdefault(w, len(types)) for w in stretches[i][0]] for i in order]
@@ -175,6 +184,22 @@ class LanguageField:
         return ahead
 
 
+def _stretches(texts: list[list[bytes]], languages: list[str]) -> Iterator[tuple[list[bytes], str]]:
+    """All words in stretches of one language; short texts and ends of texts are joined.
+
+    The last stretch of a language repeats its words until it is full.
+    """
+    rests: dict[str, list[bytes]] = defaultdict(list)
+    for text, language in zip(texts, languages):
+        whole = len(text) // STRETCH * STRETCH
+        yield from ((text[i : i + STRETCH], language) for i in range(0, whole, STRETCH))
+        rests[language] += text[whole:]
+    for language, rest in rests.items():
+        for i in range(0, len(rest), STRETCH):
+            part = rest[i : i + STRETCH]
+            yield (part * STRETCH)[:STRETCH], language
+
+
 def _letters(words: list[bytes]) -> np.ndarray:
     return (
         np.array(words or [b""], f"S{WORD_BYTES}")
@@ -260,7 +285,7 @@ def _shares(texts: pa.Array, field: LanguageField) -> Iterator[np.ndarray]:
     remembered = _Emissions(field)
     group, size = [], 0
     for text in texts:
-        group.append(text.as_py().lower().split())
+        group.append(words_of(text.as_py()))
         size += len(group[-1])
         if size > WORDS_AT_ONCE:
             yield _group_shares(group, remembered)

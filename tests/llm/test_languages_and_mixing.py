@@ -49,6 +49,26 @@ def test_languages_of_odd_rows(made_documents):
     assert {r[0] for r in alone} == {"und"}
 
 
+def test_languages_without_spaces_and_in_short_texts(made_documents):
+    # Made up for the test. Long texts begin alike, so only what follows tells their language.
+    phrases = {
+        "zh": ["今天天气很好", "我们一起去公园", "他在学校学习中文", "这是我的新房子", "请给我一杯水"],
+        "ja": ["今日は天気がいい", "公園を散歩しました", "彼は学校で勉強する", "これは私の家です", "水をください"],
+        "th": ["วันนี้อากาศดีมาก", "เราไปสวนสาธารณะ", "เขาเรียนที่โรงเรียน", "นี่คือบ้านของฉัน", "ขอน้ำหนึ่งแก้ว"],
+    }
+    rows = [(i, ENGLISH * 9, None, "en") for i in range(20)]
+    rows += [(100, "tere hommikust kõigile", None, "et"), (101, "", None, "xx")]
+    for lang, parts in phrases.items():
+        rows += [(200, "2024" * 9 + "".join(parts[i:] + parts[:i]), None, lang) for i in range(5)]
+    field = trained_field(made_documents(rows))
+    assert field.labels == ["en", "et", "ja", "th", "zh"]
+    new = [(lang, "2024" * 9 + "".join(parts[::-1]) * 3) for lang, parts in phrases.items()]
+    new += [("et", "tere kõigile"), ("en", ENGLISH)]
+    docs = made_documents([(i, text, None, lang) for i, (lang, text) in enumerate(new)])
+    found = with_language(docs, field).select("lang", "language.language").collect()
+    assert [r.language for r in found] == [r.lang for r in found]
+
+
 def filled(sizes, weights, share):
     """Targets by sharing what is over again and again."""
     weights = dict(zip(sorted(sizes, key=lambda s: (s is None, s or "")), weights * len(sizes)))
