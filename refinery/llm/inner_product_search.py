@@ -24,7 +24,7 @@ RINGS_PER_RADIUS = 16
 #: A ring with more vectors, or a table with more queries, is searched in parts of this size.
 PART_ROWS = 4096
 INDEXED = (
-    "id long, vector array<double>, is_query boolean, pivot int, ring int, distance double, "
+    "row long, id long, vector array<double>, is_query boolean, pivot int, ring int, distance double, "
     "to_pivots array<double>"
 )
 
@@ -46,10 +46,12 @@ def largest_products(
 
     Returns ``query_id, rank`` (from 1), ``<id_col>, score``; ties go to the smaller id. Ids must be
     whole numbers; a row without one takes no part, and neither does a vector that
-    :func:`quantised` makes null. Rows with the query's own id aren't its candidates. A shorter
+    :func:`quantised` makes null. Rows with the query's own id aren't its candidates. Every row is a
+    query or candidate of its own, so a query that stands twice gets its ranks twice. A shorter
     vector counts as ending in zeros. Products are exact while they stay below 2**53.
     """
     rows = vectors.select(
+        F.monotonically_increasing_id().alias("row"),
         F.col(id_col).cast("long").alias("id"),
         quantised(vector_col).alias("vector"),
         F.coalesce(is_query, F.lit(False)).alias("is_query"),
@@ -77,19 +79,19 @@ def largest_products(
     blocks = indexed.join(rings, ["pivot", "ring"]).select(
         "pivot",
         "ring",
-        F.pmod(F.xxhash64("id"), "parts").cast("int").alias("part"),
+        F.pmod(F.xxhash64("row"), "parts").cast("int").alias("part"),
         F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))).alias("tile"),
         "id",
         "vector",
     )
     queries = indexed.where("is_query").withColumn(
-        "tile", F.pmod(F.xxhash64("id"), F.lit(tiles)).cast("int")
+        "tile", F.pmod(F.xxhash64("row"), F.lit(tiles)).cast("int")
     )
     own_ring = queries.join(rings, ["pivot", "ring"]).withColumns(
-        {"part": F.pmod(F.xxhash64("id"), "parts").cast("int"), "least": F.lit(None).cast("double")}
+        {"part": F.pmod(F.xxhash64("row"), "parts").cast("int"), "least": F.lit(None).cast("double")}
     )
     first = _searched(own_ring, blocks, key, k)
-    bounds = first.groupBy("query_id").agg(
+    bounds = first.groupBy("query").agg(
         F.when(F.count("*") >= k, F.min("score")).alias("least")
     )
     bounds = staged(bounds, "query-bounds")
@@ -99,17 +101,25 @@ def largest_products(
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda sum_, x: sum_ + x * x))
     reach = (
         queries.drop("pivot", "ring", "distance")
-        .join(bounds, F.col("id") == F.col("query_id"), "left")
+        .join(bounds, F.col("row") == F.col("query"), "left")
         .withColumn("scale", F.when(norm > 0, F.lit(index.square**0.5) / norm).otherwise(0.0))
         .withColumn("radius", F.coalesce(radius, F.lit(float("inf"))) * (1 + 1e-9) + 1e-3)
-        .select("id", "vector", "tile", "least", "radius", F.posexplode("to_pivots").alias("pivot", "away"))
+        .select(
+            "row",
+            "id",
+            "vector",
+            "tile",
+            "least",
+            "radius",
+            F.posexplode("to_pivots").alias("pivot", "away"),
+        )
     )
     within = (F.col("nearest") <= F.col("away") + F.col("radius")) & (
         F.col("farthest") >= F.col("away") - F.col("radius")
     )
     reached = reach.join(rings, "pivot").where(within)
     reached = reached.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+    best = Window.partitionBy("query").orderBy(F.desc("score"), "id")
     return (
         _searched(reached, blocks, key, k)
         .withColumn("rank", F.row_number().over(best))
@@ -144,7 +154,7 @@ class _Index:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            vectors = batch.column(1).to_pylist()
+            vectors = batch.column("vector").to_pylist()
             away = self._distances(self._extended(vectors))
             nearest = away.argmin(axis=1)
             distance = away[np.arange(len(away)), nearest]
@@ -156,14 +166,15 @@ class _Index:
             from_query = self._distances(np.column_stack([scaled, np.zeros(len(scaled))]))
             yield pa.record_batch(
                 {
-                    "id": batch.column(0),
+                    "row": batch.column("row"),
+                    "id": batch.column("id"),
                     "vector": pa.array(list(plain), pa.list_(pa.float64())),
-                    "is_query": batch.column(2),
+                    "is_query": batch.column("is_query"),
                     "pivot": pa.array(nearest, pa.int32()),
                     "ring": pa.array((distance / width).astype(np.int32)),
                     "distance": pa.array(distance),
                     "to_pivots": pa.array(
-                        [d if q else None for d, q in zip(from_query, batch.column(2).to_pylist())],
+                        [d if q else None for d, q in zip(from_query, batch.column("is_query").to_pylist())],
                         pa.list_(pa.float64()),
                     ),
                 }
@@ -175,7 +186,7 @@ def _searched(queries: DataFrame, blocks: DataFrame, key: list[str], k: int) ->
 
     def best(asked: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         if asked.empty or block.empty:
-            return pd.DataFrame({"query_id": [], "id": [], "score": []})
+            return pd.DataFrame({"query": [], "query_id": [], "id": [], "score": []})
         block = block.sort_values("id")
         ids = block["id"].to_numpy()
         scores = np.stack(asked["vector"]) @ np.stack(block["vector"]).T
@@ -186,12 +197,17 @@ def _searched(queries: DataFrame, blocks: DataFrame, key: list[str], k: int) ->
         top = np.take_along_axis(scores, order, axis=1)
         row, at = np.nonzero((top >= least[:, None]) & (top > -np.inf))
         return pd.DataFrame(
-            {"query_id": asked["id"].to_numpy()[row], "id": ids[order[row, at]], "score": top[row, at]}
+            {
+                "query": asked["row"].to_numpy()[row],
+                "query_id": asked["id"].to_numpy()[row],
+                "id": ids[order[row, at]],
+                "score": top[row, at],
+            }
         )
 
     # New names keep the two sides apart: both come from the same table.
-    asked = queries.select(*(F.col(name).alias(name) for name in (*key, "id", "vector", "least")))
+    asked = queries.select(*(F.col(name).alias(name) for name in (*key, "row", "id", "vector", "least")))
     asked = asked.groupBy(key)
     return asked.cogroup(blocks.groupBy(key)).applyInPandas(
-        best, "query_id long, id long, score double"
+        best, "query long, query_id long, id long, score double"
     )

@@ -44,3 +44,10 @@ def test_odd_vectors(spark):
     check(table)
     check(table.limit(3))
     check(table.limit(0))
+
+
+def test_repeated_query_rows(spark):
+    rng = random.Random(5)
+    rows = [(i, [rng.gauss(0, 1) for _ in range(4)]) for i in range(200)]
+    rows += [rows[0], rows[0], (50, [3.0, 0.0, 0.0, 1.0])]
+    check(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
