@@ -2,7 +2,7 @@
 
 Every response (a WARC record) yields a ``metadata`` record and, if it holds text, a ``conversion``
 record. Both refer to the response by its identifier, address and date, and carry on the digest of
-what they were made from.
+what they were made from. The metadata also keep every header field of the response and its message.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import MapType
 
 UNSEEN = re.compile(r"<!--.*?-->|<(script|style|template|noscript)\b.*?</\1\s*>|<head\b.*?</head\s*>", re.S | re.I)
 TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)
@@ -31,6 +32,7 @@ LINE_END = re.compile(
     r"main|nav|ol|p|pre|section|table|td|th|tr|ul)\b[^>]*>",
     re.I,
 )
+FOLDED = re.compile(r"\s*[\r\n]\s*")
 TAG = re.compile(r"<[/!?A-Za-z][^>]*>")
 CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
 RECORD = (
@@ -42,15 +44,18 @@ RECORD = (
 def web_derivatives(responses: DataFrame, id_col: str = "record_id") -> DataFrame:
     """Metadata and conversion records of archived responses.
 
-    ``responses`` needs the columns ``headers`` (the record's own header fields, a map) and
-    ``content`` (the HTTP message, binary). Returns ``source_id`` (the value of ``id_col``) and, per
-    derived record, ``record_id, type, refers_to, target_uri, date, headers`` and ``content``.
+    ``responses`` needs the columns ``headers`` (the record's own header fields: a map or, as fields may
+    repeat, an array of name and value structs) and ``content`` (the HTTP message, binary). Returns
+    ``source_id`` (the value of ``id_col``) and, per derived record, ``record_id, type, refers_to,
+    target_uri, date, headers`` and ``content``.
 
     Identifiers depend on the response's identifier and the record's type alone, so reruns agree. A
     response without a text type, or whose content can't be unpacked, has metadata only; null content
     is an empty message. Header fields that the response lacks are left out.
     """
-    source = responses.select(F.col(id_col).alias("source_id"), "headers", "content")
+    is_map = isinstance(responses.schema["headers"].dataType, MapType)
+    fields = F.map_entries("headers") if is_map else F.col("headers")
+    source = responses.select(F.col(id_col).alias("source_id"), fields.alias("headers"), "content")
     kind = source.schema["source_id"].dataType
 
     def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,7 +63,9 @@ def web_derivatives(responses: DataFrame, id_col: str = "record_id") -> DataFram
             rows = [
                 {"source_id": key} | record
                 for key, headers, content in zip(*(column.to_pylist() for column in batch.columns))
-                for record in derived_records(dict(headers or ()), content or b"")
+                for record in derived_records(
+                    [tuple(field.values()) for field in headers or () if field], content or b""
+                )
             ]
             yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
@@ -75,9 +82,11 @@ def web_derivatives(responses: DataFrame, id_col: str = "record_id") -> DataFram
     return source.mapInArrow(derive, f"source_id {kind.simpleString()}, {RECORD}")
 
 
-def derived_records(headers: dict[str, str], content: bytes) -> Iterator[dict]:
+def derived_records(record_fields: list[tuple[str, str]], content: bytes) -> Iterator[dict]:
     """The records made from one response."""
-    status, fields, body = parsed_message(content)
+    status, message_fields, body = parsed_message(content)
+    headers = dict(record_fields)
+    fields = {name.lower(): value for name, value in message_fields}
     content_type = fields.get("content-type", "text/html")
     digest = headers.get("WARC-Payload-Digest") or sha1_digest(body)
     about = {"http-status": [status], "content-type": [content_type], "payload-digest": [digest]}
@@ -94,19 +103,26 @@ def derived_records(headers: dict[str, str], content: bytes) -> Iterator[dict]:
             text = plain_text(page)
         elif content_type.lower().startswith("text/"):
             text = page
+    about["record-header"] = _field_lines(record_fields)
+    about["http-header"] = _field_lines(message_fields)
     lines = "".join(f"{name}: {value}\r\n" for name, values in about.items() for value in values if value)
     yield _record("metadata", "application/warc-fields", lines.encode(), headers, digest)
     if text is not None:
         yield _record("conversion", "text/plain; charset=utf-8", text.encode(), headers, digest)
 
 
-def parsed_message(content: bytes) -> tuple[str, dict[str, str], bytes]:
-    """Status, header fields by lower-case name, and body of an HTTP message."""
+def _field_lines(fields: list[tuple[str, str]]) -> list[str]:
+    return [f"{name}: {FOLDED.sub(' ', value)}" for name, value in fields if value is not None]
+
+
+def parsed_message(content: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
+    """Status, header fields in their order, and body of an HTTP message."""
     head, _, body = content.partition(b"\r\n\r\n")
-    first, *lines = head.decode("latin-1").split("\r\n")
+    # A line that begins with white space goes on with the field before it.
+    first, *lines = re.split(r"\r\n(?![ \t])", head.decode("latin-1"))
     pairs = (line.partition(":") for line in lines)
     status = first.split(" ")[1] if first.startswith("HTTP/") and " " in first else ""
-    return status, {name.strip().lower(): value.strip() for name, _, value in pairs}, body
+    return status, [(name.strip(), value.strip()) for name, _, value in pairs if name.strip()], body
 
 
 def _unpacked(body: bytes, fields: dict[str, str]) -> bytes:

@@ -47,6 +47,26 @@ def test_records_refer_to_their_response(spark):
     assert text.record_id != about.record_id
 
 
+def test_metadata_keep_all_header_fields(spark):
+    fields = "Content-Type: text/html\r\nSet-Cookie: a=1\r\nSet-Cookie: b=2\r\nX-Long: one\r\n  two\r\nX-Empty:"
+    record = [*SOURCE.items(), ("WARC-IP-Address", "192.0.2.7")]
+    record += [("WARC-Concurrent-To", "<urn:uuid:2>"), ("WARC-Concurrent-To", "<urn:uuid:3>")]
+    table = spark.createDataFrame(
+        [(1, record, message(b"<p>x", fields))],
+        "record_id long, headers array<struct<name:string,value:string>>, content binary",
+    )
+    found = {r.type: r for r in web_derivatives(table).collect()}
+    lines = bytes(found["metadata"].content).decode().split("\r\n")
+    assert [line for line in lines if line.startswith("record-header: ")] == [
+        f"record-header: {name}: {value}" for name, value in record
+    ]
+    assert [line.removeprefix("http-header: ") for line in lines if line.startswith("http-header: ")] == [
+        "Content-Type: text/html", "Set-Cookie: a=1", "Set-Cookie: b=2", "X-Long: one two", "X-Empty: "
+    ]
+    from_map = derived(spark, [(1, dict(record), message(b"<p>x", fields))])[1, "metadata"]
+    assert b"record-header: WARC-IP-Address: 192.0.2.7\r\n" in bytes(from_map.content)
+
+
 def test_odd_responses(spark):
     chunked = b"3;x=y\r\nabc\r\n2\r\nde\r\n0\r\n\r\n"
     rows = [
