@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
@@ -34,6 +34,16 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/refinery/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def staged(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet under :func:`work_root` and read it back.
+
+    Later steps start from the files, so a lost executor costs a re-read and not a recomputation.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder that :func:`fresh_dir` named in this run, on whichever file system it lies."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
