@@ -16,9 +16,16 @@ from refinery.llm.packing import packed_documents
 from refinery.llm.personal_data import FORMS, personal_data, span_list
 from refinery.llm.staging import read_table, staged
 from refinery.llm.token_ids import tokenizer_file
-
+from refinery.llm.url_templates import Rule, judged_urls
 from refinery.session import fresh_dir
 
+URL_RULES = (
+    Rule("block", "net", "/"),
+    Rule("allow", "example.net", "/en/"),
+    Rule("block", "example.com", "/de/"),
+    Rule("allow", "org", "/fr/"),
+)
+
 
 def find_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the equal document that stays."""
@@ -102,3 +109,8 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = staged(word_counts(training), "word-counts")
     scored = scored_documents(docs, counts, trained_model(training, counts))
     return scored.select("doc_id", "held_out", "likelihood.*")
+
+
+def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page, whether its url may be used."""
+    return judged_urls(read_table(spark, data_dir, "pages"), URL_RULES)
