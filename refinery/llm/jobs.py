@@ -17,6 +17,7 @@ from refinery.llm.personal_data import FORMS, personal_data, span_list
 from refinery.llm.staging import read_table, staged
 from refinery.llm.token_ids import tokenizer_file
 from refinery.llm.url_templates import Rule, judged_urls
+from refinery.llm.whitening import whitened_embeddings
 from refinery.session import fresh_dir
 
 URL_RULES = (
@@ -114,3 +115,8 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page, whether its url may be used."""
     return judged_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per embedding, its eight leading principal components at unit variance."""
+    return whitened_embeddings(read_table(spark, data_dir, "embeddings"))
