@@ -1,123 +1,105 @@
-"""Key merges into stored tables, and applying delivery files one after another.
+"""Tables kept current by key: a delivery rewrites only the parts of a table that its keys fall into.
 
-Plain Parquet has no in-place update, so a keyed table that receives merges is kept as a
-change log (merge on read): every batch writes only the rows it changes, and reading takes the
-newest row per key with the same map-side-reduced aggregate as deduplication.
+Plain Parquet has no update in place. A table that receives merges is therefore split into buckets by a
+hash of its key, one folder each. Spark's dynamic partition overwrite replaces the buckets that a
+delivery touches and leaves all others, files included, as they are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from refinery.functions.names import qcol
 from refinery.operators.dedupe import keep_last
 from refinery.operators.joins import join_null_safe
+from refinery.session import folder_names
 
-
+#: Choose more for tables of which a 32nd no longer suits one task.
+BUCKETS = 32
 LINES_PER_TASK = 1 << 17
+BUCKET, FILLER = "__bucket", "__filler"
 
 
-class ChangeLog:
-    """A keyed table stored as an append-only log: each version holds only the rows one batch changed.
+class BucketedTable:
+    """A table under ``root``, split by a hash of the column ``key`` into a fixed number of buckets.
 
-    ``write`` stores a batch's upserted rows and deleted keys as version ``n`` and then records
-    ``n`` in a commit log. ``read`` returns, per key, the row of the newest committed version
-    that holds the key, leaving out deleted keys; it can be restricted to some keys first, so a
-    batch that touches few keys reads and writes little. Rewriting a version (a replay after a
-    failure) replaces it, and an uncommitted, partly written version is never read.
+    Every bucket keeps one filler row, which readers don't see. Without it, a bucket that loses its last row
+    would have nothing to write and so keep its old files.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema, keys: Sequence[str]):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-        self.keys = list(keys)
-        self.columns = [f.name for f in schema.fields]
-        self._known: list[tuple[int, bool]] | None = None
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: str, buckets: int = BUCKETS):
+        self.spark, self.path, self.key, self.buckets = spark, f"{root.rstrip('/')}/current", key, buckets
+        self.next = f"{root.rstrip('/')}/next"
+        self.columns = schema.names
+        self.stored_schema = T.StructType(
+            [*schema.fields, T.StructField(FILLER, T.BooleanType()), T.StructField(BUCKET, T.IntegerType())]
+        )
+
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64(qcol(self.key)), F.lit(self.buckets)).cast("int")
 
-    def _version_path(self, version: int) -> str:
-        return f"{self.root}/v={version:012d}"
+    def _rows(self, path: str, buckets: Sequence[int] | None) -> DataFrame:
+        if not folder_names(self.spark, path):
+            return self.spark.createDataFrame([], self.stored_schema)
+        rows = self.spark.read.schema(self.stored_schema).parquet(path)
+        return rows if buckets is None else rows.where(F.col(BUCKET).isin(*buckets))
 
-    def _commits(self) -> list[tuple[int, bool]]:
-        """Committed (version, is_base) pairs: read from storage once, then kept up to date here.
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The table's rows, or those whose key is in the frame ``only``; then other buckets aren't read."""
+        rows = self._rows(self.path, None if only is None else self._buckets_of(only)).where(~F.col(FILLER))
+        rows = rows.select(*map(qcol, self.columns))
+        return rows if only is None else rows.join(only.select(self.key).distinct(), self.key, "left_semi")
 
-        The log has one small row per committed batch; a new instance (a restart) starts from
-        what storage holds.
+    def _buckets_of(self, rows: DataFrame) -> list[int]:
+        return [row[0] for row in rows.select(self.bucket()).distinct().collect()]
+
+    def merge(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
+        """Keep the last row of each of ``keys`` by ``order``, among stored and new rows.
+
+        Merging the same or an older delivery again changes nothing. ``keys`` must include the table's key.
         """
-        if self._known is None:
-            try:
-                rows = self.spark.read.schema("version long, base boolean").parquet(f"{self.root}/_commits").collect()
-            except AnalysisException:
-                rows = []
-            self._known = [(r["version"], bool(r["base"])) for r in rows]
-        return self._known
-
-    def _span(self, before: int | None) -> tuple[list[int], int | None]:
-        """Committed versions (below ``before``) from the newest base on, and that base."""
-        log = [(v, b) for v, b in self._commits() if before is None or v < before]
-        bases = [v for v, b in log if b]
-        base = max(bases) if bases else None
-        return sorted({v for v, _ in log if base is None or v >= base}), base
-
-    def committed(self, before: int | None = None) -> int | None:
-        """The newest committed version (below ``before``), or None."""
-        versions, _ = self._span(before)
-        return versions[-1] if versions else None
-
-    def _commit(self, version: int, base: bool) -> None:
-        marker = self.spark.range(1).select(
-            F.lit(version).cast("long").alias("version"), F.lit(base).cast("boolean").alias("base")
-        )
-        marker.write.mode("append").parquet(f"{self.root}/_commits")
-        self._commits().append((version, base))
-
-    def write(self, upserts: DataFrame, deleted_keys: DataFrame | None, version: int) -> None:
-        rows = upserts.select(*[qcol(c) for c in self.columns]).withColumn("__deleted", F.lit(False))
-        if deleted_keys is not None:
-            gone = deleted_keys.select(*[qcol(k) for k in self.keys]).select(
-                *[qcol(c) if c in self.keys else F.lit(None).cast(self.schema[c].dataType).alias(c)
-                  for c in self.columns]
-            ).withColumn("__deleted", F.lit(True))
-            rows = rows.unionByName(gone)
-        rows.withColumn("__version", F.lit(version).cast("long")).write.mode("overwrite").parquet(
-            self._version_path(version)
+        self._rewrite(rows, lambda stored: keep_last(stored.unionByName(rows.select(*stored.columns)), keys, order))
+
+    def replace(self, touched: DataFrame, rows: DataFrame) -> None:
+        """Give the keys in ``touched`` the new ``rows``; a key without one loses its rows."""
+        touched = touched.select(self.key).distinct()
+        self._rewrite(
+            touched,
+            lambda stored: join_null_safe(stored, touched, [self.key], "left_anti").unionByName(rows.select(*stored.columns)),
         )
-        self._commit(version, base=False)
 
-    def compact(self, version: int) -> None:
-        """Write the whole current table as base version ``version``; later reads start there.
+    def _rewrite(self, touched: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Write the new content of the touched buckets aside, then swap it in.
 
-        Older versions are left in place (a reader that started before still sees them) but no
-        longer read, so a read costs the table's size plus the changes since the last base.
+        Spark swaps buckets one by one: it removes the old folder and moves the new one there. If a run dies in
+        between, the bucket is missing; the next run first brings it back from the copy that was written aside.
         """
-        # A replay of this version must not read what it is about to replace.
-        current = self.read(before=version)
-        current.withColumn("__deleted", F.lit(False)).withColumn("__version", F.lit(version).cast("long")).write.mode(
-            "overwrite"
-        ).parquet(self._version_path(version))
-        self._commit(version, base=True)
-
-    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The table as of the newest committed version (below ``before``), optionally only the
-        keys in ``only`` (a frame of key columns; nulls match nulls)."""
-        wanted, _ = self._span(before)
-        if not wanted:
-            return self.spark.createDataFrame([], self.schema)
-        # Only committed versions from the newest base on; the filter reaches the Parquet scan.
-        log_schema = T.StructType(self.schema.fields + [T.StructField("__deleted", T.BooleanType()),
-                                                        T.StructField("__version", T.LongType())])
-        log = self.spark.read.schema(log_schema).parquet(f"{self.root}/v=*").select(
-            *[qcol(f.name) for f in log_schema.fields]
-        ).filter(F.col("__version").isin(wanted))
-        if only is not None:
-            log = join_null_safe(log, only.distinct(), only.columns, "left_semi")
-        latest = keep_last(log, self.keys, ["__version"])
-        return latest.filter(~F.col("__deleted")).select(*[qcol(c) for c in self.columns])
+        self._restore()
+        buckets = self._buckets_of(touched)
+        if not buckets:
+            return
+        stored = self._rows(self.path, buckets).where(~F.col(FILLER)).select(*map(qcol, self.columns))
+        content = change(stored).withColumns({FILLER: F.lit(False), BUCKET: self.bucket()})
+        fillers = self.spark.createDataFrame([(b,) for b in buckets], f"{BUCKET} int").withColumn(FILLER, F.lit(True))
+        content = content.unionByName(fillers, allowMissingColumns=True).repartition(len(buckets), BUCKET)
+        content.write.mode("overwrite").partitionBy(BUCKET).parquet(self.next)
+        self._swap_in(buckets)
+
+    def _swap_in(self, buckets: Sequence[int]) -> None:
+        rows = self._rows(self.next, buckets).repartition(len(buckets), BUCKET)
+        rows = rows.sortWithinPartitions(BUCKET, self.key)
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(self.path)
+
+    def _restore(self) -> None:
+        written = folder_names(self.spark, self.next)
+        if "_SUCCESS" in written:
+            lost = written - folder_names(self.spark, self.path) - {"_SUCCESS"}
+            if lost:
+                self._swap_in([int(name.partition("=")[2]) for name in lost])
 
 
 def stage_by_file(df: DataFrame, file_column: str, line_column: str, path: str) -> Callable[[str], DataFrame]:
@@ -140,33 +122,23 @@ def stage_by_file(df: DataFrame, file_column: str, line_column: str, path: str)
 
 
 def apply_deliveries(
-    spark: SparkSession,
     deliveries: DataFrame,
-    file_column: str,
-    line_column: str,
+    order: tuple[str, str],
     prepare: Callable[[DataFrame], DataFrame],
     keys: Sequence[str],
     root: str,
     files: Sequence[str] | None = None,
-    compact_every: int = 8,
 ) -> DataFrame:
     """Merge each delivery file's rows, in file-name order, into an initially empty stored table.
 
-    ``prepare`` cleans one batch and keeps its last row per key. Each file adds one version to a
-    :class:`ChangeLog` holding only that file's rows, so a merge costs the size of the delivery,
-    not of the table; every ``compact_every`` files the log is compacted. The list of file
-    names is the only thing brought to the driver. Returns the table after the last file.
+    ``order`` names the columns with a row's file and its place there. ``prepare`` cleans one delivery, keeps
+    its last row per key and leaves those columns in. The table is bucketed by the first of ``keys``. The list of
+    file names is the only thing brought to the driver. Returns the table after the last file.
     """
     if files is None:
-        files = [r[0] for r in deliveries.select(file_column).distinct().orderBy(file_column).collect()]
-    schema = prepare(deliveries.limit(0)).schema
-    table = ChangeLog(spark, root, schema, keys)
-    rows_of = stage_by_file(deliveries, file_column, line_column, f"{root}/_deliveries")
-    version = 0
-    for count, name in enumerate(files, start=1):
-        version += 1
-        table.write(prepare(rows_of(name)), None, version)
-        if compact_every and count % compact_every == 0:
-            version += 1
-            table.compact(version)
-    return table.read()
+        files = [r[0] for r in deliveries.select(order[0]).distinct().orderBy(order[0]).collect()]
+    table = BucketedTable(deliveries.sparkSession, root, prepare(deliveries.limit(0)).schema, keys[0])
+    rows_of = stage_by_file(deliveries, *order, f"{root}/deliveries")
+    for name in files:
+        table.merge(prepare(rows_of(name)), keys, order)
+    return table.read().drop(*order)

@@ -8,8 +8,8 @@ checkpoint folder, in a schema no other run uses, and return what they read back
 from __future__ import annotations
 
 import datetime as dt
-
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -52,7 +52,7 @@ from refinery.operators.clean import (
 from refinery.operators.dedupe import drop_repeated, keep_first, keep_last
 from refinery.operators.history import changed_rows, latest_before, versions
 from refinery.operators.joins import join_fanout, join_with_precedence, key_presence
-from refinery.operators.merge import ChangeLog, apply_deliveries, stage_by_file
+from refinery.operators.merge import BucketedTable, apply_deliveries, stage_by_file
 from refinery.operators.profiles import histogram_profiles
 from refinery.operators.quality import (
     duplicate_keys,
@@ -524,9 +524,9 @@ def _upsert(spark, data_dir, extract, clean, keys):
     raw = read_extract(spark, data_dir, extract)
 
     def prepare(batch):
-        return clean(batch, cat)
+        return clean(batch, cat, keep_order_columns=True)
 
-    return apply_deliveries(spark, raw, *ORDER, prepare, keys, fresh_dir(spark, f"upsert-{extract}"))
+    return apply_deliveries(raw, ORDER, prepare, keys, fresh_dir(spark, f"upsert-{extract}"))
 
 
 def upsert_titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -549,9 +549,8 @@ def incremental_wide_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Delivery files of all three extracts are applied in file-name order. Each file's cleaned rows
     are merged into its kind's stored table; then the wide rows of the ids it carries are rebuilt
-    from the stored tables (read for those ids only) and merged into the stored wide table, with
-    ids no longer present in all three marked deleted. Every stored table is a change log, so a
-    file writes only the rows it touches.
+    from the stored tables and replaced, and ids no longer present in all three lose theirs. All
+    tables are bucketed by title, so a file reads and rewrites only the buckets of its titles.
     """
     cat = load_catalogue()
     raws = read_extracts(spark, data_dir)
@@ -560,38 +559,23 @@ def incremental_wide_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         "title_stats": (clean_stats, ["anime_id"], "anime_id"),
         "title_scores": (clean_scores, ["anime_id", "score"], "anime_id"),
     }
-    files = (
-        raws["anime_titles"].select("src_file", F.lit("anime_titles").alias("kind"))
-        .unionByName(raws["title_stats"].select("src_file", F.lit("title_stats").alias("kind")))
-        .unionByName(raws["title_scores"].select("src_file", F.lit("title_scores").alias("kind")))
-        .distinct().orderBy("src_file", "kind").collect()
-    )
+    files = reduce(DataFrame.unionByName, (raws[kind].select("src_file", F.lit(kind).alias("kind")) for kind in kinds))
     root = fresh_dir(spark, "incremental")
-    tables = {
-        kind: ChangeLog(spark, f"{root}/{kind}", clean(raws[kind].limit(0), cat).schema, keys)
-        for kind, (clean, keys, _) in kinds.items()
-    }
-    empty = {kind: clean(raws[kind].limit(0), cat) for kind, (clean, _, _) in kinds.items()}
-    wide_schema = wide_table(
-        empty["anime_titles"], votes_table(empty["title_scores"], cat.votes), empty["title_stats"], cat
-    ).schema
-    wide = ChangeLog(spark, f"{root}/wide", wide_schema, ["anime_id"])
-    rows_of = {kind: stage_by_file(raws[kind], *ORDER, f"{root}/_deliveries/{kind}") for kind in kinds}
-    for version, row in enumerate(files, start=1):
-        kind, name = row["kind"], row["src_file"]
-        clean, _, id_col = kinds[kind]
-        batch_raw = rows_of[kind](name)
-        tables[kind].write(clean(batch_raw, cat), None, version)
-        touched = batch_raw.select(F.col(id_col).alias("anime_id")).filter(F.col("anime_id").isNotNull()).distinct()
-        touched = touched.checkpoint(eager=True)
-        fresh = wide_table(
-            tables["anime_titles"].read(only=touched),
-            votes_table(tables["title_scores"].read(only=touched), cat.votes),
-            tables["title_stats"].read(only=touched),
-            cat,
-        ).checkpoint(eager=True)
-        gone = touched.join(fresh.select("anime_id"), "anime_id", "left_anti")
-        wide.write(fresh, gone, version)
+    empty = {kind: clean(raws[kind].limit(0), cat, keep_order_columns=True) for kind, (clean, _, _) in kinds.items()}
+    tables = {kind: BucketedTable(spark, f"{root}/{kind}", empty[kind].schema, "anime_id") for kind in kinds}
+
+    def joined(parts: Mapping[str, DataFrame]) -> DataFrame:
+        titles, stats, scores = (parts[kind].drop(*ORDER) for kind in kinds)
+        return wide_table(titles, votes_table(scores, cat.votes), stats, cat)
+
+    wide = BucketedTable(spark, f"{root}/wide", joined(empty).schema, "anime_id")
+    rows_of = {kind: stage_by_file(raws[kind], *ORDER, f"{root}/deliveries/{kind}") for kind in kinds}
+    for name, kind in files.distinct().orderBy("src_file", "kind").collect():
+        clean, keys, id_col = kinds[kind]
+        delivery = rows_of[kind](name)
+        tables[kind].merge(clean(delivery, cat, keep_order_columns=True), keys, ORDER)
+        touched = delivery.select(F.col(id_col).alias("anime_id")).where("anime_id IS NOT NULL").distinct()
+        wide.replace(touched, joined({kind: table.read(only=touched) for kind, table in tables.items()}))
     return wide.read()
 
 

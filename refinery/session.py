@@ -44,6 +44,13 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def folder_names(spark: SparkSession, path: str) -> set[str]:
+    """Names of what a folder holds, on whichever file system it lies; none if it doesn't exist."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    return {entry.getPath().getName() for entry in files.listStatus(folder)} if files.exists(folder) else set()
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder that :func:`fresh_dir` named in this run, on whichever file system it lies."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)

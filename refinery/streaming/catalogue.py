@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from refinery.operators.clean import quarantine_values
@@ -27,7 +28,7 @@ from refinery.plans.catalogue import (
     votes_table,
 )
 from refinery.sources.extracts import SCORES_SCHEMA, TITLES_SCHEMA
-from refinery.operators.merge import ChangeLog
+from refinery.operators.merge import BucketedTable
 from refinery.streaming.keep_last import read_stream, start_dedup_append, start_keep_last
 
 SCORE_KEYS = ("anime_id", "score")
@@ -39,42 +40,50 @@ def _paths(root: str, name: str) -> tuple[str, str]:
     return f"{root.rstrip('/')}/{name}", f"{root.rstrip('/')}/_checkpoints/{name}"
 
 
-def _clean_scores_stream(spark: SparkSession, landing: str, max_files: int) -> DataFrame:
-    stream = read_stream(spark, landing, SCORES_SCHEMA, max_files)
-    return clean_scores(stream, load_catalogue(), dedupe=False, keep_order_columns=True)
+def _stored(spark: SparkSession, root: str, name: str, schema: T.StructType) -> BucketedTable:
+    return BucketedTable(spark, _paths(root, name)[0], schema, "anime_id")
 
 
-def start_scores(spark: SparkSession, landing: str, root: str, max_files: int = 1, available_now: bool = True) -> StreamingQuery:
-    cleaned = _clean_scores_stream(spark, landing, max_files)
-    table, checkpoint = _paths(root, "scores")
-    return start_keep_last(cleaned, SCORE_KEYS, ORDER, table, checkpoint, available_now=available_now)
+def _cleaned(raw: DataFrame, clean) -> DataFrame:
+    return clean(raw, load_catalogue(), dedupe=False, keep_order_columns=True)
+
+
+def _scores(spark: SparkSession, root: str) -> BucketedTable:
+    return _stored(spark, root, "scores", _cleaned(spark.createDataFrame([], SCORES_SCHEMA), clean_scores).schema)
+
+
+def _titles(spark: SparkSession, root: str) -> BucketedTable:
+    return _stored(spark, root, "all_anime", _cleaned(spark.createDataFrame([], TITLES_SCHEMA), clean_titles).schema)
+
+
+def _votes(spark: SparkSession, root: str) -> BucketedTable:
+    cat = load_catalogue()
+    empty = clean_scores(spark.createDataFrame([], SCORES_SCHEMA), cat)
+    return _stored(spark, root, "anime_votes_raw", votes_table(empty, cat.votes).schema)
+
+
+def start_scores(
+    spark: SparkSession, landing: str, root: str, max_files: int = 1, available_now: bool = True, on_merged=None
+) -> StreamingQuery:
+    cleaned = _cleaned(read_stream(spark, landing, SCORES_SCHEMA, max_files), clean_scores)
+    checkpoint = _paths(root, "scores")[1]
+    return start_keep_last(cleaned, SCORE_KEYS, ORDER, _scores(spark, root), checkpoint, on_merged, available_now)
 
 
 def scores_table(spark: SparkSession, root: str) -> DataFrame:
-    """The stored ``scores`` table as of the last committed micro-batch."""
-    schema = clean_scores(spark.createDataFrame([], SCORES_SCHEMA), load_catalogue(), dedupe=False,
-                          keep_order_columns=True).schema
-    return ChangeLog(spark, _paths(root, "scores")[0], schema, SCORE_KEYS).read().select(*SCORES_COLUMNS)
+    """The stored ``scores`` table as of the last merged micro-batch."""
+    return _scores(spark, root).read().select(*SCORES_COLUMNS)
 
 
 def start_titles(spark: SparkSession, landing: str, root: str, max_files: int = 1, available_now: bool = True) -> StreamingQuery:
-    stream = read_stream(spark, landing, TITLES_SCHEMA, max_files)
-    cleaned = clean_titles(stream, load_catalogue(), dedupe=False, keep_order_columns=True)
-    table, checkpoint = _paths(root, "all_anime")
-    return start_keep_last(cleaned, TITLE_KEYS, ORDER, table, checkpoint, available_now=available_now)
+    cleaned = _cleaned(read_stream(spark, landing, TITLES_SCHEMA, max_files), clean_titles)
+    checkpoint = _paths(root, "all_anime")[1]
+    return start_keep_last(cleaned, TITLE_KEYS, ORDER, _titles(spark, root), checkpoint, available_now=available_now)
 
 
 def titles_table(spark: SparkSession, root: str) -> DataFrame:
-    """The stored ``all_anime`` table as of the last committed micro-batch."""
-    schema = clean_titles(spark.createDataFrame([], TITLES_SCHEMA), load_catalogue(), dedupe=False,
-                          keep_order_columns=True).schema
-    return ChangeLog(spark, _paths(root, "all_anime")[0], schema, TITLE_KEYS).read().select(*TITLE_COLUMNS)
-
-
-def _votes_schema(spark: SparkSession):
-    cat = load_catalogue()
-    empty = clean_scores(spark.createDataFrame([], SCORES_SCHEMA), cat)
-    return votes_table(empty, cat.votes).schema
+    """The stored ``all_anime`` table as of the last merged micro-batch."""
+    return _titles(spark, root).read().select(*TITLE_COLUMNS)
 
 
 def start_votes(spark: SparkSession, landing: str, root: str, max_files: int = 1, available_now: bool = True) -> StreamingQuery:
@@ -82,25 +91,18 @@ def start_votes(spark: SparkSession, landing: str, root: str, max_files: int = 1
 
     A touched title whose cells no longer hold any vote count loses its row.
     """
-    cat = load_catalogue()
-    votes_root = _paths(root, "anime_votes_raw")[0]
-    votes = ChangeLog(spark, votes_root, _votes_schema(spark), TITLE_KEYS)
+    votes, histogram = _votes(spark, root), load_catalogue().votes
 
-    def rebuild(changed: DataFrame, cells: ChangeLog, version: int) -> None:
+    def rebuild(changed: DataFrame, cells: BucketedTable) -> None:
         touched = changed.select("anime_id").filter(F.col("anime_id").isNotNull()).distinct()
-        fresh = votes_table(cells.read(only=touched), cat.votes).checkpoint(eager=True)
-        gone = touched.join(fresh.select("anime_id"), "anime_id", "left_anti")
-        votes.write(fresh, gone, version)
+        votes.replace(touched, votes_table(cells.read(only=touched), histogram))
 
-    cleaned = _clean_scores_stream(spark, landing, max_files)
-    table, checkpoint = _paths(root, "scores")
-    return start_keep_last(cleaned, SCORE_KEYS, ORDER, table, checkpoint, on_merged=rebuild,
-                           available_now=available_now)
+    return start_scores(spark, landing, root, max_files, available_now, on_merged=rebuild)
 
 
 def votes_table_stored(spark: SparkSession, root: str) -> DataFrame:
-    """The stored vote-count histogram table as of the last committed micro-batch."""
-    return ChangeLog(spark, _paths(root, "anime_votes_raw")[0], _votes_schema(spark), TITLE_KEYS).read()
+    """The stored vote-count histogram table as of the last merged micro-batch."""
+    return _votes(spark, root).read()
 
 
 def start_quarantine(spark: SparkSession, landing: str, root: str, max_files: int = 1, available_now: bool = True) -> StreamingQuery:

@@ -7,12 +7,10 @@ Each job is one Structured Streaming query:
    in the query's checkpoint, so a file that arrives after a later-named one never overrides
    it, and a restart resumes where the checkpoint left off. In update mode each micro-batch
    emits only the keys whose winning row changed.
-3. ``foreachBatch`` writes those rows to the stored table, a change log
-   (``refinery.operators.merge.ChangeLog``): each micro-batch adds one version, named by its
-   batch id, holding only the changed rows, and a commit log marks it complete. Readers take
-   the newest committed row per key. A batch replayed after a failure rewrites the same
-   version with the same rows, so it leaves no trace, and a partly written version is never
-   read. A micro-batch therefore costs the size of what changed, not of the table.
+3. ``foreachBatch`` merges those rows into the stored table, which rewrites only the buckets that
+   their keys fall into (``refinery.operators.merge.BucketedTable``). Stored rows keep their
+   delivery position and the greatest one wins, so a batch replayed after a failure, even one that
+   broke off while it was being written, leaves no trace.
 """
 
 from __future__ import annotations
@@ -25,7 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from refinery.functions.names import qcol
-from refinery.operators.merge import ChangeLog
+from refinery.operators.merge import BucketedTable
 
 
 def latest_rows(stream: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -43,30 +41,24 @@ def start_keep_last(
     stream: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    table_root: str,
+    table: BucketedTable,
     checkpoint: str,
-    on_merged: Callable[[DataFrame, ChangeLog, int], None] | None = None,
+    on_merged: Callable[[DataFrame, BucketedTable], None] | None = None,
     available_now: bool = True,
-    compact_every: int = 16,
 ) -> StreamingQuery:
-    """Start the keep-last query: ``stream`` rows (cleaned, with ``order`` columns) into a stored table.
+    """Start the keep-last query: ``stream`` rows (cleaned, with ``order`` columns) into ``table``.
 
     The stored table keeps the ``order`` columns. ``on_merged``, when given, is called with the
-    changed rows, the stored table and the log version after each merge, inside the same
-    micro-batch, so derived tables stay consistent with it. Batch ``n`` writes log version
-    ``2n``; every ``compact_every`` batches the log is compacted into version ``2n + 1``.
+    changed rows and the stored table after each merge, inside the same micro-batch, so derived
+    tables stay consistent with it.
     """
-    spark = stream.sparkSession
     columns = list(stream.columns)
-    table = ChangeLog(spark, table_root, stream.schema, keys)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         changed = _unpack(batch, columns).checkpoint(eager=True)
-        table.write(changed, None, 2 * batch_id)
+        table.merge(changed, keys, order)
         if on_merged is not None:
-            on_merged(changed, table, 2 * batch_id)
-        if compact_every and batch_id % compact_every == compact_every - 1:
-            table.compact(2 * batch_id + 1)
+            on_merged(changed, table)
 
     writer = (
         latest_rows(stream, keys, order)

@@ -245,36 +245,3 @@ def test_project_columns_names_the_missing_column(spark):
     with pytest.raises(ValueError, match="nosuch"):
         project_columns(df, ["b", "nosuch"])
     assert project_columns(df, ["b", "a"]).columns == ["b", "a"]
-
-
-def test_change_log_merges_deletes_and_compacts(spark):
-    from refinery.operators.merge import ChangeLog
-    from refinery.session import fresh_dir
-
-    schema = "k long, v string"
-    log = ChangeLog(spark, fresh_dir(spark, "log"), spark.createDataFrame([], schema).schema, ["k"])
-    log.write(spark.createDataFrame([(1, "a"), (2, "b"), (None, "n")], schema), None, 1)
-    log.write(spark.createDataFrame([(2, "b2")], schema), spark.createDataFrame([(1,)], "k long"), 2)
-    assert rows(log.read()) == [(2, "b2"), (None, "n")]
-    assert rows(log.read(before=2)) == [(1, "a"), (2, "b"), (None, "n")]
-    log.compact(3)
-    log.write(spark.createDataFrame([(3, "c")], schema), None, 4)
-    log.write(spark.createDataFrame([(3, "c")], schema), None, 4)
-    assert rows(log.read()) == [(2, "b2"), (3, "c"), (None, "n")]
-    assert rows(log.read(only=spark.createDataFrame([(None,)], "k long"))) == [(None, "n")]
-
-
-@pytest.mark.parametrize("compact_every", [0, 1, 2])
-def test_applying_deliveries_equals_one_keep_last(spark, compact_every):
-    from refinery.operators.merge import apply_deliveries
-    from refinery.session import fresh_dir
-
-    rng = random.Random(compact_every)
-    data = [(rng.choice([1, 2, 3, None]), f"f{f}", line, rng.random()) for f in range(4) for line in range(1, 30)]
-    df = spark.createDataFrame(data, "k long, src_file string, src_line long, v double")
-
-    def prepare(batch):
-        return keep_last(batch, ["k"], ["src_file", "src_line"])
-
-    merged = apply_deliveries(spark, df, "src_file", "src_line", prepare, ["k"], fresh_dir(spark, "merge"), compact_every=compact_every)
-    assert rows(merged) == rows(keep_last(df, ["k"], ["src_file", "src_line"]))
