@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from refinery.functions.names import qcol
 
 
-# Shares are summed as exact decimals, so a sum that lands on a threshold gives the same verdict
-# whatever order the rows are added in.
-EXACT_SHARE = "decimal(20,4)"
+# Shares are summed as the decimals that they print as, so a sum that lands on a threshold gives the
+# same verdict whatever order the rows are added in.
+EXACT_SHARE = "decimal(28,17)"
 
 
 def _listed(c, labels: Sequence[int]):
@@ -39,17 +39,20 @@ def histogram_checks(
     Exact copies (equal ``copy_keys``) count once. Per extract: ``buckets`` (distinct listed
     buckets present), ``repeated_buckets`` (listed buckets on more than one row),
     ``unlisted_rows`` (bucket null or not listed), ``votes_sum`` and ``pct_sum`` (sums of
-    present values, null if none; shares summed exactly to four decimals) and ``ok`` (no repeats, no unlisted rows, shares add up).
+    present values, null if none; shares summed exactly) and ``ok`` (no repeats, no unlisted rows,
+    shares add up).
     """
     keys = list(extract_keys)
-    present = cells.filter(F.greatest(*[qcol(k).isNull() for k in keys]) == F.lit(False))
+    present = cells
+    for k in keys:
+        present = present.filter(qcol(k).isNotNull())
     distinct_rows = present.groupBy(*[qcol(k) for k in [*keys, *copy_keys]]).agg(
         F.first(qcol(bucket)).alias(bucket), F.first(qcol(count)).alias(count), F.first(qcol(share)).alias(share)
     )
     per_bucket = distinct_rows.groupBy(*[qcol(k) for k in keys], qcol(bucket)).agg(
         F.count(F.lit(1)).alias("__rows"),
         F.sum(qcol(count)).alias("__votes"),
-        F.sum(F.when(~F.isnan(qcol(share)), qcol(share)).cast(EXACT_SHARE)).alias("__pct"),
+        F.sum(F.when(~F.isnan(qcol(share)), qcol(share)).cast("string").cast(EXACT_SHARE)).alias("__pct"),
     )
     listed = _listed(qcol(bucket), labels)
     report = per_bucket.groupBy(*[qcol(k) for k in keys]).agg(

@@ -225,26 +225,6 @@ SELECT h.anime_id, h.moment AS scored_at, votes_total, s.moment AS counted_at, c
        CASE WHEN total <> 0 THEN votes_total::DOUBLE / total END AS voter_share
 FROM h ASOF LEFT JOIN s ON h.anime_id = s.anime_id AND h.moment >= s.moment"""
 
-
-def _without_last_file(sql: str) -> str:
-    for table in ("anime_titles", "title_stats", "title_scores"):
-        earlier = f"(SELECT * FROM {table} WHERE src_file < (SELECT max(src_file) FROM {table} AS t))"
-        sql = sql.replace(f"FROM {table}", f"FROM {earlier}")
-    return sql
-
-
-_WIDE_NAMES = [c.split(".")[1].strip('"') for c in _WIDE_COLUMNS.split(", ")][1:]
-_DIFFERING = ", ".join(f"""CASE WHEN b."{c}" IS DISTINCT FROM a."{c}" THEN '{c}' END""" for c in _WIDE_NAMES)
-WIDE_CHANGES = f"""
-SELECT * FROM (
-  SELECT coalesce(a.anime_id, b.anime_id) AS anime_id,
-         CASE WHEN b.anime_id IS NULL THEN 'added' WHEN a.anime_id IS NULL THEN 'removed' ELSE 'changed' END AS change,
-         CASE WHEN a.anime_id IS NULL OR b.anime_id IS NULL THEN []::VARCHAR[]
-              ELSE list_filter([{_DIFFERING}], lambda x: x IS NOT NULL) END AS changed_columns,
-         {", ".join(f'a."{c}"' for c in _WIDE_NAMES)}
-  FROM ({_without_last_file(WIDE_RAW)}) b FULL JOIN ({WIDE_RAW}) a ON a.anime_id = b.anime_id)
-WHERE change <> 'changed' OR len(changed_columns) > 0"""
-
 _SEVEN_COUNTS = f"SELECT table_name, true AS written, row_count FROM ({_COUNTS_DEDUPED}) WHERE table_name <> 'dim_day'"
 
 QUERIES: dict[str, str] = {
@@ -399,7 +379,6 @@ GROUP BY anime_id, extract_date""",
 SELECT load_date, count(*) AS titles, sum(total)::BIGINT AS users FROM ({STATS_CLEAN}) GROUP BY load_date""",
     "title_history": TITLE_HISTORY,
     "score_stats_as_of": SCORE_STATS_AS_OF,
-    "wide_change_feed": WIDE_CHANGES,
     "top_titles_by_air_quarter": f"""
 SELECT year(aired_from)::INT AS _year, quarter(aired_from)::INT AS quarter,
        (rank() OVER (PARTITION BY year(aired_from), quarter(aired_from) ORDER BY score DESC))::INT AS rank,
