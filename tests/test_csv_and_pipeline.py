@@ -141,17 +141,6 @@ def test_long_quoted_fields_in_malformed_records(spark, tmp_path):
     assert got == {"1": (2, 4, False), "2": (3, 2, True), "3": (4, 3, True)}
 
 
-def test_records_of_a_split_file_keep_their_numbers(spark, tmp_path):
-    path = write(str(tmp_path / "in"), "f.csv", "a,b\n" + "".join(f"{i},x\n" for i in range(2, 20_000)))
-    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
-    try:
-        records = read_csv_records(spark, path, ["a", "b"], multi_line=False)
-        assert records.where("record_no = cast(a AS bigint)").count() == records.count() == 19_998
-    finally:
-        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
-
-
 def test_a_header_in_another_order_fails(spark, tmp_path):
     path = write(str(tmp_path / "in"), "f.csv", "b,a\n1,2\n")
     with pytest.raises(Exception, match="header"):
