@@ -50,6 +50,11 @@ def reset_schema(spark: SparkSession, schema: str, location: str) -> None:
     spark.sql(f"CREATE SCHEMA {name} LOCATION {_literal(location)}")
 
 
+def drop_schema(spark: SparkSession, schema: str) -> None:
+    """Drop ``schema`` with all its tables and data."""
+    spark.sql(f"DROP SCHEMA IF EXISTS {quote_name(schema)} CASCADE")
+
+
 def ensure_schema(spark: SparkSession, schema: str, location: str) -> None:
     """Create ``schema`` at ``location`` unless it exists; its tables are kept."""
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quote_name(schema)} LOCATION {_literal(location)}")
@@ -141,6 +146,24 @@ def describe_tables(
             spark.sql(f"ALTER TABLE {quote_name(table)} ALTER COLUMN {quote_name(column)} COMMENT {_literal(text)}")
 
 
+def replace_view(spark: SparkSession, name: str, table: str) -> None:
+    """Point the view ``name`` at ``table``, taking over its descriptions; readers see the old or the new one."""
+    columns = ", ".join(
+        quote_name(c.name) + (f" COMMENT {_literal(c.description)}" if c.description else "")
+        for c in spark.catalog.listColumns(table)
+    )
+    text = _literal(spark.catalog.getTable(table).description or "")
+    spark.sql(f"CREATE OR REPLACE VIEW {quote_name(name)} ({columns}) COMMENT {text} AS SELECT * FROM {quote_name(table)}")
+
+
+def view_text(spark: SparkSession, name: str) -> str:
+    """The query behind the view ``name``; empty if there is none."""
+    if not spark.catalog.tableExists(name):
+        return ""
+    info = {row[0]: row[1] for row in spark.sql(f"DESCRIBE TABLE EXTENDED {quote_name(name)}").collect()}
+    return info.get("View Text") or ""
+
+
 def table_descriptions(spark: SparkSession, tables: Sequence[str]) -> DataFrame:
     """Descriptions read back from the catalog: ``table_name``, ``column_name`` (null for the table), ``comment``."""
     rows = []
