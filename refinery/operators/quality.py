@@ -106,6 +106,24 @@ def duplicate_keys(tables: Mapping[str, tuple[DataFrame, Sequence[str]]], copy_k
     )
 
 
+def delivered_rows(df: DataFrame, keys: Sequence[str], order: tuple[str, str]) -> DataFrame:
+    """Per delivery file, what became of its rows: ``rows, repeats, replaced, current``.
+
+    ``order`` names the file and the place in it. Rows that share a place are ``repeats`` of the first. A key's last
+    place is ``current``, all its others are ``replaced``. Nulls in ``keys`` equal each other.
+    """
+    file, place = order
+    places = df.groupBy(*map(qcol, order)).agg(F.count("*").alias("copies"))
+    files = places.groupBy(qcol(file)).agg(F.sum("copies").alias("rows"), F.count("*").alias("places"))
+    last = df.groupBy(*map(qcol, keys)).agg(F.max(F.struct(*map(qcol, order))).alias("last"))
+    current = last.groupBy(F.col("last").getField(file).alias(file)).agg(F.count("*").alias("current"))
+    kept = F.coalesce("current", F.lit(0))
+    return files.join(current, file, "left").select(
+        qcol(file), "rows", (F.col("rows") - F.col("places")).alias("repeats"),
+        (F.col("places") - kept).alias("replaced"), kept.alias("current"),
+    )
+
+
 def unlisted_buckets(cells: DataFrame, bucket: str, key: str, count: str, labels: Sequence[int]) -> DataFrame:
     """Per bucket value that is null or not listed: rows, distinct non-null keys, summed counts."""
     return (

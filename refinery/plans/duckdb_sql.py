@@ -225,6 +225,45 @@ SELECT h.anime_id, h.moment AS scored_at, votes_total, s.moment AS counted_at, c
        CASE WHEN total <> 0 THEN votes_total::DOUBLE / total END AS voter_share
 FROM h ASOF LEFT JOIN s ON h.anime_id = s.anime_id AND h.moment >= s.moment"""
 
+_TAKING = """
+SELECT * FROM title_scores
+WHERE anime_id IS NOT NULL AND score IS NOT NULL AND percentage IS NOT NULL AND NOT isnan(percentage)"""
+WITHOUT_EACH_FILE = f"""
+SELECT f.src_file, f.anime_id, count(t.src_file) AS rows_left,
+       {", ".join(f'avg(CASE WHEN t.score = {k} THEN t.percentage END)::DOUBLE AS "{k}"' for k in _LABELS)}
+FROM (SELECT DISTINCT src_file, anime_id FROM ({_TAKING})) f
+LEFT JOIN ({_TAKING}) t ON t.anime_id = f.anime_id AND t.src_file <> f.src_file
+GROUP BY f.src_file, f.anime_id"""
+
+FACT_VOTES = f"""
+WITH versions AS (
+  SELECT 1 + row_number() OVER (ORDER BY valid_from, anime_id) AS title_key, anime_id, valid_from FROM ({TITLE_HISTORY})),
+cells AS (
+  SELECT DISTINCT src_file, src_line, anime_id, score, votes, {_num('percentage')} AS percentage, {_date('load_date')} AS day
+  FROM title_scores)
+SELECT c.src_file, c.src_line,
+       coalesce(arg_max(title_key, valid_from) FILTER (valid_from <= day), arg_min(title_key, valid_from), 1) AS title_key,
+       CASE WHEN any_value(day) BETWEEN DATE '1970-01-01' AND DATE '2050-01-01'
+            THEN 2 + (any_value(day) - DATE '1970-01-01') ELSE 1 END::INT AS load_day_key,
+       any_value(score) AS score, any_value(votes) AS votes, any_value(percentage) AS percentage
+FROM cells c LEFT JOIN versions v ON v.anime_id = c.anime_id
+GROUP BY c.src_file, c.src_line"""
+
+
+def _delivered(table: str, keys: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, src_file, count(*) AS rows, count(*) - count(DISTINCT src_line) AS repeats,
+       count(DISTINCT src_line) - count(DISTINCT src_line) FILTER (last) AS replaced,
+       count(DISTINCT src_line) FILTER (last) AS current
+FROM (SELECT *, rank() OVER (PARTITION BY {keys} ORDER BY src_file DESC, src_line DESC) = 1 AS last FROM {table})
+GROUP BY src_file"""
+
+
+DELIVERED_ROWS = " UNION ALL ".join(
+    _delivered(table, keys)
+    for table, keys in (("anime_titles", "id"), ("title_stats", "anime_id"), ("title_scores", "anime_id, score"))
+)
+
 _SEVEN_COUNTS = f"SELECT table_name, true AS written, row_count FROM ({_COUNTS_DEDUPED}) WHERE table_name <> 'dim_day'"
 
 QUERIES: dict[str, str] = {
@@ -384,6 +423,9 @@ SELECT year(aired_from)::INT AS _year, quarter(aired_from)::INT AS quarter,
        (rank() OVER (PARTITION BY year(aired_from), quarter(aired_from) ORDER BY score DESC))::INT AS rank,
        anime_id, anime_title, score, favorites
 FROM ({TITLES_CLEAN}) WHERE aired_from IS NOT NULL AND score IS NOT NULL QUALIFY rank <= 10""",
+    "withdraw_delivery": WITHOUT_EACH_FILE,
+    "build_star_schema": FACT_VOTES,
+    "delivery_audit": DELIVERED_ROWS,
     "full_refresh": _COUNTS_DEDUPED,
     "full_refresh_keep_repeats": _COUNTS_ALL_ROWS,
     "load_tables_concurrently": _SEVEN_COUNTS,

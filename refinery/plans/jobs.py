@@ -52,9 +52,12 @@ from refinery.operators.clean import (
 from refinery.operators.dedupe import drop_repeated, keep_first, keep_last
 from refinery.operators.history import changed_rows, latest_before, versions
 from refinery.operators.joins import join_fanout, join_with_precedence, key_presence
+from refinery.operators.mean_histograms import MeanHistograms
 from refinery.operators.merge import BucketedTable, apply_deliveries, stage_by_file
+from refinery.operators.positions import with_positions
 from refinery.operators.profiles import histogram_profiles
 from refinery.operators.quality import (
+    delivered_rows,
     duplicate_keys,
     header_drift,
     histogram_checks,
@@ -85,7 +88,7 @@ from refinery.plans.refresh import (
     schema_location,
     table_fingerprint,
 )
-from refinery.session import fresh_dir, unique_name
+from refinery.session import fresh_dir, staged, unique_name
 from refinery.sources.csv import KIND_COLUMNS
 from refinery.sources.extracts import read_extract, read_extracts
 from refinery.spec import CleanSpec, clean_table as spec_clean
@@ -579,6 +582,28 @@ def incremental_wide_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide.read()
 
 
+def withdraw_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Withdraw each histogram file in turn from the stored mean histograms, then deliver it again.
+
+    Per file and title in it: ``rows_left`` and the title's mean shares over the other files.
+    """
+    raw, root = _scores(spark, data_dir), fresh_dir(spark, "mean-histograms")
+    names = [row[0] for row in raw.select("src_file").distinct().orderBy("src_file").collect()]
+    rows_of = stage_by_file(raw, *ORDER, f"{root}/deliveries")
+    histograms = MeanHistograms(spark, root, "anime_id", "score", "percentage", SCORE_LABELS)
+    for name in names:
+        histograms.deliver(rows_of(name), name)
+    parts = []
+    for name in names:
+        delivery = rows_of(name)
+        touched = staged(histograms.keys_of(delivery), "touched")
+        histograms.withdraw(delivery, name)
+        left = touched.join(histograms.read(only=touched), "anime_id", "left").withColumnRenamed("rows", "rows_left")
+        parts.append(staged(left.na.fill(0, ["rows_left"]).select(F.lit(name).alias("src_file"), "*"), "withdrawn"))
+        histograms.deliver(delivery, name)
+    return reduce(DataFrame.unionByName, parts)
+
+
 # ---------------------------------------------------------------- refresh and catalog
 
 def _refresh(spark, data_dir, dedupe=True):
@@ -779,3 +804,47 @@ def top_titles_by_air_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
 def reception_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles grouped by the shape of their score histogram, around eight typical receptions."""
     return histogram_profiles(build_votes_pct(spark, data_dir), SCORE_LABELS, "anime_id")
+
+
+def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish title versions and days as dimensions, and every delivered vote cell as a fact; returns the facts.
+
+    A fact belongs to the version of its title that held when it was extracted, or else to the first one. Facts
+    without a known title or day belong to the dimensions' unknown members, so joins neither lose nor repeat any.
+    """
+    rows = clean_titles(_titles(spark, data_dir), load_catalogue(), dedupe=False, keep_order_columns=True)
+    daily = keep_last(rows.where("load_date IS NOT NULL"), ["anime_id", "load_date"], ORDER).drop(*ORDER)
+    titles = with_positions(versions(daily, "anime_id", "load_date"), ["valid_from", "anime_id"], "title_key", first=2)
+    unknown = spark.createDataFrame([(1,)], "title_key long")
+    # A title has no more versions than there are extract days, so they fit beside each of its facts.
+    held = F.array_sort(F.collect_list(F.struct("valid_from", "title_key")))
+    known = titles.groupBy("anime_id").agg(held.alias("versions"))
+    cells = _scores(spark, data_dir).withColumn("_date", iso_date(F.col("load_date")))
+    in_time = F.filter("versions", lambda version: version["valid_from"] <= F.col("_date"))
+    version = F.coalesce(F.get(in_time, F.size(in_time) - 1), F.get("versions", F.lit(0)))
+    days = dim_day(spark)
+    facts = (
+        keep_last(cells, ORDER, ORDER)
+        .join(known, "anime_id", "left")
+        .join(F.broadcast(days.select("_date", "day_key")), "_date", "left")
+        .select(
+            *ORDER,
+            F.coalesce(version["title_key"], F.lit(1)).alias("title_key"),
+            F.coalesce("day_key", F.lit(1)).alias("load_day_key"),
+            "score",
+            "votes",
+            F.when(~F.isnan("percentage"), F.col("percentage")).alias("percentage"),
+        )
+    )
+    dimensions = {"dim_title": titles.unionByName(unknown, allowMissingColumns=True), CALENDAR_TABLE: days}
+    return _publish(spark, "fact_votes", facts, dimensions)
+
+
+def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery file, how many of its rows are repeats, replaced by later ones, or still current."""
+    keys = {"anime_titles": ["id"], "title_stats": ["anime_id"], "title_scores": ["anime_id", "score"]}
+    raws = read_extracts(spark, data_dir)
+    return reduce(
+        DataFrame.unionByName,
+        (delivered_rows(raws[name], columns, ORDER).select(F.lit(name).alias("table_name"), "*") for name, columns in keys.items()),
+    )
