@@ -14,24 +14,37 @@ from refinery.llm.staging import read_table, staged
 from refinery.llm.token_ids import tokenizer_file
 
 KEY = "row_key"
+#: With four languages this is well above chance; even short or mixed texts in a known one have more.
+LEAST_SHARE = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without any letter; all others are in one of the labelled languages."""
+    """Drop documents that are in none of the labelled languages.
+
+    Those are texts that are null or hold no letter, and texts of which no language has ``LEAST_SHARE`` of the
+    words. Repeated rows are judged alike. Without any labelled text nothing is known, and no document stays.
+    """
     rows = docs.select(F.struct(*docs.columns).alias("doc"), "text")
     found = with_language(rows, trained_field(docs))
-    return found.where(found["language.language"] != UNDETERMINED).select("doc.*")
+    known = (found["language.language"] != UNDETERMINED) & (found["language.score"] >= LEAST_SHARE)
+    return found.where(known).select("doc.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
+    """Keep one document of each group of equal texts: that with the smallest id, and one row of it.
+
+    Null and empty texts equal each other.
+    """
     keyed = _with_key(docs)
     kept = exact_duplicates(keyed, id_col=KEY).where("kept")
     return keyed.join(kept.select(KEY), KEY, "left_semi").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies, and one row of it.
+
+    Texts without words are near copies of each other.
+    """
     keyed = _with_key(docs)
     kept = near_duplicates(keyed, id_col=KEY).where(f"{KEY} = component_id")
     return keyed.join(kept.select(KEY), KEY, "left_semi").select(docs.columns)
@@ -46,12 +59,15 @@ def _with_key(docs: DataFrame) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources reach their target weights."""
+    """Repeat or leave out documents so that the sources reach their target weights.
+
+    Documents without a source form one of their own. Repeated rows each count.
+    """
     return mixed_documents(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of all documents, packed into sequences of 1024."""
+    """Token ids of all documents, packed into sequences of 1024; a row that repeats is packed each time."""
     return packed_documents(docs, tokenizer_file("byte_bpe_50k.json"))
 
 

@@ -30,9 +30,9 @@ LEXICON_WORDS = 5000
 STRETCH, STRETCHES = 25, 8
 TRAINING_STEPS, LEARNING_RATE = 25, 0.4
 #: Longer texts go through forward-backward in windows of this many words.
-WINDOW = 1 << 18
+WINDOW = 1 << 12
 #: Words put through forward-backward together, and distinct words remembered in a task.
-WORDS_AT_ONCE, REMEMBERED = 1 << 20, 400_000
+WORDS_AT_ONCE, REMEMBERED = 1 << 18, 200_000
 FEATURES_AT_ONCE = 1 << 15
 
 
@@ -216,20 +216,19 @@ def _word_hashes(letters: np.ndarray) -> np.ndarray:
 
 def trained_field(
     docs: DataFrame,
-    training_texts: int = 2500,
-    training_chars: int = 1200,
+    training_texts: int = 1000,
     id_col: str = "doc_id",
     text_col: str = "text",
     language_col: str = "lang",
 ) -> LanguageField:
     """Fit a field to a bounded sample of labelled texts, all languages alike.
 
-    About ``training_texts`` rows take part, each with ``training_chars`` characters at most.
-    Rows without a text or a language teach nothing.
+    About ``training_texts`` rows take part, with their whole texts. Rows without a text or a language
+    teach nothing.
     """
     labelled = docs.select(
         F.col(id_col).alias("id"),
-        F.substring(text_col, 1, training_chars).alias("text"),
+        F.col(text_col).cast("string").alias("text"),
         F.col(language_col).cast("string").alias("language"),
     ).where("text IS NOT NULL AND language IS NOT NULL")
     sizes = dict(map(tuple, labelled.groupBy("language").count().collect()))
@@ -245,8 +244,8 @@ def with_language(docs: DataFrame, field: LanguageField, text_col: str = "text")
     """``docs`` with a column ``language``: the prediction for each whole text.
 
     Its fields: ``language`` (of the most words, by their probabilities), ``score`` (that share, 0 to
-    1) and ``shares``, every language's share. Texts that are null or hold no letter are ``und``
-    with score 0.
+    1) and ``shares``, every language's share. Of equally likely languages the first by name is
+    taken. Texts that are null or hold no letter are ``und`` with score 0.
     """
 
     @F.arrow_udf("array<float>")

@@ -10,6 +10,8 @@ from refinery.session import fresh_dir
 #: The six ASCII characters that separate words.
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
+#: Writers and readers hold a row group in memory; whole texts soon fill Parquet's usual 128 MB.
+ROW_GROUP_BYTES = 16 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,7 +24,7 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     Later steps start from the files, so a lost executor costs a re-read and not a recomputation.
     """
     path = fresh_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
