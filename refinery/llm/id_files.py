@@ -90,12 +90,9 @@ def read_id_files(spark: SparkSession, path: str) -> DataFrame:
     starts = within.join(parts, "part").select(
         "part", "segment", (F.col("in_part") + F.col("parts")).alias("segment_start")
     )
-    decoded = segments.mapInArrow(
-        _decode, "part long, segment long, doc_id long, offset long, n_tokens long, ids binary"
-    )
-    return decoded.join(starts, ["part", "segment"]).select(
-        "doc_id", (F.col("segment_start") + F.col("offset")).alias("start"), "n_tokens", "ids"
-    )
+    # The starts join the coded segments, which are a fraction of the ids.
+    placed = segments.join(starts, ["part", "segment"])
+    return placed.mapInArrow(_decode, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,10 +103,8 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             starts = ends - lengths
             yield pa.record_batch(
                 {
-                    "part": pa.array([row["part"]] * len(ends), pa.int64()),
-                    "segment": pa.array([row["segment"]] * len(ends), pa.int64()),
                     "doc_id": pa.array(row["doc_ids"], pa.int64()),
-                    "offset": pa.array(starts, pa.int64()),
+                    "start": pa.array(row["segment_start"] + starts, pa.int64()),
                     "n_tokens": pa.array(lengths, pa.int64()),
                     "ids": pa.array([ids[4 * a : 4 * b] for a, b in zip(starts, ends)], pa.binary()),
                 }

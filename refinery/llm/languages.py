@@ -32,7 +32,7 @@ TRAINING_STEPS, LEARNING_RATE = 25, 0.4
 #: Longer texts go through forward-backward in windows of this many words.
 WINDOW = 1 << 12
 #: Words put through forward-backward together, and distinct words remembered in a task.
-WORDS_AT_ONCE, REMEMBERED = 1 << 18, 200_000
+WORDS_AT_ONCE, REMEMBERED = 1 << 18, 400_000
 FEATURES_AT_ONCE = 1 << 15
 
 

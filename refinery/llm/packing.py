@@ -25,7 +25,7 @@ MOST_FREE = 1 / 256
 SHORT = 32
 SEQUENCES_PER_TASK = 1 << 40
 PIECE = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
-ROWS_AT_ONCE = 20_000
+ROWS_AT_ONCE = 2000
 
 
 class HarmonicPacker:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import re
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from types import ModuleType
 
 import numpy as np
@@ -15,7 +15,9 @@ from tokenizers import Tokenizer
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 OTHER_SPACES = re.compile(r"\s | \s|^ | $")
 #: Marks that follow a word and never join its tokens.
-ENDING_MARKS = ".,;:!?"
+ENDING_MARKS = ".,;:!?*&%$#@/|()[]{}<>=+~^-"
+#: A word that ends a line and one that begins the next: nothing joins across the line break.
+TWO_LINES = re.compile(r"([^\W\d_]+)([{0}]*\n)([^\W\d_]+)([{0}]*)".replace("{0}", re.escape(ENDING_MARKS)))
 #: Characters of a text that are split into words at a time.
 SLICE = 1 << 20
 #: Words whose ids a Python worker remembers; past this number it starts afresh.
@@ -45,38 +47,58 @@ class WordEncoder:
         return encoders[path]
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """The ids of each text, in order."""
-        for text in texts:
-            yield b"".join(map(self._slice, _slices(text)))
+        """The ids of each text, in order.
 
-    def _slice(self, text: str) -> bytes:
-        words = (BETWEEN_WORDS.split if OTHER_SPACES.search(text) else _split_at_spaces)(text)
-        first = self._start(words.pop(0))
+        The tokenizer is quickest with many words at once, so short texts are read together.
+        """
+        group, size = [], 0
+        for text in texts:
+            if len(text) > SLICE:
+                yield from self._encode(group)
+                yield b"".join(ids for part in _slices(text) for ids in self._encode([part]))
+                group, size = [], 0
+                continue
+            group.append(text)
+            size += len(text)
+            if size > SLICE:
+                yield from self._encode(group)
+                group, size = [], 0
+        yield from self._encode(group)
+
+    def _encode(self, texts: list[str]) -> Iterator[bytes]:
+        words = [(BETWEEN_WORDS.split if OTHER_SPACES.search(text) else _split_at_spaces)(text) for text in texts]
+        firsts = [text.pop(0) for text in words]
         known = self.after_space
         if len(known) > REMEMBERED:
             known.clear()
-        new = {word for word in words if word not in known}
+        if len(self.at_start) > REMEMBERED // 5:
+            self.at_start.clear()
+        new = set().union(*words).difference(known)
+        self._learn_starts(firsts)
         if new:
             self._learn_words(new)
-        return first + b"".join(map(known.__getitem__, words))
+        for first, text in zip(firsts, words):
+            yield self.at_start[first] + b"".join(map(known.__getitem__, text))
 
-    def _start(self, word: str) -> bytes:
-        """The ids of a word that no space precedes, or that holds its own."""
-        if len(self.at_start) > REMEMBERED // 10:
-            self.at_start.clear()
-        if word not in self.at_start:
-            self._learn([word], self.at_start, "")
-        return self.at_start[word]
+    def _learn_starts(self, words: Iterable[str]) -> None:
+        """Learn words that no space precedes, or that hold their own."""
+        new = list(set(words).difference(self.at_start))
+        for start in range(0, len(new), WORDS_AT_ONCE):
+            self._learn(new[start : start + WORDS_AT_ONCE], self.at_start, "")
 
     def _learn_words(self, new: set[str]) -> None:
-        known, plain, marked, other = self.after_space, set(), [], []
+        known, plain, joined, other = self.after_space, set(), [], []
         for word in new:
             stem = word.rstrip(ENDING_MARKS)
-            if not stem.isalpha():
+            if stem.isalpha():
+                if len(stem) < len(word):
+                    joined.append((word, stem, (word[len(stem) :],)))
+            elif lines := TWO_LINES.fullmatch(word):
+                stem, *rest = lines.groups("")
+                joined.append((word, stem, rest))
+            else:
                 other.append(word)
                 continue
-            if len(stem) < len(word):
-                marked.append((word, stem))
             if stem not in known:
                 plain.add(stem)
         plain = list(plain)
@@ -84,8 +106,10 @@ class WordEncoder:
             self._learn_together(plain[start : start + WORDS_AT_ONCE])
         for start in range(0, len(other), WORDS_AT_ONCE):
             self._learn(other[start : start + WORDS_AT_ONCE], known, " ")
-        for word, stem in marked:
-            known[word] = known[stem] + self._start(word[len(stem) :])
+        self._learn_starts(part for _, _, rest in joined for part in rest)
+        starts = self.at_start
+        for word, stem, rest in joined:
+            known[word] = known[stem] + b"".join([starts[part] for part in rest])
 
     def _learn_together(self, words: list[str]) -> None:
         """Encode many plain words as one text and part its ids by word."""
