@@ -22,10 +22,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import MapType
 
-UNSEEN = re.compile(r"<!--.*?-->|<(script|style|template|noscript)\b.*?</\1\s*>|<head\b.*?</head\s*>", re.S | re.I)
-TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)
-LINK = re.compile(r"<a\s[^>]*?href\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-LANGUAGE = re.compile(r"<html\b[^>]*?\slang\s*=\s*[\"']?([A-Za-z-]+)", re.I)
+#: What readers don't see, by how it begins and how it ends.
+UNSEEN = re.compile(r"<(?:(!--)|(script|style|template|noscript|head)\b)", re.I)
+UNSEEN_END = {"!--": re.compile("-->")} | {
+    name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "template", "noscript", "head", "title")
+}
+TITLE = re.compile(r"<title\b[^>]*>", re.I)
+LINK = re.compile(r"<a\s[^>]*", re.I)
+TARGET = re.compile(r"href\s*=\s*", re.I)
+VALUE = re.compile(r"\"([^\"]*)\"|'([^']*)'|([^\s>]+)")
+PAGE_TAG = re.compile(r"<html\b[^>]*>", re.I)
+LANGUAGE = re.compile(r"\slang\s*=\s*[\"']?([A-Za-z-]+)", re.I)
 #: Tags that end a line of text.
 LINE_END = re.compile(
     r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|figcaption|footer|form|h[1-6]|header|hr|li|"
@@ -51,7 +58,7 @@ def web_derivatives(responses: DataFrame, id_col: str = "record_id") -> DataFram
 
     Identifiers depend on the response's identifier and the record's type alone, so reruns agree. A
     response without a text type, or whose content can't be unpacked, has metadata only; null content
-    is an empty message. Header fields that the response lacks are left out.
+    is an empty message. Header fields that the response lacks are left out; their names may be in any case.
     """
     is_map = isinstance(responses.schema["headers"].dataType, MapType)
     fields = F.map_entries("headers") if is_map else F.col("headers")
@@ -85,10 +92,10 @@ def web_derivatives(responses: DataFrame, id_col: str = "record_id") -> DataFram
 def derived_records(record_fields: list[tuple[str, str]], content: bytes) -> Iterator[dict]:
     """The records made from one response."""
     status, message_fields, body = parsed_message(content)
-    headers = dict(record_fields)
+    headers = {name.lower(): value for name, value in record_fields}
     fields = {name.lower(): value for name, value in message_fields}
     content_type = fields.get("content-type", "text/html")
-    digest = headers.get("WARC-Payload-Digest") or sha1_digest(body)
+    digest = headers.get("warc-payload-digest") or sha1_digest(body)
     about = {"http-status": [status], "content-type": [content_type], "payload-digest": [digest]}
     text = None
     try:
@@ -97,9 +104,9 @@ def derived_records(record_fields: list[tuple[str, str]], content: bytes) -> Ite
         about["error"] = [f"{type(error).__name__}: {error}"]
     else:
         if "html" in content_type.lower():
-            about["title"] = [_one_line(match) for match in TITLE.findall(page)[:1]]
-            about["language"] = LANGUAGE.findall(page)[:1]
-            about["outlink"] = list(_links(page, headers.get("WARC-Target-URI") or ""))
+            about["title"] = [_title(page)]
+            about["language"] = LANGUAGE.findall(tag[0])[:1] if (tag := PAGE_TAG.search(_closed(page))) else []
+            about["outlink"] = list(_links(page, headers.get("warc-target-uri") or ""))
             text = plain_text(page)
         elif content_type.lower().startswith("text/"):
             text = page
@@ -134,11 +141,33 @@ def _unpacked(body: bytes, fields: dict[str, str]) -> bytes:
             parts.append(body[end + 2 : end + 2 + size])
             at = end + 4 + size if size else len(body)
         body = b"".join(parts)
-    if fields.get("content-encoding", "").lower() in ("gzip", "x-gzip", "deflate"):
-        body = zlib.decompress(body, zlib.MAX_WBITS | 32)
+    codings = fields.get("content-encoding", "").lower().split(",")
+    for coding in filter(None, map(str.strip, reversed(codings))):
+        if coding in ("gzip", "x-gzip", "deflate"):
+            body = _inflated(body)
+        elif coding != "identity":
+            raise ValueError(f"unknown content encoding {coding}")
     return body
 
 
+def _inflated(body: bytes) -> bytes:
+    """Unpack gzip of any number of members, and deflate with or without its header."""
+    parts = []
+    while body:
+        inflater = zlib.decompressobj(zlib.MAX_WBITS | 32)
+        try:
+            parts.append(inflater.decompress(body))
+        except zlib.error:
+            if parts:  # what follows the last member isn't part of the page
+                break
+            inflater = zlib.decompressobj(-zlib.MAX_WBITS)
+            parts.append(inflater.decompress(body))
+        if not inflater.eof:
+            raise ValueError("the packed content is cut short")
+        body = inflater.unused_data.lstrip(b"\0")
+    return b"".join(parts)
+
+
 def _decoded(body: bytes, content_type: str) -> str:
     named = CHARSET.search(content_type) or CHARSET.search(body[:1024].decode("latin-1"))
     try:
@@ -147,19 +176,51 @@ def _decoded(body: bytes, content_type: str) -> str:
         return body.decode("utf-8", "replace")
 
 
+def _closed(page: str) -> str:
+    """The page up to its last tag's end. Searching for tags behind it would read the rest again and again."""
+    return page[: page.rfind(">") + 1]
+
+
+def _without_unseen(page: str) -> str:
+    """The page without comments, scripts and the like. What is never closed stays, and is looked for once."""
+    parts, at, never_closed = [], 0, set()
+    for start in UNSEEN.finditer(page):
+        kind = (start[1] or start[2]).lower()
+        if start.start() < at or kind in never_closed:
+            continue
+        end = UNSEEN_END[kind].search(page, start.end())
+        if end:
+            parts += [page[at : start.start()], " "]
+            at = end.end()
+        else:
+            never_closed.add(kind)
+    return "".join([*parts, page[at:]])
+
+
 def plain_text(page: str) -> str:
     """What a reader sees of an HTML page, a line per block, without white space around lines."""
-    text = TAG.sub("", LINE_END.sub("\n", UNSEEN.sub(" ", page).replace("\n", " ")))
+    seen = _without_unseen(page).replace("\n", " ")
+    tags = _closed(seen)
+    text = TAG.sub("", LINE_END.sub("\n", tags)) + seen[len(tags) :]
     lines = (" ".join(line.split()) for line in html.unescape(text).split("\n"))
     return "\n".join(filter(None, lines))
 
 
+def _title(page: str) -> str:
+    start = TITLE.search(_closed(page))
+    end = start and UNSEEN_END["title"].search(page, start.end())
+    return _one_line(page[start.end() : end.start()]) if end else ""
+
+
 def _one_line(text: str) -> str:
-    return " ".join(html.unescape(TAG.sub("", text)).split())
+    tags = _closed(text)
+    return " ".join(html.unescape(TAG.sub("", tags) + text[len(tags) :]).split())
 
 
 def _links(page: str, base: str) -> Iterator[str]:
-    for target in dict.fromkeys(map("".join, LINK.findall(page))):
+    names = ((link, TARGET.search(link[0])) for link in LINK.finditer(page))
+    values = (VALUE.match(page, link.start() + name.end()) for link, name in names if name)
+    for target in dict.fromkeys("".join(value.groups("")) for value in values if value):
         try:
             yield _one_line(urljoin(base, html.unescape(target.strip())))
         except ValueError:  # not an address
@@ -171,18 +232,18 @@ def sha1_digest(data: bytes) -> str:
 
 
 def _record(kind: str, content_type: str, content: bytes, source: dict[str, str], digest: str) -> dict:
-    refers_to = source.get("WARC-Record-ID")
+    refers_to = source.get("warc-record-id")
     name = f"{refers_to} {source.get('WARC-Target-URI')} {source.get('WARC-Date')} {kind}"
     record_id = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, name)}>"
     headers = {
         "WARC-Type": kind,
         "WARC-Record-ID": record_id,
-        "WARC-Target-URI": source.get("WARC-Target-URI"),
-        "WARC-Date": source.get("WARC-Date"),
-        "WARC-Warcinfo-ID": source.get("WARC-Warcinfo-ID"),
+        "WARC-Target-URI": source.get("warc-target-uri"),
+        "WARC-Date": source.get("warc-date"),
+        "WARC-Warcinfo-ID": source.get("warc-warcinfo-id"),
         "WARC-Refers-To": refers_to,
-        "WARC-Refers-To-Target-URI": source.get("WARC-Target-URI"),
-        "WARC-Refers-To-Date": source.get("WARC-Date"),
+        "WARC-Refers-To-Target-URI": source.get("warc-target-uri"),
+        "WARC-Refers-To-Date": source.get("warc-date"),
         "WARC-Source-Payload-Digest": digest,
         "WARC-Block-Digest": sha1_digest(content),
         "Content-Type": content_type,
@@ -192,8 +253,8 @@ def _record(kind: str, content_type: str, content: bytes, source: dict[str, str]
         "record_id": record_id,
         "type": kind,
         "refers_to": refers_to,
-        "target_uri": source.get("WARC-Target-URI"),
-        "date": source.get("WARC-Date"),
+        "target_uri": source.get("warc-target-uri"),
+        "date": source.get("warc-date"),
         "headers": [(name, value) for name, value in headers.items() if value is not None],
         "content": content,
     }

@@ -1,8 +1,12 @@
 """Derived web records: links to their source, digests, and text of odd messages made up here."""
 
 import gzip
+import time
+import zlib
 
-from refinery.llm.web_derivatives import record_bytes, sha1_digest, web_derivatives
+import pytest
+
+from refinery.llm.web_derivatives import derived_records, record_bytes, sha1_digest, web_derivatives
 
 PAGE = (
     '<!DOCTYPE html><html lang="fr"><head><title>A &amp; B</title><style>p{}</style></head><body>'
@@ -88,3 +92,34 @@ def test_odd_responses(spark):
     }
     assert b"error: " in bytes(found[4, "metadata"].content)
     assert derived(spark, []) == {}
+
+
+def test_packed_pages_and_header_names_in_any_case(spark):
+    # Made up for the test.
+    raw = zlib.compressobj(wbits=-15)
+    bodies = {
+        1: ("gzip", gzip.compress(b"<p>one ") + gzip.compress(b"two")),
+        2: ("deflate", raw.compress(b"<p>one two") + raw.flush()),
+        3: ("deflate", zlib.compress(b"<p>one two")),
+        4: ("br", b"\x0b\x02\x80<p>x"),
+        5: ("gzip", gzip.compress(b"<p>one two")[:-9]),
+        6: ("identity", b"<p>one two"),
+    }
+    lower = {name.lower(): value for name, value in SOURCE.items()}
+    rows = [(i, lower, message(body, f"content-type: text/html\r\nContent-Encoding: {kind}")) for i, (kind, body) in bodies.items()]
+    found = derived(spark, rows)
+    texts = {i: bytes(r.content) for (i, kind), r in found.items() if kind == "conversion"}
+    assert texts == dict.fromkeys((1, 2, 3, 6), b"one two")
+    assert {r.refers_to for r in found.values()} == {SOURCE["WARC-Record-ID"]}
+    assert b"error: ValueError: unknown content encoding br" in bytes(found[4, "metadata"].content)
+
+
+@pytest.mark.parametrize("piece", ["<script ", "<!-- ", "<a ", "<title>", "<html ", "<p", "<a href=", "<head>x", "<a href='", "&amp"])
+def test_a_page_of_unclosed_tags_ends_soon(piece):
+    # Made up for the test: a megabyte of the same piece, with and without an end.
+    for end in ("", ">", "</b>"):
+        page = "<p>start</p>" + piece * (1_000_000 // len(piece)) + end
+        began = time.monotonic()
+        records = list(derived_records(list(SOURCE.items()), message(page.encode())))
+        assert len(records) == 2 and records[1]["content"].startswith(b"start")
+        assert time.monotonic() - began < 10
