@@ -8,6 +8,7 @@ are scored in turn. Strings behind patterns of high worth are identifiers too, t
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -43,6 +44,8 @@ LETTERS, SIGNS = r"[\p{L}\p{M}\p{N}]", r"[^\p{L}\p{M}\p{N}\s+(]"
 PATTERN_CHARS = 24
 #: Characters in front of a match that its pattern is read from.
 CONTEXT_CHARS = 60
+#: Matches of a text whose places are added up together.
+GROUP = 128
 SPAN = "struct<kind:int,start:long,end:long,value:string,before:string>"
 
 
@@ -84,27 +87,78 @@ def _valid_span(kind: str, span: Column) -> Column:
 def _matches(text: Column, kind: int, form: str) -> Column:
     """All matches with their places in characters and the pattern in front of each."""
     values = F.regexp_extract_all(text, F.lit(form), F.lit(0))
-    pairs = F.arrays_zip(values.alias("value"), F.split(text, form).alias("gap"))
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
+    pairs = F.filter(F.arrays_zip(values.alias("value"), F.split(text, form).alias("gap")), lambda p: p["value"].isNotNull())
 
-    def add(state: Column, pair: Column) -> Column:
-        first = state["at"] + F.length(pair["gap"])
-        end = first + F.length(pair["value"])
+    def placed(pairs: Column) -> Column:
+        lengths = F.transform(pairs, lambda p: (F.length(p["gap"]) + F.length(p["value"])).cast("long"))
+        return F.zip_with(pairs, _running(lengths, lambda a, b: a + b), span)
+
+    def span(pair: Column, end: Column) -> Column:
         context = F.right(pair["gap"], F.lit(CONTEXT_CHARS))
         before = F.regexp_extract(context, rf"({LETTERS}*+{SIGNS}*+)[\s+(]*+$", 1)
-        span = F.struct(
+        return F.struct(
             F.lit(kind).alias("kind"),
-            first.alias("start"),
+            (end - F.length(pair["value"])).alias("start"),
             end.alias("end"),
             pair["value"].alias("value"),
             F.right(F.lower(before), F.lit(PATTERN_CHARS)).alias("before"),
         )
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-    found = F.aggregate(
-        F.filter(pairs, lambda pair: pair["value"].isNotNull()), start, add, lambda s: s["spans"]
-    )
-    return F.when(F.size(values) > 0, found).otherwise(F.array().cast(f"array<{SPAN}>"))
+    return F.when(F.size(values) > 0, _once(pairs, placed)).otherwise(F.array().cast(f"array<{SPAN}>"))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where Spark computes ``value`` once however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each number combined with all before it.
+
+    Growing an array copies it, so this goes by groups: within each, over their ends, and again within each.
+    """
+
+    def last(done: Column) -> Column:
+        return F.get(done, F.size(done) - 1)
+
+    def scanned(part: Column) -> Column:
+        return F.aggregate(
+            part,
+            F.array().cast("array<long>"),
+            lambda done, x: F.concat(done, F.array(F.coalesce(combine(last(done), x), x))),
+        )
+
+    def groups(values: Column) -> Column:
+        most = F.greatest(F.floor((F.size(values) - 1) / GROUP), F.lit(0))
+        return F.transform(F.sequence(F.lit(0).cast("long"), most), lambda i: scanned(F.slice(values, (i * GROUP + 1).cast("int"), F.lit(GROUP))))
+
+    def joined(parts: Column) -> Column:
+        before = F.concat(F.array(F.lit(None).cast("long")), scanned(F.transform(parts, last)))
+        before = F.slice(before, F.lit(1), F.size(parts))
+        return F.flatten(F.zip_with(parts, before, lambda part, b: F.transform(part, lambda x: F.coalesce(combine(b, x), x))))
+
+    return _once(_once(values, groups), joined)
+
+
+def _apart(spans: str, others: str) -> Column:
+    """The ``spans`` that overlap none of ``others``: in order of their starts, only neighbours can overlap."""
+
+    def marked(name: str, other: bool) -> Column:
+        return F.transform(name, lambda s: F.struct(s["start"].alias("start"), F.lit(other).alias("other"), s.alias("span")))
+
+    def chosen(rows: Column) -> Column:
+        ends = F.transform(rows, lambda r: F.when(r["other"], r["span"]["end"]).otherwise(0))
+        starts = F.transform(F.reverse(rows), lambda r: F.when(r["other"], r["start"]).otherwise((1 << 62)))
+        near = F.arrays_zip(
+            rows.alias("row"), _running(ends, F.greatest).alias("end"), F.reverse(_running(starts, F.least)).alias("next")
+        )
+        free = F.filter(
+            near, lambda n: ~n["row"]["other"] & (n["end"] <= n["row"]["start"]) & (n["next"] >= n["row"]["span"]["end"])
+        )
+        return F.transform(free, lambda n: n["row"]["span"])
+
+    every = _once(F.array_sort(F.concat(marked(spans, False), marked(others, True))), chosen)
+    return F.when((F.size(spans) > 0) & (F.size(others) > 0), every).otherwise(F.col(spans))
 
 
 def personal_data(
@@ -143,12 +197,8 @@ def personal_data(
         ),
         "identifiers",
     )
-    unseen = F.filter(
-        "likely",
-        lambda s: ~F.exists("known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])),
-    )
     others = staged(
-        found.select("row", F.explode(unseen).alias("span")).where("span.before != ''"), "unseen"
+        found.select("row", F.explode(_apart("likely", "known")).alias("span")).where("span.before != ''"), "unseen"
     )
     discovered = (
         others.join(

@@ -4,6 +4,7 @@ All identifiers here are made up for the test.
 """
 
 import re
+import time
 
 from refinery.llm.personal_data import FORMS, personal_data
 
@@ -87,3 +88,14 @@ def test_surroundings_reveal_addresses_of_unknown_form(made_documents):
     found = {r.doc_id: [(s.kind, s.value) for s in r.spans] for r in personal_data(made_documents(rows)).collect()}
     assert [found[100 + i] for i in range(3)] == [[(0, address)] for address in odd]
     assert found[200] == found[201] == found[202] == []
+
+
+def test_a_long_text_full_of_identifiers_ends_soon(made_documents):
+    # Made up for the test: a megabyte of addresses and numbers, known ones and others by turns.
+    parts = [f"mail a{i}@b.example tel 0{i:07d}" for i in range(30_000)]
+    text = " ".join(parts)
+    began = time.monotonic()
+    row = personal_data(made_documents([(1, text), (2, "x")])).orderBy("doc_id").first()
+    assert time.monotonic() - began < 60
+    assert len(row.known) == 30_000
+    assert all(text[s.start : s.end] == s.value for s in row.known)
