@@ -1,5 +1,7 @@
 """Language identification by held-out accuracy, and source mixing against its targets."""
 
+import itertools
+
 import numpy as np
 import pytest
 
@@ -121,3 +123,21 @@ def test_mixing_odd_rows(made_documents):
     assert mixed.exceptAll(docs.unionByName(docs)).count() == 0
     assert mixed_documents(made_documents([])).count() == 0
     assert mixed_documents(made_documents([(1, None), (2, "")])).count() == 0
+
+
+def test_word_probabilities_equal_a_sum_over_all_labellings():
+    random = np.random.default_rng(4)
+    field = LanguageField(["a", "b", "c"], np.empty(0, np.uint64))
+    field.transitions = random.normal(size=(3, 3)).astype(np.float32)
+    lengths = np.array([4, 1, 5])
+    emissions = random.uniform(0.1, 1, (lengths.sum(), 3)).astype(np.float32)
+    found, start = field.marginals(emissions, lengths), 0
+    for length in lengths:
+        expected = np.zeros((length, 3))
+        for labels in itertools.product(range(3), repeat=int(length)):
+            weight = np.prod([emissions[start + t, label] for t, label in enumerate(labels)])
+            weight *= np.exp(sum(field.transitions[a, b] for a, b in zip(labels, labels[1:])))
+            expected[range(length), labels] += weight
+        expected /= expected.sum(axis=1, keepdims=True)
+        assert found[start : start + length] == pytest.approx(expected, abs=1e-5)
+        start += length
