@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from refinery.catalog.layout import lookup_costs, write_grid
 from refinery.catalog.tables import (
     column_statistics,
     ensure_schema,
@@ -421,6 +422,14 @@ def sorted_date_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("day_key", "_date")
 
 
+def two_way_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the wide vote-count table for lookups by air date and by score; returns the files that each one reads."""
+    path, wide = fresh_dir(spark, "wide-grid"), _wide(spark, data_dir, pct=False)
+    write_grid(wide, path, "aired_from", "score")
+    stored = spark.read.schema(wide.schema).parquet(path)
+    return lookup_costs(stored, {"aired_from": F.year("aired_from"), "score": F.floor("score")})
+
+
 def titles_by_air_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles per calendar year and quarter of first airing, through the calendar dimension.
 
