@@ -199,14 +199,26 @@ def run_together(tasks: Sequence, max_workers: int = 8) -> list:
 ANALYZE_SETTINGS = {"spark.sql.statistics.ndv.maxError": "0.03", "spark.sql.codegen.wholeStage": "false"}
 
 
-def analyze_columns(spark: SparkSession, tables: Sequence[str], max_workers: int = 6) -> None:
+def analyze_columns(
+    spark: SparkSession, tables: Sequence[str], max_workers: int = 6, histogram_bins: int | None = None
+) -> None:
     """Compute and store table and column statistics for each table, all tables at once.
 
     Distinct counts are estimates with a standard error below three percent. A smaller error would
     make every column's sketch many times as large, and wide tables slow to analyze.
+
+    With ``histogram_bins`` each numeric or date column's values are also split into that many bins of
+    equal size, at the cost of a second pass. With ``spark.sql.cbo.enabled`` the optimizer then knows how
+    many rows a filter on uneven values leaves, and orders joins by it.
     """
-    before = {name: spark.conf.get(name) for name in ANALYZE_SETTINGS}
-    for name, value in ANALYZE_SETTINGS.items():
+    settings = dict(ANALYZE_SETTINGS)
+    if histogram_bins:
+        settings |= {
+            "spark.sql.statistics.histogram.enabled": "true",
+            "spark.sql.statistics.histogram.numBins": str(histogram_bins),
+        }
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         run_together(
@@ -262,6 +274,24 @@ def column_statistics(spark: SparkSession, tables: Sequence[str]) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+_BIN = re.compile(r"lower_bound: (\S+), upper_bound: (\S+),")
+
+
+def column_histograms(spark: SparkSession, tables: Sequence[str]) -> DataFrame:
+    """Histograms read back from the catalog: ``table_name``, ``column_name``, ``bin`` (from 1), ``low`` and ``high``.
+
+    Bounds are numbers, dates as days since 1970-01-01. Columns without a histogram have no rows.
+    """
+
+    def bins(table: str, column: str) -> list[tuple]:
+        stats = spark.sql(f"DESCRIBE TABLE EXTENDED {quote_name(table)} {quote_name(column)}").collect()
+        found = {int(row[0][4:]): _BIN.match(row[1]) for row in stats if row[0].startswith("bin_")}
+        return [(table.split(".")[-1], column, at + 1, *map(float, bounds.groups())) for at, bounds in found.items()]
+
+    rows = [row for table in tables for column in spark.table(table).columns for row in bins(table, column)]
+    return spark.createDataFrame(rows, "table_name string, column_name string, bin int, low double, high double")
+
+
 def run_sql_steps(spark: SparkSession, statements: Sequence[str]) -> DataFrame | None:
     """Run SQL statements in order, stopping at the first error; returns the last result.
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from refinery.catalog.layout import lookup_costs, write_grid
 from refinery.catalog.tables import (
+    column_histograms as stored_histograms,
     column_statistics,
     ensure_schema,
     load_tables,
@@ -66,6 +67,7 @@ from refinery.operators.quality import (
     total_mismatches,
     unlisted_buckets,
 )
+from refinery.operators.score_prediction import predict_scores as predicted_scores
 from refinery.operators.reshape import backfill, pivot_mean as pivot, stamp_constant
 from refinery.plans.catalogue import (
     ANALYZED_TABLES,
@@ -96,6 +98,7 @@ from refinery.spec import CleanSpec, clean_table as spec_clean
 
 AIRING_MAP = {"t": True, "f": False}
 DATE_TEXT_COLUMNS = ("aired_from", "aired_to", "load_date")
+AUDIENCE = (*LIST_STATES, "total", "favorites")
 CUSTOM_RANGE = (dt.date(2023, 11, 15), dt.date(2025, 3, 10))
 
 
@@ -615,10 +618,10 @@ def withdraw_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- refresh and catalog
 
-def _refresh(spark, data_dir, dedupe=True):
+def _refresh(spark, data_dir, **options):
     root = fresh_dir(spark, "warehouse")
     schema, calendar_schema = unique_name("anime"), unique_name("public")
-    counts = run_full_refresh(spark, read_extracts(spark, data_dir), root, schema, calendar_schema, dedupe=dedupe)
+    counts = run_full_refresh(spark, read_extracts(spark, data_dir), root, schema, calendar_schema, **options)
     return counts, schema, calendar_schema, root
 
 
@@ -645,6 +648,13 @@ def analyze_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_statistics(spark, [tables[t] for t in ANALYZED_TABLES])
 
 
+def column_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After a full refresh, how the values of six tables' columns are spread: 20 bins of equal size for each."""
+    _, schema, calendar_schema, _ = _refresh(spark, data_dir, histogram_bins=20)
+    tables = published_tables(schema, calendar_schema)
+    return stored_histograms(spark, [tables[t] for t in ANALYZED_TABLES])
+
+
 def refresh_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the refresh twice, the second time in a new session on the same folder; compare tables."""
     root = fresh_dir(spark, "warehouse")
@@ -815,6 +825,18 @@ def reception_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return histogram_profiles(build_votes_pct(spark, data_dir), SCORE_LABELS, "anime_id")
 
 
+def predict_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A predicted score for every title; each fifth title id is held out to show how good predictions are."""
+    cat = load_catalogue()
+    votes = votes_table(_clean_scores(spark, data_dir), cat.votes).drop("load_date")
+    stats = _clean_stats(spark, data_dir).drop("load_date")
+    titles = _clean_titles(spark, data_dir).join(stats, "anime_id", "left").join(votes, "anime_id", "left")
+    held_out = F.col("score").isNotNull() & (F.col("anime_id") % 5 == 0)
+    titles = titles.withColumn("held_out", F.coalesce(held_out, F.lit(False)))
+    predicted = predicted_scores(titles, "score", "held_out", SCORE_LABELS, AUDIENCE, ("status", "rating"))
+    return predicted.select("anime_id", "score", "held_out", "predicted_score")
+
+
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish title versions and days as dimensions, and every delivered vote cell as a fact; returns the facts.
 

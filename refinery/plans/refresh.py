@@ -82,12 +82,14 @@ def full_refresh(
     dedupe: bool = True,
     calendar_range: tuple[dt.date, dt.date] = (DEFAULT_START, DEFAULT_END),
     max_workers: int = 5,
+    histogram_bins: int | None = None,
 ) -> DataFrame:
     """Run the refresh and return one row per written table: ``table_name``, ``row_count`` read back.
 
     ``extracts`` holds ``anime_titles``, ``title_stats`` and ``title_scores``. With
     ``dedupe=False`` every delivered row is kept, so repeats are stored, averaged by the pivots
-    and multiplied by the joins.
+    and multiplied by the joins. With ``histogram_bins`` the statistics tell how each column's values
+    are spread.
     """
     cat = catalogue or load_catalogue()
     staging = fresh_dir(spark, "refresh")
@@ -119,7 +121,7 @@ def full_refresh(
             for t, columns in COLUMN_DESCRIPTIONS.items()
         },
     )
-    analyze_columns(spark, [published[t] for t in ANALYZED_TABLES])
+    analyze_columns(spark, [published[t] for t in ANALYZED_TABLES], histogram_bins=histogram_bins)
     remove_folder(spark, staging)
     return table_counts(spark, {**targets, CALENDAR_TABLE: calendar})
 
