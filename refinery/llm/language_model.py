@@ -31,7 +31,7 @@ OUTPUT_WORDS, HELD_WORDS = 4096, 150_000
 OUTPUT_CLASSES, OTHER_CLASSES = 48, 16
 HIDDEN = 24
 #: Training: texts side by side, words per step back through time, passes and step size.
-LANES, WINDOW, PASSES, LEARNING_RATE = 128, 20, 3, 0.08
+LANES, WINDOW, PASSES, LEARNING_RATE = 256, 20, 3, 0.08
 #: Words that make a training task of their own worth its weights, and parts that weights travel in.
 TASK_WORDS, WEIGHT_PARTS = 1 << 20, 64
 LEARNED = ("inputs", "recurrent", "class_weights", "class_bias", "word_weights", "word_bias")
@@ -173,60 +173,77 @@ class RecurrentModel:
         return words.index(END) if END in words else len(words)
 
     def _learn(self, first: np.ndarray, ins: np.ndarray, outs: np.ndarray) -> np.ndarray:
+        """Take a step against the gradients of one window; returns the state that it ends in."""
+        last, changes = self.gradients(first, ins, outs)
+        for name, rows, gradient in changes:
+            array, total = getattr(self, name), self.squares[name]
+            gradient = np.clip(gradient / LANES, -1, 1)
+            total[rows] += gradient**2
+            array[rows] -= LEARNING_RATE * gradient / np.sqrt(total[rows])
+        return last
+
+    def gradients(
+        self, first: np.ndarray, ins: np.ndarray, outs: np.ndarray
+    ) -> tuple[np.ndarray, list[tuple[str, np.ndarray | slice, np.ndarray]]]:
+        """The last state, and how the negative log-likelihood of ``outs`` changes with each weight.
+
+        ``ins`` and ``outs`` have a row for each step and a column for each lane. Gradients come with the
+        name of their weights and the rows that they are for.
+        """
         states, gates = [first], []
         for now in ins:
             state, *rest = self.step(states[-1], now)
             states.append(state)
             gates.append(rest)
-        hidden = np.concatenate(states[1:])
-        changes, back = self._output_gradients(hidden, outs.ravel())
-        back = back.reshape(len(ins), len(first), HIDDEN)
-        recurrent, later = np.zeros_like(self.recurrent), np.zeros_like(first)
-        given = np.empty((len(ins), len(first), 3 * HIDDEN), np.float32)
+        hidden, before = np.stack(states[1:]), np.stack(states[:-1])
+        keep, reset, new, carried = map(np.stack, zip(*gates))
+        changes, back = self._output_gradients(hidden.reshape(-1, HIDDEN), outs.ravel())
+        back = back.reshape(hidden.shape)
+        # What an error in the state means for each gate; only the error itself has to go step by step.
+        to_new = (1 - keep) * (1 - new * new)
+        to_reset = to_new * carried * reset * (1 - reset)
+        slopes = np.stack([(before - new) * keep * (1 - keep), to_reset, to_new * reset], axis=2)
+        through, later, to_earlier = np.empty_like(slopes), np.zeros_like(first), self.recurrent.T.copy()
         for t in range(len(ins) - 1, -1, -1):
-            keep, reset, new, carried = gates[t]
-            error = back[t] + later
-            to_new = error * (1 - keep) * (1 - new**2)
-            to_keep = error * (states[t] - new) * keep * (1 - keep)
-            to_reset = to_new * carried * reset * (1 - reset)
-            given[t] = np.concatenate([to_keep, to_reset, to_new], axis=1)
-            through = np.concatenate([to_keep, to_reset, to_new * reset], axis=1)
-            recurrent += states[t].T @ through
-            later = error * keep + through @ self.recurrent.T
-        used, at = np.unique(ins, return_inverse=True)
-        inputs = np.zeros((len(used), 3 * HIDDEN), np.float32)
-        np.add.at(inputs, at.ravel(), given.reshape(-1, 3 * HIDDEN))
-        changes += [("recurrent", slice(None), recurrent), ("inputs", used, inputs)]
-        for name, rows, gradient in changes:
-            array, total = getattr(self, name), self.squares[name]
-            gradient = np.clip(gradient / LANES, -1, 1)
-            total[rows] += gradient**2
-            array[rows] -= LEARNING_RATE * gradient / np.sqrt(total[rows])
-        return states[-1]
+            error = back[t]
+            error += later
+            np.multiply(error[:, None], slopes[t], out=through[t])
+            later = error * keep[t] + through[t].reshape(len(first), -1) @ to_earlier
+        recurrent = before.reshape(-1, HIDDEN).T @ through.reshape(-1, 3 * HIDDEN)
+        through[:, :, 2] = back * to_new
+        order = np.argsort(ins, axis=None, kind="stable")
+        used, starts = np.unique(ins.ravel()[order], return_index=True)
+        inputs = np.add.reduceat(through.reshape(-1, 3 * HIDDEN)[order], starts)
+        return states[-1], [*changes, ("recurrent", slice(None), recurrent), ("inputs", used, inputs)]
 
     def _output_gradients(self, hidden: np.ndarray, words: np.ndarray) -> tuple[list, np.ndarray]:
-        v = self.vocabulary
-        classes = v.classes[words]
-        odds = _softmax(hidden @ self.class_weights + self.class_bias)
-        odds[np.arange(len(words)), classes] -= 1
-        changes = [("class_weights", slice(None), hidden.T @ odds), ("class_bias", slice(None), odds.sum(0))]
-        back = odds @ self.class_weights.T
-        for at, rows in self._by_class(classes):
-            odds = _softmax(hidden[at] @ self.word_weights[rows].T + self.word_bias[rows])
-            odds[np.arange(len(at)), words[at] - rows.start] -= 1
-            changes.append(("word_weights", rows, odds.T @ hidden[at]))
-            changes.append(("word_bias", rows, odds.sum(axis=0)))
-            back[at] += odds @ self.word_weights[rows]
-        return changes, back
-
-    def _by_class(self, classes: np.ndarray) -> Iterator[tuple[np.ndarray, slice]]:
-        """Places of each class whose words the network tells apart, and the rows of those words."""
-        order = np.argsort(classes, kind="stable")
-        ends = np.searchsorted(classes[order], np.arange(OUTPUT_CLASSES + 1))
-        bounds = self.vocabulary.bounds
-        for k in range(OUTPUT_CLASSES):
-            if ends[k] < ends[k + 1] and bounds[k + 1] - bounds[k] > 1:
-                yield order[ends[k] : ends[k + 1]], slice(int(bounds[k]), int(bounds[k + 1]))
+        """Gradients of the output weights and of the states; words are taken class by class."""
+        order, parts = self._by_class(self.vocabulary.classes[words])
+        hidden, words = hidden[order], words[order]
+        classes, columns = self.vocabulary.classes[words], np.arange(len(words))
+        odds = _softmax(self.class_weights.T @ hidden.T + self.class_bias[:, None])
+        odds[classes, columns] -= 1
+        changes = [("class_weights", slice(None), (odds @ hidden).T), ("class_bias", slice(None), odds.sum(axis=1))]
+        back = odds.T @ self.class_weights.T
+        to_weights, to_bias = np.zeros_like(self.word_weights), np.zeros_like(self.word_bias)
+        for at, rows in parts:
+            weights, states = self.word_weights[rows], hidden[at]
+            odds = _softmax(weights @ states.T + self.word_bias[rows, None])
+            odds[words[at] - rows.start, columns[: len(states)]] -= 1
+            np.matmul(odds, states, out=to_weights[rows])
+            odds.sum(axis=1, out=to_bias[rows])
+            back[at] += odds.T @ weights
+        unsorted = np.empty_like(back)
+        unsorted[order] = back
+        return [*changes, ("word_weights", slice(None), to_weights), ("word_bias", slice(None), to_bias)], unsorted
+
+    def _by_class(self, classes: np.ndarray) -> tuple[np.ndarray, list[tuple[slice, slice]]]:
+        """An order by class, and for each class whose words the network tells apart its places there and its words."""
+        order = np.argsort(classes.astype(np.int16), kind="stable")
+        ends = np.searchsorted(classes[order], np.arange(OUTPUT_CLASSES + 1)).tolist()
+        bounds = self.vocabulary.bounds.tolist()
+        parts = [(slice(*ends[k : k + 2]), slice(*bounds[k : k + 2])) for k in range(OUTPUT_CLASSES)]
+        return order, [(at, rows) for at, rows in parts if at.start < at.stop and rows.stop - rows.start > 1]
 
     def log_likelihoods(self, words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Natural log-likelihood of each text, without rare words' shares of their class.
@@ -259,24 +276,31 @@ class RecurrentModel:
 
     def _log_probabilities(self, hidden: np.ndarray, words: np.ndarray) -> np.ndarray:
         v = self.vocabulary
-        classes = v.classes[words]
-        scores = hidden @ self.class_weights + self.class_bias
-        found = scores[np.arange(len(words)), classes] - _log_sum(scores)
+        order, parts = self._by_class(v.classes[words])
+        hidden, words = hidden[order], words[order]
+        columns = np.arange(len(words))
+        scores = self.class_weights.T @ hidden.T + self.class_bias[:, None]
+        found = scores[v.classes[words], columns] - _log_sum(scores)
         found += np.where(words >= v.outputs, v.within[words], 0)
-        for at, rows in self._by_class(classes):
-            scores = hidden[at] @ self.word_weights[rows].T + self.word_bias[rows]
-            found[at] += scores[np.arange(len(at)), words[at] - rows.start] - _log_sum(scores)
-        return found
+        for at, rows in parts:
+            scores = self.word_weights[rows] @ hidden[at].T + self.word_bias[rows, None]
+            found[at] += scores[words[at] - rows.start, columns[: at.stop - at.start]] - _log_sum(scores)
+        unsorted = np.empty_like(found)
+        unsorted[order] = found
+        return unsorted
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
-    scores = np.exp(scores - scores.max(axis=1, keepdims=True))
-    return scores / scores.sum(axis=1, keepdims=True)
+    """Each column's probabilities, in the place of its scores."""
+    scores -= scores.max(axis=0)
+    np.exp(scores, out=scores)
+    scores /= scores.sum(axis=0)
+    return scores
 
 
 def _log_sum(scores: np.ndarray) -> np.ndarray:
-    most = scores.max(axis=1)
-    return np.log(np.exp(scores - most[:, None]).sum(axis=1)) + most
+    most = scores.max(axis=0)
+    return np.log(np.exp(scores - most).sum(axis=0)) + most
 
 
 def trained_model(docs: DataFrame, counts: DataFrame, text_col: str = "text") -> RecurrentModel:
@@ -290,25 +314,43 @@ def trained_model(docs: DataFrame, counts: DataFrame, text_col: str = "text") ->
     words = [bytes(row.word) for row in frequent]
     vocabulary = Vocabulary(words, np.array([row["count"] for row in frequent], np.float64), *size)
     model = RecurrentModel(vocabulary)
-    texts = docs.select(text_or_empty(text_col).cast("binary")).coalesce(vocabulary.total // TASK_WORDS + 1)
+    texts = staged(_numbered(docs, words, text_col), "numbered-texts").coalesce(vocabulary.total // TASK_WORDS + 1)
     for _ in range(PASSES):
         model = _after_pass(model, texts)
     return model
 
 
+def _numbered(docs: DataFrame, words: list[bytes], text_col: str) -> DataFrame:
+    """Each text as the numbers of its words, 32 bits each, so that every pass can start from them."""
+    shared = docs.sparkSession.sparkContext.broadcast(words)
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = dict(zip(shared.value, range(len(shared.value))))
+        for batch in batches:
+            for _, group in _groups(batch.column(0)):
+                found = [np.array([numbers.get(w, len(numbers)) for w in text], np.int32).tobytes() for text in group]
+                yield pa.record_batch({"numbers": pa.array(found, pa.binary())})
+
+    return docs.select(text_or_empty(text_col).cast("binary")).mapInArrow(number, "numbers binary")
+
+
 def _after_pass(model: RecurrentModel, texts: DataFrame) -> RecurrentModel:
     """The average of what tasks learn from their texts, weighted by their numbers of words."""
     shared = texts.sparkSession.sparkContext.broadcast(model)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value.with_learned(shared.value.learned())
-        numbers = dict(zip(model.vocabulary.words, range(len(model.vocabulary.words))))
-        size = 0
+        size, held, waiting = 0, [], 0
         for batch in batches:
-            for _, group in _groups(batch.column(0)):
-                found = [np.array([numbers.get(w, len(numbers)) for w in text]) for text in group]
-                model.fit(found, passes=1)
-                size += sum(map(len, found))
+            for text in batch.column(0):
+                held.append(np.frombuffer(text.as_py(), np.int32))
+                waiting += len(held[-1])
+                if waiting > WORDS_AT_ONCE:
+                    model.fit(held, passes=1)
+                    size, held, waiting = size + waiting, [], 0
+        if held:
+            model.fit(held, passes=1)
+            size += waiting
         if size:
             parts = [part.tobytes() for part in np.array_split(model.learned(), WEIGHT_PARTS)]
             yield pa.record_batch(

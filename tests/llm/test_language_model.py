@@ -84,6 +84,35 @@ def test_texts_scored_together_score_as_alone():
     assert together == pytest.approx(alone, rel=1e-4)
 
 
+def test_gradients_match_differences():
+    model, rng = small_model(), np.random.default_rng(1)
+    for name in language_model.LEARNED:
+        setattr(model, name, getattr(model, name).astype(np.float64))
+    words = rng.integers(0, 61, (7, 3))
+    ins, outs = model.vocabulary.inputs[words[:-1]], words[1:]
+    first = rng.standard_normal((3, language_model.HIDDEN)) / 4
+
+    def loss():
+        states = [first]
+        for now in ins:
+            states.append(model.step(states[-1], now)[0])
+        return -model._log_probabilities(np.concatenate(states[1:]), outs.ravel()).sum()
+
+    _, changes = model.gradients(first, ins, outs)
+    assert {name for name, _, _ in changes} == set(language_model.LEARNED)
+    for name, rows, gradient in changes:
+        weights, full = getattr(model, name), np.zeros_like(getattr(model, name))
+        full[rows] = gradient
+        for place in rng.choice(weights.size, 25):
+            before = weights.flat[place]
+            sides = []
+            for change in (1e-5, -1e-5):
+                weights.flat[place] = before + change
+                sides.append(loss())
+            weights.flat[place] = before
+            assert full.flat[place] == pytest.approx((sides[0] - sides[1]) / 2e-5, abs=1e-6)
+
+
 def test_training_finds_what_follows_what():
     model = small_model()
     text = np.tile([3, 5, 40, 20], 8000)
