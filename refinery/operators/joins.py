@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from refinery.functions.names import qcol
+from refinery.session import staged
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -62,6 +63,33 @@ def join_with_precedence(
     return result
 
 
+def join_spread(left: DataFrame, right: DataFrame, key: str, rows_per_part: int = 1_000_000) -> DataFrame:
+    """Inner join on ``key`` in which no key's matches have to meet in one task.
+
+    A key whose joined rows exceed ``rows_per_part`` is split: its left rows are dealt over as many parts as that
+    takes, at most one for each of them, and its right rows are repeated for each part. Other keys are joined as
+    usual. Rows equal those of a plain join; null keys match nothing. Besides ``key`` the inputs must not share
+    columns. The left side is written once, so that a repeated task deals its rows as before.
+    """
+    shared = (set(left.columns) & set(right.columns)) - {key}
+    if shared:
+        raise ValueError(f"both inputs have columns {sorted(shared)}")
+    left = staged(left.where(qcol(key).isNotNull()), "spread-join")
+    counts = join_fanout({"left_rows": (left, key), "right_rows": (right, key)}, "key")
+    wanted = F.least(F.ceil(F.col("joined_rows") / rows_per_part), F.col("left_rows"))
+    parts = staged(counts.where(F.col("joined_rows") > rows_per_part).select("key", wanted.alias("parts")), "spread-keys")
+
+    def with_parts(df: DataFrame) -> DataFrame:
+        row = df.select(qcol(key).alias("key"), F.struct(*[qcol(c) for c in df.columns]).alias("row"))
+        return row.withColumn("at", F.monotonically_increasing_id()).join(parts, "key", "left").na.fill(1, ["parts"])
+
+    dealt = with_parts(left).select("key", F.col("row").alias("left"), F.expr("at % parts").alias("part"))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+    repeated = with_parts(right).select("key", F.col("row").alias("right"), every.alias("part"))
+    others = [F.col("right")[c].alias(c) for c in right.columns if c != key]
+    return dealt.join(repeated, ["key", "part"]).select("left.*", *others)
+
+
 def key_presence(frames: dict[str, DataFrame], key: str, out_key: str | None = None) -> DataFrame:
     """Per non-null key value, where it is present: one boolean column per named input.
 
