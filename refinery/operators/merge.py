@@ -7,7 +7,7 @@ delivery touches and leaves all others, files included, as they are.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +18,10 @@ from refinery.operators.dedupe import keep_last
 from refinery.operators.joins import join_null_safe
 from refinery.session import folder_names
 
-#: Choose more for tables of which a 32nd no longer suits one task.
+#: Choose more for tables of which deliveries touch less than a 32nd.
 BUCKETS = 32
+#: How many times as long as all before it a run of waiting deliveries is.
+RUN_GROWTH = 3
 LINES_PER_TASK = 1 << 17
 BUCKET, FILLER = "__bucket", "__filler"
 
@@ -85,13 +87,13 @@ class BucketedTable:
         stored = self._rows(self.path, buckets).where(~F.col(FILLER)).select(*map(qcol, self.columns))
         content = change(stored).withColumns({FILLER: F.lit(False), BUCKET: self.bucket()})
         fillers = self.spark.createDataFrame([(b,) for b in buckets], f"{BUCKET} int").withColumn(FILLER, F.lit(True))
-        content = content.unionByName(fillers, allowMissingColumns=True).repartition(len(buckets), BUCKET)
+        content = content.unionByName(fillers, allowMissingColumns=True).hint("rebalance", F.col(BUCKET))
         content.write.mode("overwrite").partitionBy(BUCKET).parquet(self.next)
         self._swap_in(buckets)
 
     def _swap_in(self, buckets: Sequence[int]) -> None:
-        rows = self._rows(self.next, buckets).repartition(len(buckets), BUCKET)
-        rows = rows.sortWithinPartitions(BUCKET, self.key)
+        # The files written aside hold a bucket or two each, so they are taken as they lie.
+        rows = self._rows(self.next, buckets).sortWithinPartitions(BUCKET, self.key)
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(self.path)
 
     def _restore(self) -> None:
@@ -102,21 +104,34 @@ class BucketedTable:
                 self._swap_in([int(name.partition("=")[2]) for name in lost])
 
 
-def stage_by_file(df: DataFrame, file_column: str, line_column: str, path: str) -> Callable[[str], DataFrame]:
-    """Write ``df`` once, partitioned by ``file_column``; return a reader of one file's rows.
+def runs(deliveries: Sequence) -> Iterator[Sequence]:
+    """Cut deliveries that wait to be merged into runs, in their order, each longer than all before it together.
+
+    A merge rewrites every bucket that its keys fall into. If each of N deliveries had its own, the stored table would
+    be written N times. These runs write it a few times, in whole, however many deliveries there are.
+    """
+    done = 0
+    while done < len(deliveries):
+        run = deliveries[done:max(1, done * (1 + RUN_GROWTH))]
+        yield run
+        done += len(run)
+
+
+def stage_by_file(df: DataFrame, file_column: str, line_column: str, path: str) -> Callable[[Sequence[str]], DataFrame]:
+    """Write ``df`` once, partitioned by ``file_column``; return a reader of some files' rows.
 
     A long file is written by several tasks, one for every ``LINES_PER_TASK`` lines.
 
-    Each later read prunes to that file's partition, so applying N delivery files costs one
+    Each later read prunes to those files' partitions, so applying N delivery files costs one
     pass over the extract plus the files themselves, not N passes over the whole extract.
     """
     spark = df.sparkSession
     df.repartition(qcol(file_column), F.floor(qcol(line_column) / LINES_PER_TASK)).write.partitionBy(file_column).parquet(path)
     columns = df.columns
 
-    def rows_of(name: str) -> DataFrame:
+    def rows_of(names: Sequence[str]) -> DataFrame:
         staged = spark.read.schema(df.schema).parquet(path)
-        return staged.filter(qcol(file_column) == F.lit(name)).select(*[qcol(c) for c in columns])
+        return staged.filter(qcol(file_column).isin(*names)).select(*[qcol(c) for c in columns])
 
     return rows_of
 
@@ -129,16 +144,17 @@ def apply_deliveries(
     root: str,
     files: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Merge each delivery file's rows, in file-name order, into an initially empty stored table.
+    """Merge every delivery file's rows, in file-name order, into an initially empty stored table.
 
-    ``order`` names the columns with a row's file and its place there. ``prepare`` cleans one delivery, keeps
-    its last row per key and leaves those columns in. The table is bucketed by the first of ``keys``. The list of
-    file names is the only thing brought to the driver. Returns the table after the last file.
+    ``order`` names the columns with a row's file and its place there. ``prepare`` cleans deliveries and leaves
+    those columns in; of a key's rows, the last one stays. Files that wait together are merged in :func:`runs`. The
+    table is bucketed by the first of ``keys``. The list of file names is the only thing brought to the driver.
+    Returns the table after the last file.
     """
     if files is None:
         files = [r[0] for r in deliveries.select(order[0]).distinct().orderBy(order[0]).collect()]
     table = BucketedTable(deliveries.sparkSession, root, prepare(deliveries.limit(0)).schema, keys[0])
     rows_of = stage_by_file(deliveries, *order, f"{root}/deliveries")
-    for name in files:
-        table.merge(prepare(rows_of(name)), keys, order)
+    for run in runs(files):
+        table.merge(prepare(rows_of(run)), keys, order)
     return table.read().drop(*order)

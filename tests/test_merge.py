@@ -94,3 +94,15 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(spark, table, monkeypatch
         patch.setattr(DataFrameWriter, "parquet", failing)
         table.merge(delivery(spark, "b", [1]), ["k"], ORDER)
     assert contents(table.read()) == before
+
+
+def test_many_waiting_deliveries_rewrite_the_table_few_times(spark, monkeypatch):
+    names = [f"f{n:02}" for n in range(10)]
+    df = spark.createDataFrame([(k, name, k, name) for name in names for k in (1, int(name[1:]))], SCHEMA)
+    merges, merged_once = [], BucketedTable.merge
+    monkeypatch.setattr(BucketedTable, "merge", lambda self, *args: merges.append(1) or merged_once(self, *args))
+    merged = apply_deliveries(df, ORDER, lambda batch: batch, ["k"], fresh_dir(spark, "merge"))
+    assert contents(merged) == contents(keep_last(df, ["k"], ORDER).drop(*ORDER))
+    assert len(merges) == 3
+    runs = list(merge.runs(range(1000)))
+    assert [n for run in runs for n in run] == list(range(1000)) and len(runs) == 6
