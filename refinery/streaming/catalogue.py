@@ -29,7 +29,7 @@ from refinery.plans.catalogue import (
 )
 from refinery.sources.extracts import SCORES_SCHEMA, TITLES_SCHEMA
 from refinery.operators.merge import BucketedTable
-from refinery.streaming.keep_last import read_stream, start_dedup_append, start_keep_last
+from refinery.streaming.keep_last import BATCH_BYTES, read_stream, start_dedup_append, start_keep_last
 
 SCORE_KEYS = ("anime_id", "score")
 TITLE_KEYS = ("anime_id",)
@@ -63,9 +63,9 @@ def _votes(spark: SparkSession, root: str) -> BucketedTable:
 
 
 def start_scores(
-    spark: SparkSession, landing: str, root: str, max_files: int = 1, available_now: bool = True, on_merged=None
+    spark: SparkSession, landing: str, root: str, batch_bytes: int = BATCH_BYTES, available_now: bool = True, on_merged=None
 ) -> StreamingQuery:
-    cleaned = _cleaned(read_stream(spark, landing, SCORES_SCHEMA, max_files), clean_scores)
+    cleaned = _cleaned(read_stream(spark, landing, SCORES_SCHEMA, batch_bytes), clean_scores)
     checkpoint = _paths(root, "scores")[1]
     return start_keep_last(cleaned, SCORE_KEYS, ORDER, _scores(spark, root), checkpoint, on_merged, available_now)
 
@@ -75,8 +75,8 @@ def scores_table(spark: SparkSession, root: str) -> DataFrame:
     return _scores(spark, root).read().select(*SCORES_COLUMNS)
 
 
-def start_titles(spark: SparkSession, landing: str, root: str, max_files: int = 1, available_now: bool = True) -> StreamingQuery:
-    cleaned = _cleaned(read_stream(spark, landing, TITLES_SCHEMA, max_files), clean_titles)
+def start_titles(spark: SparkSession, landing: str, root: str, batch_bytes: int = BATCH_BYTES, available_now: bool = True) -> StreamingQuery:
+    cleaned = _cleaned(read_stream(spark, landing, TITLES_SCHEMA, batch_bytes), clean_titles)
     checkpoint = _paths(root, "all_anime")[1]
     return start_keep_last(cleaned, TITLE_KEYS, ORDER, _titles(spark, root), checkpoint, available_now=available_now)
 
@@ -86,7 +86,7 @@ def titles_table(spark: SparkSession, root: str) -> DataFrame:
     return _titles(spark, root).read().select(*TITLE_COLUMNS)
 
 
-def start_votes(spark: SparkSession, landing: str, root: str, max_files: int = 1, available_now: bool = True) -> StreamingQuery:
+def start_votes(spark: SparkSession, landing: str, root: str, batch_bytes: int = BATCH_BYTES, available_now: bool = True) -> StreamingQuery:
     """Cells as in ``start_scores``; after each merge the touched titles' histogram rows are rebuilt.
 
     A touched title whose cells no longer hold any vote count loses its row.
@@ -97,7 +97,7 @@ def start_votes(spark: SparkSession, landing: str, root: str, max_files: int = 1
         touched = changed.select("anime_id").filter(F.col("anime_id").isNotNull()).distinct()
         votes.replace(touched, votes_table(cells.read(only=touched), histogram))
 
-    return start_scores(spark, landing, root, max_files, available_now, on_merged=rebuild)
+    return start_scores(spark, landing, root, batch_bytes, available_now, on_merged=rebuild)
 
 
 def votes_table_stored(spark: SparkSession, root: str) -> DataFrame:
@@ -105,8 +105,8 @@ def votes_table_stored(spark: SparkSession, root: str) -> DataFrame:
     return _votes(spark, root).read()
 
 
-def start_quarantine(spark: SparkSession, landing: str, root: str, max_files: int = 1, available_now: bool = True) -> StreamingQuery:
-    stream = read_stream(spark, landing, TITLES_SCHEMA, max_files)
+def start_quarantine(spark: SparkSession, landing: str, root: str, batch_bytes: int = BATCH_BYTES, available_now: bool = True) -> StreamingQuery:
+    stream = read_stream(spark, landing, TITLES_SCHEMA, batch_bytes)
     bad = quarantine_values(
         stream, ("aired_from", "aired_to", "load_date"), {"airing": ("t", "f")}, row_keys=ORDER, carry=("id",)
     ).select("src_file", "src_line", "column_name", "id", "reason", "raw_value")
