@@ -1,7 +1,7 @@
 """Data-quality reports over delivered extracts.
 
 Each report is a grouped aggregate (two-level where a count of groups is needed), so hot keys
-are reduced map-side and no group is ever collected into one task.
+are reduced map-side and no group is ever collected into one task. Only copies of one delivered row meet unreduced.
 """
 
 from __future__ import annotations
@@ -19,6 +19,17 @@ from refinery.functions.names import qcol
 EXACT_SHARE = "decimal(28,17)"
 
 
+def _copies_together(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Move rows that agree on ``columns`` to one task before they are grouped.
+
+    Nearly every delivered row is its own group, so grouping before the shuffle would save nothing and hold all rows of
+    a task's input in memory, up to a whole file split of well packed rows. A fixed number of parts keeps Spark from
+    merging them by their packed size, which says little about their rows.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(parts, *map(qcol, columns))
+
+
 def _listed(c, labels: Sequence[int]):
     return c.isin(*labels)
 
@@ -46,7 +57,7 @@ def histogram_checks(
     present = cells
     for k in keys:
         present = present.filter(qcol(k).isNotNull())
-    distinct_rows = present.groupBy(*[qcol(k) for k in [*keys, *copy_keys]]).agg(
+    distinct_rows = _copies_together(present, [*keys, *copy_keys]).groupBy(*[qcol(k) for k in [*keys, *copy_keys]]).agg(
         F.first(qcol(bucket)).alias(bucket), F.first(qcol(count)).alias(count), F.first(qcol(share)).alias(share)
     )
     per_bucket = distinct_rows.groupBy(*[qcol(k) for k in keys], qcol(bucket)).agg(
@@ -98,7 +109,7 @@ def duplicate_keys(tables: Mapping[str, tuple[DataFrame, Sequence[str]]], copy_k
             F.lit(name).alias("table_name"), key_text.alias("key_text"), *[qcol(c) for c in copy_keys]
         )
         parts = part if parts is None else parts.unionByName(part)
-    per_copy = parts.groupBy("table_name", "key_text", *copy_keys).agg(F.count(F.lit(1)).alias("__n"))
+    per_copy = _copies_together(parts, copy_keys).groupBy("table_name", "key_text", *copy_keys).agg(F.count(F.lit(1)).alias("__n"))
     return (
         per_copy.groupBy("table_name", "key_text")
         .agg(F.sum("__n").cast("long").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))

@@ -104,3 +104,12 @@ def test_sql_steps_stop_at_the_first_error(spark):
     with pytest.raises(SqlStepError, match="step 2 of 3"):
         run_sql_steps(spark, steps)
     assert spark.catalog.tableExists("made") and not spark.catalog.tableExists("never_made")
+
+
+def test_copies_meet_in_one_shuffle_before_they_are_grouped(spark):
+    cells = spark.createDataFrame([(1, 5, "a", 1)] * 2 + [(1, 5, "a", 2)], "id long, score long, file string, line long")
+    report = duplicate_keys({"t": (cells, ["id", "score"])}, ["file", "line"])
+    plan = report._jdf.queryExecution().sparkPlan().toString()
+    deepest = [line for line in plan.splitlines() if "Aggregate" in line or "REPARTITION" in line][-1]
+    assert "REPARTITION_BY_NUM" in deepest
+    assert [tuple(row) for row in report.collect()] == [("t", "1|5", 3, 2)]
