@@ -6,7 +6,7 @@ the deliveries in them. Sums are exact decimals, so a withdrawn value leaves no
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from refinery.operators.merge import BucketedTable
 from refinery.session import staged
 
 SUM = "decimal(38,17)"
+DELIVERY = "delivery"
 
 
 class MeanHistograms:
@@ -32,57 +33,87 @@ class MeanHistograms:
         state = f"`{key}` bigint, rows bigint, sums array<{SUM}>, counts array<bigint>, deliveries array<string>"
         self.table = BucketedTable(spark, root, spark.createDataFrame([], state).schema, key)
 
-    def _state(self, delivery: DataFrame, name: str) -> DataFrame:
+    def shares_of(self, deliveries: DataFrame, name: Column) -> DataFrame:
+        """What each delivery adds to each of its keys; ``name`` tells a row's delivery. Written once, for repeated use."""
         value, label = qcol(self.value), qcol(self.label)
-        taking = delivery.where(qcol(self.key).isNotNull() & label.isNotNull() & value.isNotNull() & ~F.isnan(value))
+        taking = deliveries.where(qcol(self.key).isNotNull() & label.isNotNull() & value.isNotNull() & ~F.isnan(value))
         exact = value.cast("string").cast("decimal(28,17)")
         listed = [F.when(label == one, exact) for one in self.labels]
-        return taking.groupBy(self.key).agg(
+        shares = taking.groupBy(self.key, name.alias(DELIVERY)).agg(
             F.count("*").alias("rows"),
             F.array(*[F.coalesce(F.sum(cell), F.lit(0)).cast(SUM) for cell in listed]).alias("sums"),
             F.array(*[F.count(cell) for cell in listed]).alias("counts"),
-            F.array(F.lit(name)).alias("deliveries"),
         )
-
-    def keys_of(self, delivery: DataFrame, name: str = "") -> DataFrame:
-        """The keys whose means a delivery takes part in."""
-        return self._state(delivery, name).select(self.key)
+        return staged(shares, "delivery")
 
     def deliver(self, delivery: DataFrame, name: str) -> None:
         """Add the rows of the delivery ``name``."""
-        self._change(self._state(delivery, name), name, add=True)
+        self.deliver_all(self.shares_of(delivery, F.lit(name)))
 
     def withdraw(self, delivery: DataFrame, name: str) -> None:
         """Take the rows of the delivery ``name`` out again, as if it had never come."""
-        self._change(self._state(delivery, name), name, add=False)
-
-    def _change(self, state: DataFrame, name: str, add: bool) -> None:
-        state = staged(state, "delivery")
-        names = {column: f"new_{column}" for column in state.columns if column != self.key}
-        both = self.table.read(only=state).join(state.withColumnsRenamed(names), self.key, "right")
-        has = F.coalesce(F.array_contains("deliveries", name), F.lit(False))
-
-        def plus(old: Column, new: Column) -> Column:
-            return old + new if add else old - new
-
-        columns = {
-            "rows": plus(F.col("rows"), F.col("new_rows")),
-            "sums": F.zip_with("sums", "new_sums", lambda a, b: plus(a, b).cast(SUM)),
-            "counts": F.zip_with("counts", "new_counts", plus),
-            "deliveries": F.concat("deliveries", "new_deliveries") if add else F.array_except("deliveries", "new_deliveries"),
-        }
-        # A key that the table lacks starts from the delivery, or stays away if that is withdrawn.
-        start = {column: F.col(f"new_{column}") if add else F.lit(None) for column in columns}
-        changed = both.select(self.key, *[
-            F.when(F.col("rows").isNull(), start[column]).when(has == add, F.col(column)).otherwise(new).alias(column)
-            for column, new in columns.items()
-        ])
-        self.table.replace(state, changed.where("rows > 0"))
+        shares = self.shares_of(delivery, F.lit(name))
+        self.table.replace(shares, self._without(shares).where("rows > 0"))
+
+    def deliver_all(self, shares: DataFrame) -> None:
+        """Add any number of deliveries, given by :meth:`shares_of`, in one rewrite of the table."""
+        stored = self.table.read(only=shares)
+        known = stored.select(self.key, F.explode("deliveries").alias(DELIVERY))
+        new = shares.join(known, [self.key, DELIVERY], "left_anti").withColumn("deliveries", F.array(DELIVERY))
+        every = range(len(self.labels))
+        both = stored.unionByName(new.drop(DELIVERY)).groupBy(self.key).agg(
+            F.sum("rows").alias("rows"),
+            F.array(*[F.sum(F.col("sums")[i]).cast(SUM) for i in every]).alias("sums"),
+            F.array(*[F.sum(F.col("counts")[i]) for i in every]).alias("counts"),
+            F.flatten(F.collect_list("deliveries")).alias("deliveries"),
+        )
+        self.table.replace(shares, both)
+
+    def withdraw_each(self, shares: DataFrame) -> DataFrame:
+        """Withdraw each of the deliveries alone, all others staying in.
+
+        Each gets a copy of its keys' stored rows to be withdrawn from, so that one pass does for all. Returns these
+        copies, with the column ``delivery``; :meth:`means` reads them, and :meth:`deliver_again` ends the withdrawals.
+        Deliveries that aren't in the table have no copies.
+        """
+        return staged(self._without(shares, only=True), "withdrawn")
+
+    def deliver_again(self, withdrawn: DataFrame, shares: DataFrame) -> None:
+        """Add each delivery to the copies that it was withdrawn from, and store what results."""
+        both = withdrawn.join(_renamed(shares, self.key, DELIVERY), [self.key, DELIVERY])
+        columns = _combined(lambda old, new: old + new) | {"deliveries": F.array_append("deliveries", F.col(DELIVERY))}
+        # All copies of a key's row hold every delivery again, so any of them will do.
+        self.table.replace(withdrawn, both.withColumns(columns).dropDuplicates([self.key]))
+
+    def _without(self, shares: DataFrame, only: bool = False) -> DataFrame:
+        """The stored rows of each delivery's keys without it; those that lack it stay as they are, or away by ``only``."""
+        both = self.table.read(only=shares).join(_renamed(shares, self.key, DELIVERY), self.key)
+        has = F.array_contains("deliveries", F.col(DELIVERY))
+        columns = _combined(lambda old, new: old - new) | {"deliveries": F.array_remove("deliveries", F.col(DELIVERY))}
+        changed = [F.when(has, new).otherwise(F.col(column)).alias(column) for column, new in columns.items()]
+        return (both.where(has) if only else both).select(self.key, DELIVERY, *changed)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The key, ``rows`` (how many take part) and a column for each label, null without a value."""
+        return self.means(self.table.read(only))
+
+    def means(self, rows: DataFrame) -> DataFrame:
+        """Stored or withdrawn rows as :meth:`read` shows them, after the columns that they have besides."""
         means = [
             F.when(F.col("counts")[i] > 0, F.col("sums")[i].cast("double") / F.col("counts")[i]).alias(str(label))
             for i, label in enumerate(self.labels)
         ]
-        return self.table.read(only).select(self.key, "rows", *means)
+        return rows.select(*[c for c in rows.columns if c in (self.key, DELIVERY)], "rows", *means)
+
+
+def _renamed(shares: DataFrame, *keys: str) -> DataFrame:
+    return shares.withColumnsRenamed({column: f"new_{column}" for column in shares.columns if column not in keys})
+
+
+def _combined(change: Callable[[Column, Column], Column]) -> dict[str, Column]:
+    """``rows``, ``sums`` and ``counts`` after a change by the columns of the same names with ``new_`` before them."""
+    return {
+        "rows": change(F.col("rows"), F.col("new_rows")),
+        "sums": F.zip_with("sums", "new_sums", lambda old, new: change(old, new).cast(SUM)),
+        "counts": F.zip_with("counts", "new_counts", change),
+    }
