@@ -29,9 +29,9 @@ def _orderable(dtype: T.DataType) -> bool:
     )
 
 
-def _row_struct(df: DataFrame, order: Sequence[str]) -> Column:
-    """The whole row as a struct whose leading fields are the ordering columns."""
-    rest = [c for c in df.columns if c not in order]
+def _row_struct(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
+    """The row without its keys, which the grouping holds, as a struct led by the ordering columns."""
+    rest = [c for c in df.columns if c not in order and c not in keys]
     return F.struct(*[qcol(c) for c in order], *[qcol(c) for c in rest])
 
 
@@ -42,10 +42,10 @@ def _extreme_row(df: DataFrame, keys: Sequence[str], order: Sequence[str], pick)
     if all(_orderable(f.dataType) for f in df.schema.fields):
         # Comparing whole-row structs breaks ties on the remaining columns, so even rows that
         # tie on the ordering columns resolve to the same winner on every run.
-        best = pick(_row_struct(df, order))
+        best = pick(_row_struct(df, keys, order))
     else:
         by = F.struct(*[qcol(c) for c in order])
-        best = (F.max_by if pick is F.max else F.min_by)(_row_struct(df, order), by)
+        best = (F.max_by if pick is F.max else F.min_by)(_row_struct(df, keys, order), by)
     # Keys come from the grouping, not the struct, so the result stays hash-partitioned on them
     # and a later join or aggregate on the same keys needs no further shuffle.
     return (

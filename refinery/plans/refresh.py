@@ -6,8 +6,9 @@ Steps, in order:
    folder. This reads every input, so a missing or unreadable one fails the job here, before
    anything published is touched; it also cuts lineage, so a lost executor later re-reads the
    staged files instead of re-cleaning, and the seven writes share one clean. The two histogram
-   pivots (one row per title) are staged too, so the wide tables reuse them. The staged files are
-   removed once everything is published.
+   pivots (one row per title) are staged too, so the wide tables reuse them. Deduplicated tables are
+   staged split by title, so neither the pivots nor the wide tables' joins shuffle any row. The
+   staged files are removed once everything is published.
 2. Resolve every table plan (a misspelt column fails here too).
 3. Reset the target schema: drop it with its tables and data, recreate it empty.
 4. Reload the calendar into its own, kept schema (created if absent, rows replaced, date order).
@@ -33,6 +34,7 @@ from refinery.catalog.tables import (
     load_tables,
     reset_schema,
     run_together,
+    staged_by_key,
     truncate_reload,
 )
 from refinery.operators.calendar import DEFAULT_END, DEFAULT_START, DIM_DAY_SCHEMA, dim_day
@@ -95,13 +97,20 @@ def full_refresh(
     staging = fresh_dir(spark, "refresh")
 
     def stage(name: str, df: DataFrame) -> DataFrame:
+        if dedupe:
+            return staged_by_key(df, f"{staging}/{name}", "anime_id")
+        # One title may have most of the rows, so they aren't split by title.
         df.write.parquet(f"{staging}/{name}")
         return spark.read.schema(df.schema).parquet(f"{staging}/{name}")
 
+    def cells() -> DataFrame:
+        cleaned = clean_scores(extracts["title_scores"], cat, dedupe)
+        return cleaned.repartition("anime_id") if dedupe else cleaned
+
     titles, stats, scores = run_together([
         lambda: stage("titles", clean_titles(extracts["anime_titles"], cat, dedupe)),
         lambda: stage("stats", clean_stats(extracts["title_stats"], cat, dedupe)),
-        lambda: stage("scores", clean_scores(extracts["title_scores"], cat, dedupe)),
+        lambda: stage("scores", cells()),
     ])
     histograms = iter(("votes", "shares"))
     tables = assemble_tables(titles, stats, scores, cat, keep=lambda df: stage(next(histograms), df))

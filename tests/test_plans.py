@@ -88,3 +88,33 @@ def test_wide_joins_reuse_the_aggregates_partitioning(spark, smallest):
             spark.conf.set(k, v)
     assert text.count("SortMergeJoin") == 2
     assert text.count("Exchange hashpartitioning") == 4
+
+
+def test_refresh_pivots_and_joins_its_staged_tables_without_a_shuffle(spark, smallest, monkeypatch):
+    from refinery.plans import refresh
+    from refinery.session import fresh_dir, unique_name
+    from refinery.sources.extracts import read_extracts
+
+    plans, before = [], {table.name for table in spark.catalog.listTables()}
+    assemble, load = refresh.assemble_tables, refresh.load_tables
+
+    def seen(df, keep):
+        plans.append(plan_text(df))
+        return keep(df)
+
+    def load_seen(tables, *args, **kwargs):
+        plans.extend(map(plan_text, tables.values()))
+        return load(tables, *args, **kwargs)
+
+    monkeypatch.setattr(refresh, "assemble_tables", lambda *args, keep: assemble(*args, keep=lambda df: seen(df, keep)))
+    monkeypatch.setattr(refresh, "load_tables", load_seen)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        names = unique_name("anime"), unique_name("public")
+        refresh.full_refresh(spark, read_extracts(spark, smallest), fresh_dir(spark, "warehouse"), *names)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert len(plans) == 9 and sum("SortMergeJoin" in text for text in plans) == 2
+    assert not any("Exchange" in text for text in plans)
+    assert {table.name for table in spark.catalog.listTables()} == before
